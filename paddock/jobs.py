@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import seasons
+from paddock.plans import laps, pits, seasons
 from paddock.sources.archive import Archive
 
 
@@ -140,3 +140,98 @@ def driver_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_position_levels(spark: SparkSession, folder: str) -> DataFrame:
     return seasons.season_position_levels(_archive(spark, folder))
+
+
+# Laps --------------------------------------------------------------------------------------
+def lap_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_fences(_archive(spark, folder))
+
+
+def race_laps(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.race_laps(a, latest_season(a), opening_event(a))
+
+
+def race_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.race_fastest_lap(a, latest_season(a), opening_event(a))
+
+
+def all_races_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.race_fastest_lap(_archive(spark, folder))
+
+
+def event_laps(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.event_laps(a, opening_event(a))
+
+
+def event_lap_record(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.event_lap_record(a, opening_event(a))
+
+
+def all_events_lap_record(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.event_lap_record(_archive(spark, folder))
+
+
+def lap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.lap_trend(a, opening_event(a))
+
+
+def all_events_lap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_trend(_archive(spark, folder))
+
+
+def driver_lap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.driver_lap_distribution(a, latest_season(a), opening_event(a))
+
+
+def all_races_driver_lap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.driver_lap_distribution(_archive(spark, folder))
+
+
+def lap_time_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_time_labels(_archive(spark, folder))
+
+
+def lap_captions(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return laps.lap_captions(a, latest_season(a), opening_event(a))
+
+
+def race_trim_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.race_trim_counts(_archive(spark, folder))
+
+
+def approx_lap_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.approx_lap_fences(_archive(spark, folder))
+
+
+def approx_driver_lap_medians(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.approx_driver_lap_medians(_archive(spark, folder))
+
+
+# Pit stops ---------------------------------------------------------------------------------
+def pit_stop_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return pits.pit_stop_fences(_archive(spark, folder))
+
+
+def season_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return pits.season_pit_stops(a, latest_season(a))
+
+
+def team_pit_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return pits.team_pit_distribution(a, latest_season(a))
+
+
+def all_seasons_team_pit_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return pits.team_pit_distribution(_archive(spark, folder))
+
+
+def approx_pit_stop_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return pits.approx_pit_stop_fences(_archive(spark, folder))

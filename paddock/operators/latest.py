@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str,
                   values: Sequence[str]) -> DataFrame:
     """One row per ``keys``: every value taken from the row with the greatest ``order_col``."""
-    aggs = [F.max_by(v, order_col).alias(v) for v in values if v != order_col]
+    carried = [v for v in values if v not in keys and v != order_col]
+    aggs = [F.max_by(v, order_col).alias(v) for v in carried]
     aggs.append(F.max(order_col).alias(order_col))
     out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *values)
+    return out.select(*keys, *[v for v in values if v not in keys])
