@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import laps, pits, seasons
+from paddock.plans import best, finishes, laps, pits, quality, seasons
 from paddock.sources.archive import Archive
 
 
@@ -235,3 +235,59 @@ def all_seasons_team_pit_distribution(spark: SparkSession, folder: str) -> DataF
 
 def approx_pit_stop_fences(spark: SparkSession, folder: str) -> DataFrame:
     return pits.approx_pit_stop_fences(_archive(spark, folder))
+
+
+# Leaderboards and finishes -----------------------------------------------------------------
+def top_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return best.top_wins(_archive(spark, folder))
+
+
+def top_poles(spark: SparkSession, folder: str) -> DataFrame:
+    return best.top_poles(_archive(spark, folder))
+
+
+def top_starts(spark: SparkSession, folder: str) -> DataFrame:
+    return best.top_starts(_archive(spark, folder))
+
+
+def finish_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return finishes.finish_breakdown(a, first_driver_name(a))
+
+
+def finish_total(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return finishes.finish_total(a, first_driver_name(a))
+
+
+def all_drivers_finish_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return finishes.all_drivers_finish_breakdown(_archive(spark, folder))
+
+
+# Data quality and feed audits --------------------------------------------------------------
+def results_reference_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.results_reference_check(_archive(spark, folder))
+
+
+def duplicate_race_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_race_entries(_archive(spark, folder))
+
+
+def teams_without_colour(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.teams_without_colour(_archive(spark, folder))
+
+
+def colour_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.colour_join_coverage(_archive(spark, folder))
+
+
+def lap_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.lap_feed_audit(_archive(spark, folder))
+
+
+def pit_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.pit_feed_audit(_archive(spark, folder))
+
+
+def approx_season_entrant_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_season_entrant_counts(_archive(spark, folder))
