@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import best, finishes, laps, pits, quality, seasons
+from paddock.plans import best, feeds, finishes, laps, pits, quality, seasons
+from paddock.session import new_run_dir
+from paddock.streaming import feeds as stream_feeds
+from paddock.streaming import live
 from paddock.sources.archive import Archive
 
 
@@ -291,3 +294,39 @@ def pit_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_season_entrant_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_season_entrant_counts(_archive(spark, folder))
+
+
+# Feed tables and streams -------------------------------------------------------------------
+def merge_lap_feed(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_dir(spark, "merge_lap_feed") + "/laps"
+    return feeds.merge_lap_feed(_archive(spark, folder), path)
+
+
+def merge_pit_stop_feed(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_dir(spark, "merge_pit_stop_feed") + "/stops"
+    return feeds.merge_pit_stop_feed(_archive(spark, folder), path)
+
+
+def stream_lap_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_lap_feed_ingest")
+    return stream_feeds.ingest_lap_stream(spark, stream_feeds.table_glob(folder, "lap_times"),
+                                          run + "/laps", run + "/checkpoint")
+
+
+def stream_pit_stop_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_pit_stop_ingest")
+    return stream_feeds.ingest_stop_stream(spark, stream_feeds.table_glob(folder, "pit_stops"),
+                                           run + "/stops", run + "/checkpoint")
+
+
+def stream_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_fastest_lap")
+    return live.stream_fastest_laps(spark, stream_feeds.table_glob(folder, "lap_times"),
+                                    run + "/laps", run + "/checkpoint")
+
+
+def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_driver_standings")
+    table = live.stream_results(spark, stream_feeds.table_glob(folder, "results"),
+                                run + "/results", run + "/checkpoint")
+    return live.live_driver_standings(_archive(spark, folder), table.read())
