@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import best, feeds, finishes, laps, pits, quality, seasons
+from paddock.plans import best, feeds, finishes, laps, pits, quality, refresh, seasons
+from paddock.sources import csv_dialect, ingest
 from paddock.session import new_run_dir
 from paddock.streaming import feeds as stream_feeds
 from paddock.streaming import live
@@ -330,3 +331,46 @@ def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     table = live.stream_results(spark, stream_feeds.table_glob(folder, "results"),
                                 run + "/results", run + "/checkpoint")
     return live.live_driver_standings(_archive(spark, folder), table.read())
+
+
+# Ingestion, CSV and the dashboard refresh --------------------------------------------------
+def _ingest(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return ingest.ingest(_archive(spark, folder), table, new_run_dir(spark, f"ingest_{table}"))
+
+
+def ingest_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "drivers")
+
+
+def ingest_races(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "races")
+
+
+def ingest_constructors(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "constructors")
+
+
+def ingest_team_colors(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "team_colors")
+
+
+def ingest_results(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "results")
+
+
+def ingest_constructor_results(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "constructor_results")
+
+
+def ingest_qualifying(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "qualifying")
+
+
+def csv_round_trip_results(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_dir(spark, "csv_round_trip_results") + "/results_csv"
+    return csv_dialect.round_trip(_archive(spark, folder).table("results"), path, "results")
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_dir(spark, "dashboard_refresh")
+    return refresh.dashboard_refresh(spark, _archive(spark, folder), out)

@@ -40,7 +40,12 @@ def constructor_race_results(a: Archive) -> DataFrame:
 
 
 def valid_laps(a: Archive) -> DataFrame:
-    """One row per (race, driver, lap): the latest arrival of the lap feed."""
+    """One row per (race, driver, lap): the latest arrival of the lap feed.
+
+    An archive may carry this table already resolved (``valid_laps``), as the refresh job does.
+    """
+    if "valid_laps" in a.raw:
+        return a.table("valid_laps")
     return latest_by_key(a.lap_feed(), ["race_id", "driver_id", "lap"], "received_at",
                          ["race_id", "driver_id", "lap", "position", "lap_ms", "received_at"])
 
@@ -48,8 +53,11 @@ def valid_laps(a: Archive) -> DataFrame:
 def valid_stops(a: Archive) -> DataFrame:
     """One row per (race, driver, stop): the latest arrival of the pit-stop feed.
 
-    Only fixed-width columns, so the de-duplication stays a hash aggregate.
+    Only fixed-width columns, so the de-duplication stays a hash aggregate. An archive may
+    carry this table already resolved (``valid_stops``).
     """
+    if "valid_stops" in a.raw:
+        return a.table("valid_stops")
     return latest_by_key(a.pit_feed(), ["race_id", "driver_id", "stop"], "received_at",
                          ["race_id", "driver_id", "stop", "lap", "stop_ms", "received_at"])
 
