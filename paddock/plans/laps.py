@@ -52,10 +52,8 @@ def race_laps(a: Archive, year=None, name=None, fences: DataFrame | None = None)
     entry's team and to the team's colour (uncoloured teams vanish).
     """
     fences = lap_fence_table(a) if fences is None else fences
-    laps = valid_laps(a)
-    if year is not None or name is not None:
-        laps = laps.join(_races(a, year, name).select("race_id"), "race_id", "left_semi")
-    laps = trim_strictly(laps, "lap_ms", fences)
+    chosen = None if year is None and name is None else _races(a, year, name)
+    laps = trim_strictly(valid_laps(a, chosen), "lap_ms", fences)
     rows = (laps.join(a.drivers().select("driver_id", "driver_name"), "driver_id")
             .join(entry_colours(a), ["race_id", "driver_id"]))
     return rows.select("race_id", "result_id", "driver_id", "driver_name", "constructor_name",
@@ -73,7 +71,8 @@ def race_fastest_lap(a: Archive, year=None, name=None, fences: DataFrame | None
 def named_event_laps(a: Archive, name=None) -> DataFrame:
     """Valid laps of every edition of an event (exact name), untrimmed, with the event name."""
     races = _races(a, name=name).select("race_id", "race_name")
-    return valid_laps(a).join(races, "race_id").select("race_name", "race_id", "driver_id",
+    chosen = None if name is None else races
+    return valid_laps(a, chosen).join(races, "race_id").select("race_name", "race_id", "driver_id",
                                                        "lap", "lap_ms")
 
 

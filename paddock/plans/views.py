@@ -39,26 +39,35 @@ def constructor_race_results(a: Archive) -> DataFrame:
                     "constructor_name", "points"))
 
 
-def valid_laps(a: Archive) -> DataFrame:
+def _only_races(df: DataFrame, races: DataFrame | None) -> DataFrame:
+    if races is None:
+        return df
+    return df.join(races.select("race_id"), "race_id", "left_semi")
+
+
+def valid_laps(a: Archive, races: DataFrame | None = None) -> DataFrame:
     """One row per (race, driver, lap): the latest arrival of the lap feed.
 
-    An archive may carry this table already resolved (``valid_laps``), as the refresh job does.
+    With ``races``, only their laps: the race is part of the key, so the feed is filtered
+    before the de-duplication shuffle and only those races' rows move. An archive may carry
+    this table already resolved (``valid_laps``), as the refresh job does.
     """
     if "valid_laps" in a.raw:
-        return a.table("valid_laps")
-    return latest_by_key(a.lap_feed(), ["race_id", "driver_id", "lap"], "received_at",
+        return _only_races(a.table("valid_laps"), races)
+    return latest_by_key(_only_races(a.lap_feed(), races), ["race_id", "driver_id", "lap"],
+                         "received_at",
                          ["race_id", "driver_id", "lap", "position", "lap_ms", "received_at"])
 
 
-def valid_stops(a: Archive) -> DataFrame:
+def valid_stops(a: Archive, races: DataFrame | None = None) -> DataFrame:
     """One row per (race, driver, stop): the latest arrival of the pit-stop feed.
 
     Only fixed-width columns, so the de-duplication stays a hash aggregate. An archive may
     carry this table already resolved (``valid_stops``).
     """
     if "valid_stops" in a.raw:
-        return a.table("valid_stops")
-    return latest_by_key(a.pit_feed(), ["race_id", "driver_id", "stop"], "received_at",
+        return _only_races(a.table("valid_stops"), races)
+    return latest_by_key(_only_races(a.pit_feed(), races), ["race_id", "driver_id", "stop"], "received_at",
                          ["race_id", "driver_id", "stop", "lap", "stop_ms", "received_at"])
 
 
