@@ -45,6 +45,15 @@ def _only_races(df: DataFrame, races: DataFrame | None) -> DataFrame:
     return df.join(races.select("race_id"), "race_id", "left_semi")
 
 
+def _keyed(feed: DataFrame) -> DataFrame:
+    """Feed rows that name their race and driver (a row without them belongs to no entry).
+
+    Every consumer joins on these keys anyway; stating it once makes the de-duplication of the
+    fences and of the analysis identical, so Spark runs that shuffle once and reuses it.
+    """
+    return feed.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
+
+
 def valid_laps(a: Archive, races: DataFrame | None = None) -> DataFrame:
     """One row per (race, driver, lap): the latest arrival of the lap feed.
 
@@ -54,7 +63,7 @@ def valid_laps(a: Archive, races: DataFrame | None = None) -> DataFrame:
     """
     if "valid_laps" in a.raw:
         return _only_races(a.table("valid_laps"), races)
-    return latest_by_key(_only_races(a.lap_feed(), races), ["race_id", "driver_id", "lap"],
+    return latest_by_key(_only_races(_keyed(a.lap_feed()), races), ["race_id", "driver_id", "lap"],
                          "received_at",
                          ["race_id", "driver_id", "lap", "position", "lap_ms", "received_at"])
 
@@ -67,7 +76,7 @@ def valid_stops(a: Archive, races: DataFrame | None = None) -> DataFrame:
     """
     if "valid_stops" in a.raw:
         return _only_races(a.table("valid_stops"), races)
-    return latest_by_key(_only_races(a.pit_feed(), races), ["race_id", "driver_id", "stop"], "received_at",
+    return latest_by_key(_only_races(_keyed(a.pit_feed()), races), ["race_id", "driver_id", "stop"], "received_at",
                          ["race_id", "driver_id", "stop", "lap", "stop_ms", "received_at"])
 
 
