@@ -8,16 +8,17 @@ back. Accepted plus quarantined rows always equal the input rows. Checks:
 * references (race, driver, team) match a row of the referenced table;
 * table-specific rules (a race needs a year, a colour must be ``#RRGGBB``).
 
-Uniqueness is a count over a window partitioned by the id (one shuffle); each reference check
-is a left join to that table's distinct ids, which the planner broadcasts when the measured
-size of the reference is small.
+Uniqueness is a map-side combined count per id joined back to the rows, so even an id
+repeated by a large share of a delivery never gathers its rows in one task (rows without an
+id skip the count altogether). Each reference check is a left join to that table's distinct
+ids, which the planner broadcasts when the reference's measured size is small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import display_name, position_label, session_time_ms
@@ -35,8 +36,9 @@ class Ingested:
 def _check(df: DataFrame, key: str, rules: list[tuple[Column, str]],
            references: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """``df`` with a ``reasons`` array: empty for accepted rows."""
-    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
-    out = df.withColumn("_copies", copies)
+    copies = (df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    out = df.join(copies, key, "left")
     checks = [(F.col(key).isNull(), f"missing {key}"),
               (F.col(key).isNotNull() & (F.col("_copies") > 1), f"repeated {key}")]
     checks += rules
