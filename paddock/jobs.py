@@ -328,9 +328,9 @@ def stream_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_driver_standings")
-    table = live.stream_results(spark, stream_feeds.table_glob(folder, "results"),
-                                run + "/results", run + "/checkpoint")
-    return live.live_driver_standings(_archive(spark, folder), table.read())
+    return live.stream_driver_standings(_archive(spark, folder),
+                                        stream_feeds.table_glob(folder, "results"),
+                                        run + "/results", run + "/standings", run + "/checkpoint")
 
 
 # Ingestion, CSV and the dashboard refresh --------------------------------------------------

@@ -57,9 +57,16 @@ class FeedTable:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DELIVERY).parquet(self.path))
 
-    def read(self) -> DataFrame:
-        """The current state: one row per key, from its latest arrival."""
+    def read(self, restrict_to: DataFrame | None = None) -> DataFrame:
+        """The current state: one row per key, from its latest arrival.
+
+        ``restrict_to`` (for example a set of race ids) keeps only rows matching it on its
+        columns, applied before the resolution; those columns must not change between
+        arrivals of a key (a race id is part of a lap's key).
+        """
         rows = self.spark.read.parquet(self.path).select(*self.columns)
+        if restrict_to is not None:
+            rows = rows.join(restrict_to.distinct(), restrict_to.columns, "left_semi")
         return latest_by_key(rows, self.keys, self.order_col, self.columns)
 
     def compact_to(self, path: str) -> "FeedTable":

@@ -38,28 +38,44 @@ def results_table(spark: SparkSession, path: str) -> FeedTable:
     return FeedTable(spark, path, ["result_id"], "_batch", [*RESULT_COLUMNS, "_batch"])
 
 
-def stream_results(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> FeedTable:
-    """Merge the results stream into the entries table, stamping each row with its batch."""
+STANDINGS_COLUMNS = ["year", "race_id", "result_id", "driver_id", "driver_name",
+                     "cumulative_points", "ranking", "color"]
+
+
+def live_driver_standings(a: Archive, entries: DataFrame) -> DataFrame:
+    """Standings of every season present in ``entries``."""
+    rows = driver_standings(a.with_table("results", entries.drop("_batch")))
+    return rows.select(*STANDINGS_COLUMNS)
+
+
+def stream_driver_standings(a: Archive, source: str, results_path: str, standings_path: str,
+                            checkpoint: str, max_files_per_trigger: int | None = None):
+    """Keep a standings table, partitioned by season, current from a stream of results.
+
+    Each micro-batch is merged into the entries table; then only the seasons it touched are
+    recomputed from their full set of entries and their ``year`` partitions are overwritten.
+    A late result for an earlier race therefore re-ranks the rest of its season, and a
+    replayed batch rewrites the same partitions with the same rows.
+    """
+    spark = a.table("races").sparkSession
     reader = spark.readStream.schema(ddl("results"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = results_table(spark, table_path)
+    table = results_table(spark, results_path)
+    races = a.races().select("race_id", "year")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        years = batch.select("race_id").distinct().join(races, "race_id").select("year")
+        season_races = races.join(years.distinct(), "year", "left_semi").select("race_id")
+        rows = live_driver_standings(a, table.read(season_races))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(standings_path))
 
-    query = (reader.parquet(source).writeStream.foreachBatch(merge)
+    query = (reader.parquet(source).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table
-
-
-def live_driver_standings(a: Archive, entries: DataFrame) -> DataFrame:
-    """Standings of every season over the streamed entries."""
-    rows = driver_standings(a.with_table("results", entries.drop("_batch")))
-    return rows.select("year", "race_id", "result_id", "driver_id", "driver_name",
-                       "cumulative_points", "ranking", "color")
+    return spark.read.parquet(standings_path).select(*STANDINGS_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the final state after the whole feed.

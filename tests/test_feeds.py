@@ -77,3 +77,20 @@ def test_fastest_laps_drop_corrected_and_zero_laps(spark):
     laps = spark.createDataFrame(rows, "race_id bigint, driver_id bigint, lap int, lap_ms bigint")
     got = sorted(tuple(r) for r in fastest_laps(laps).collect())
     assert got == [(1, 2, 1, 70000), (1, 3, 1, 70000), (2, 1, 1, 80000)]
+
+
+def test_stream_standings_recompute_touched_seasons(spark, scratch):
+    """Results arrive in three deliveries, later ones holding earlier races, with restarts."""
+    from paddock.plans.seasons import driver_standings
+    from paddock.streaming.live import STANDINGS_COLUMNS, stream_driver_standings
+    a = Archive.from_folder(spark, f"{data_root()}/odd")
+    results = a.table("results")
+    source = f"{scratch}/incoming"
+    for part in range(3):
+        results.where(F.pmod(F.col("result_id"), F.lit(3)) == part).coalesce(1).write.parquet(
+            f"{source}/delivery={part}")
+        got = stream_driver_standings(a, f"{source}/*", f"{scratch}/results",
+                                      f"{scratch}/standings", f"{scratch}/checkpoint",
+                                      max_files_per_trigger=1)
+    expected = driver_standings(a).select(*STANDINGS_COLUMNS)
+    assert rows_of(got) == rows_of(expected)
