@@ -146,6 +146,18 @@ def season_position_levels(spark: SparkSession, folder: str) -> DataFrame:
     return seasons.season_position_levels(_archive(spark, folder))
 
 
+def season_champions(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.season_champions(_archive(spark, folder))
+
+
+def constructor_champions(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.constructor_champions(_archive(spark, folder))
+
+
+def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.driver_career_summary(_archive(spark, folder))
+
+
 # Laps --------------------------------------------------------------------------------------
 def lap_fences(spark: SparkSession, folder: str) -> DataFrame:
     return laps.lap_fences(_archive(spark, folder))

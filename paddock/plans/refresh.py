@@ -32,6 +32,9 @@ def analyses(a: Archive, lap_fences: DataFrame, stop_fences: DataFrame) -> dict[
         "constructor_standings_series": seasons.constructor_standings_series(a),
         "driver_results_series": seasons.driver_results_series(a),
         "season_entrants": seasons.season_entrants(a),
+        "season_champions": seasons.season_champions(a),
+        "constructor_champions": seasons.constructor_champions(a),
+        "driver_career_summary": seasons.driver_career_summary(a),
         "season_race_names": seasons.season_race_names(a),
         "event_names": seasons.event_names(a),
         "driver_names": seasons.driver_names(a),
@@ -50,7 +53,9 @@ def analyses(a: Archive, lap_fences: DataFrame, stop_fences: DataFrame) -> dict[
 
 def dashboard_refresh(spark: SparkSession, a: Archive, out: str) -> DataFrame:
     """Write every analysis under ``out/<name>`` and return a manifest (name, path, rows)."""
-    a = a.with_table("valid_laps", _materialise(valid_laps(a), f"{out}/_valid_laps"))
+    # Sorted by race so the Parquet row-group statistics make race filters selective.
+    resolved = valid_laps(a).sortWithinPartitions("race_id", "driver_id", "lap")
+    a = a.with_table("valid_laps", _materialise(resolved, f"{out}/_valid_laps"))
     a = a.with_table("valid_stops", _materialise(valid_stops(a), f"{out}/_valid_stops"))
     lap_fences = _materialise(laps.lap_fence_table(a), f"{out}/lap_fences")
     stop_fences = _materialise(pits.pit_stop_fence_table(a), f"{out}/pit_stop_fences")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.ordering import (first_seen_order, ordered_series, ordinal_rank,
-                                        running_total)
+                                        rows_at_group_extreme, running_total)
 from paddock.plans.views import constructor_race_results, driver_race_results, restrict
 from paddock.sources.archive import Archive
 
@@ -175,6 +175,37 @@ def season_position_levels(a: Archive) -> DataFrame:
 
 
 
+def season_champions(a: Archive) -> DataFrame:
+    """Per season, the driver (by id) with the most points over all entries; ties all kept.
+
+    Unlike the last race's standings, a champion who missed the final race still counts.
+    """
+    totals = driver_race_results(a).groupBy("year", "driver_id").agg(
+        F.first("driver_name").alias("driver_name"), F.sum("points").alias("points"),
+        F.count_if(F.col("position") == 1).alias("wins"))
+    return rows_at_group_extreme(totals, ["year"], "points", largest=True).select(
+        "year", "driver_id", "driver_name", "points", "wins")
+
+
+def constructor_champions(a: Archive) -> DataFrame:
+    """Per season, the team (by id) with the most delivered points; ties all kept."""
+    totals = constructor_race_results(a).groupBy("year", "constructor_id").agg(
+        F.first("constructor_name").alias("constructor_name"), F.sum("points").alias("points"))
+    return rows_at_group_extreme(totals, ["year"], "points", largest=True).select(
+        "year", "constructor_id", "constructor_name", "points")
+
+
+def driver_career_summary(a: Archive) -> DataFrame:
+    """Career totals per driver name (namesakes merge): seasons, entries, wins, podiums, poles,
+    points, first and last season."""
+    pos = F.col("position")
+    return driver_race_results(a).groupBy("driver_name").agg(
+        F.count_distinct("year").alias("seasons"), F.count(F.lit(1)).alias("entries"),
+        F.count_if(pos == 1).alias("wins"), F.count_if(pos.between(1, 3)).alias("podiums"),
+        F.count_if(F.col("grid") == 1).alias("poles"), F.sum("points").alias("points"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
 # Reference SQL (DuckDB, over the archive's tables under their own names) for the season
 # analyses with the default arguments of ``paddock.jobs``: the latest season, no selection.
 LATEST_SEASON_CTE = "params AS (SELECT max(year) AS y FROM races)"
@@ -285,3 +316,21 @@ lv AS (SELECT year, count(DISTINCT position_label) AS levels, max(position) AS m
 SELECT lv.year, lv.levels, lv.max_position,
        count(*) FILTER (WHERE dr.position > lv.levels) AS off_scale
 FROM lv JOIN dr ON dr.year = lv.year GROUP BY lv.year, lv.levels, lv.max_position"""
+
+SEASON_CHAMPIONS_SQL = f"""WITH {DRIVER_ENTRIES_CTE},
+t AS (SELECT year, driver_id, first(driver_name) AS driver_name, sum(points) AS points,
+             count(*) FILTER (WHERE position = 1) AS wins FROM dr GROUP BY year, driver_id)
+SELECT * FROM t WHERE points = (SELECT max(points) FROM t t2 WHERE t2.year = t.year)"""
+
+CONSTRUCTOR_CHAMPIONS_SQL = f"""WITH {TEAM_POINTS_CTE},
+t AS (SELECT year, constructor_id, first(constructor_name) AS constructor_name,
+             sum(points) AS points FROM cr GROUP BY year, constructor_id)
+SELECT * FROM t WHERE points = (SELECT max(points) FROM t t2 WHERE t2.year = t.year)"""
+
+DRIVER_CAREER_SUMMARY_SQL = f"""WITH {DRIVER_ENTRIES_CTE}
+SELECT driver_name, count(DISTINCT year) AS seasons, count(*) AS entries,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       count(*) FILTER (WHERE position BETWEEN 1 AND 3) AS podiums,
+       count(*) FILTER (WHERE grid = 1) AS poles, sum(points) AS points,
+       min(year) AS first_year, max(year) AS last_year
+FROM dr GROUP BY driver_name"""

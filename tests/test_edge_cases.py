@@ -171,3 +171,21 @@ def test_shared_drive_colour_comes_from_first_entry(spark, edge):
     rows = {r.driver_name: r.color for r in seasons.driver_standings_series(
         edge, 2020).select("driver_name", "color").collect()}
     assert rows["Bo Lin"] == "#0000FF"
+
+
+def test_champions_count_every_entry(edge):
+    champs = sorted((r.year, r.driver_name, r.points, r.wins)
+                    for r in seasons.season_champions(edge).collect())
+    assert champs == [(2020, "Cy Oak", 21.0, 1), (2021, "Ada Roe", 10.0, 1)]
+    teams = sorted((r.year, r.constructor_name, r.points)
+                   for r in seasons.constructor_champions(edge).collect())
+    assert teams == [(2020, "Grey", 21.0), (2021, "Blue", 10.0)]
+
+
+def test_career_summary_merges_namesakes(edge):
+    rows = {r.driver_name: r for r in seasons.driver_career_summary(edge).collect()}
+    ada = rows["Ada Roe"]
+    assert (ada.seasons, ada.entries, ada.wins, ada.podiums, ada.poles, ada.points) == (
+        2, 3, 2, 3, 2, 26.0)
+    assert (ada.first_year, ada.last_year) == (2020, 2021)
+    assert "Di Fox" not in rows
