@@ -334,3 +334,22 @@ SELECT driver_name, count(DISTINCT year) AS seasons, count(*) AS entries,
        count(*) FILTER (WHERE grid = 1) AS poles, sum(points) AS points,
        min(year) AS first_year, max(year) AS last_year
 FROM dr GROUP BY driver_name"""
+
+
+def _series_sql(inner: str, key: str, name: str, row_id: str, fields: list[str]) -> str:
+    items = ", ".join(f"'{f}': {f}" for f in fields)
+    return f"""SELECT year, {key}, first({name}) AS {name},
+       (list(color ORDER BY race_id, {row_id}))[1] AS color,
+       list({{{items}}} ORDER BY race_id, {row_id}) AS series
+FROM ({inner}) x GROUP BY year, {key}"""
+
+
+DRIVER_STANDINGS_SERIES_SQL = _series_sql(DRIVER_STANDINGS_SQL, "driver_id", "driver_name",
+                                          "result_id", ["race_id", "race_name",
+                                                        "cumulative_points", "ranking"])
+CONSTRUCTOR_STANDINGS_SERIES_SQL = _series_sql(
+    CONSTRUCTOR_STANDINGS_SQL, "constructor_id", "constructor_name", "constructor_results_id",
+    ["race_id", "race_name", "cumulative_points", "ranking"])
+DRIVER_RESULTS_SERIES_SQL = _series_sql(SEASON_DRIVER_RESULTS_SQL, "driver_id", "driver_name",
+                                        "result_id", ["race_id", "race_name", "position_label",
+                                                      "position_order"])
