@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import best, feeds, finishes, laps, pits, quality, refresh, seasons
-from paddock.sources import csv_dialect, ingest
+from paddock.plans import best, feeds, finishes, laps, pits, quality, refresh, seasons, views
 from paddock.session import new_run_dir
+from paddock.sources import csv_dialect, ingest
+from paddock.sources.archive import Archive
 from paddock.streaming import feeds as stream_feeds
 from paddock.streaming import live
-from paddock.sources.archive import Archive
 
 
 def latest_season(a: Archive) -> Column:
@@ -43,13 +43,11 @@ def _archive(spark: SparkSession, folder: str) -> Archive:
 
 # Shared views ------------------------------------------------------------------------------
 def driver_race_results(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.plans.views import driver_race_results as view
-    return view(_archive(spark, folder))
+    return views.driver_race_results(_archive(spark, folder))
 
 
 def constructor_race_results(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.plans.views import constructor_race_results as view
-    return view(_archive(spark, folder))
+    return views.constructor_race_results(_archive(spark, folder))
 
 
 # Seasons -----------------------------------------------------------------------------------
