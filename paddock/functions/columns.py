@@ -26,6 +26,11 @@ def position_label(position="position") -> Column:
     return F.coalesce(_col(position).cast("string"), F.lit(DNF))
 
 
+def integer_div(value: Column, divisor: int) -> Column:
+    """Floor division of a whole number, exact for every BIGINT (decimal, not double)."""
+    return F.floor(value.cast("decimal(20,0)") / F.lit(divisor)).cast("bigint")
+
+
 def clock_label(ms="ms") -> Column:
     """Milliseconds as ``MM:SS.mmm`` with integer arithmetic.
 
@@ -33,8 +38,8 @@ def clock_label(ms="ms") -> Column:
     ``62:03.004``. A missing duration gives a missing label.
     """
     m = _col(ms).cast("bigint")
-    text = F.format_string("%02d:%02d.%03d", F.floor(m / 60000), F.pmod(F.floor(m / 1000), F.lit(60)),
-                           F.pmod(m, F.lit(1000)))
+    text = F.format_string("%02d:%02d.%03d", integer_div(m, 60000),
+                           F.pmod(integer_div(m, 1000), F.lit(60)), F.pmod(m, F.lit(1000)))
     return F.when(m.isNotNull(), text)
 
 

@@ -189,3 +189,10 @@ def test_career_summary_merges_namesakes(edge):
         2, 3, 2, 3, 2, 26.0)
     assert (ada.first_year, ada.last_year) == (2020, 2021)
     assert "Di Fox" not in rows
+
+
+def test_clock_label_is_exact_for_huge_values(spark):
+    big = 9_007_199_254_740_993  # 2**53 + 1: not representable as a double
+    df = spark.createDataFrame([(big,)], "ms bigint")
+    label = df.select(clock_label("ms").alias("t")).collect()[0].t
+    assert label == f"{big // 60000:02d}:{(big // 1000) % 60:02d}.{big % 1000:03d}"
