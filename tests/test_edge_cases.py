@@ -94,7 +94,7 @@ def test_lap_trend_pools_years(edge):
 
 
 def test_clock_label_does_not_wrap(spark):
-    df = spark.createDataFrame([(3723004,), (None,), (0,)], "ms bigint")
+    df = spark.createDataFrame([(3723004,), (None,), (0,)], "ms bigint")  # made-up durations
     got = [r.t for r in df.select(clock_label("ms").alias("t")).collect()]
     assert got == ["62:03.004", None, "00:00.000"]
 
@@ -109,6 +109,7 @@ def test_stop_fences_and_team_boxes(edge):
 
 
 def test_value_on_fence_is_trimmed_and_zero_iqr_removes_all(spark, edge):
+    # Made-up laps, all equal, so the IQR is 0 and both fences sit on the value.
     laps_on_fence = [(10, 1, 1, 100), (10, 1, 2, 100), (10, 1, 3, 100), (10, 1, 4, 100)]
     feed = frame(spark, "lap_times", [
         {"race_id": r, "driver_id": d, "lap": lap, "milliseconds": ms,
@@ -120,7 +121,7 @@ def test_value_on_fence_is_trimmed_and_zero_iqr_removes_all(spark, edge):
 
 
 def test_position_above_level_count_is_off_scale(spark, edge):
-    # Two classified entries in one season, one of them at position 7: three labels (1, 7, DNF).
+    # Made-up entries: two classified, one at position 7, and a DNF: three labels (1, 7, DNF).
     res = frame(spark, "results", [
         {"result_id": 1, "race_id": 10, "driver_id": 1, "constructor_id": 1, "position": 1,
          "points": 1.0},
@@ -135,6 +136,7 @@ def test_position_above_level_count_is_off_scale(spark, edge):
 
 
 def test_null_points_are_skipped(spark, edge):
+    # Made-up entries, one without points.
     res = frame(spark, "results", [
         {"result_id": 1, "race_id": 10, "driver_id": 1, "constructor_id": 1, "position": 1,
          "points": None},
@@ -156,7 +158,7 @@ def test_unknown_keys_give_no_rows(edge):
 
 
 def test_repeated_entry_multiplies_laps(spark, edge):
-    # Driver 2 has two entries in race 12; a lap there appears once per entry.
+    # Made-up laps. Driver 2 has two entries in race 12; a lap there appears once per entry.
     feed = frame(spark, "lap_times", [
         {"race_id": r, "driver_id": d, "lap": i + 1, "milliseconds": ms,
          "received_at": at(i)}

@@ -40,6 +40,7 @@ def test_merge_is_order_and_split_independent_and_idempotent(spark, scratch):
 
 
 def test_older_arrival_never_overwrites_newer(spark, scratch):
+    # Made-up feed rows: one lap sent twice, the later arrival corrected upwards.
     rows = [(1, 1, 1, 3, 90000, "2020-01-01 10:00:00"), (1, 1, 1, 3, 95000, "2020-01-01 11:00:00")]
     df = spark.createDataFrame(rows, "race_id bigint, driver_id bigint, lap int, position int, "
                                "lap_ms bigint, received_at string").withColumn(
@@ -73,6 +74,7 @@ def test_stream_ingest_survives_restarts(spark, scratch):
 
 
 def test_fastest_laps_drop_corrected_and_zero_laps(spark):
+    # Made-up valid laps: a zero-time glitch and a tie at the minimum.
     rows = [(1, 1, 1, 0), (1, 2, 1, 70000), (1, 3, 1, 70000), (2, 1, 1, 80000)]
     laps = spark.createDataFrame(rows, "race_id bigint, driver_id bigint, lap int, lap_ms bigint")
     got = sorted(tuple(r) for r in fastest_laps(laps).collect())
