@@ -48,7 +48,7 @@ def session_time_ms(text) -> Column:
 
     Surrounding white space is ignored; anything else (missing, empty, malformed) is null.
     """
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     pattern = r"^(\d+):(\d{2})\.(\d{3})$"
     ok = t.rlike(pattern)
     minutes = F.regexp_extract(t, pattern, 1).cast("bigint")

@@ -149,10 +149,11 @@ def _exists(table: str, key: str) -> str:
 
 def _qms(col: str) -> str:
     pattern = r"^(\d+):(\d{2})\.(\d{3})$"
-    return (f"CASE WHEN regexp_matches(trim({col}), '{pattern}') THEN "
-            f"CAST(regexp_extract(trim({col}), '{pattern}', 1) AS BIGINT) * 60000 + "
-            f"CAST(regexp_extract(trim({col}), '{pattern}', 2) AS BIGINT) * 1000 + "
-            f"CAST(regexp_extract(trim({col}), '{pattern}', 3) AS BIGINT) END")
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({t}, '{pattern}') THEN "
+            f"CAST(regexp_extract({t}, '{pattern}', 1) AS BIGINT) * 60000 + "
+            f"CAST(regexp_extract({t}, '{pattern}', 2) AS BIGINT) * 1000 + "
+            f"CAST(regexp_extract({t}, '{pattern}', 3) AS BIGINT) END")
 
 
 INGEST_DRIVERS_SQL = f"""SELECT driver_id, forename || ' ' || surname AS driver_name, forename, surname,

@@ -75,7 +75,8 @@ def test_team_colour_pattern(spark):
 
 def test_session_time_parsing(spark):
     # Made-up qualifying times, well-formed and not.
-    values = [" 1:23.456 ", "12:00.001", "", "   ", None, "1:23", "abc", "0:59.999"]
+    values = [" 1:23.456 ", "12:00.001", "", "   ", None, "1:23", "abc", "0:59.999",
+              "\t1:01.001\n"]
     df = spark.createDataFrame([(v,) for v in values], "q string")
     got = [r.ms for r in df.select(session_time_ms("q").alias("ms")).collect()]
-    assert got == [83456, 720001, None, None, None, None, None, 59999]
+    assert got == [83456, 720001, None, None, None, None, None, 59999, 61001]
