@@ -20,6 +20,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizes for an input of ``input_bytes``.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with one partition per
+    ``partition_bytes`` of input (at least 200) and adaptive execution coalesces them towards
+    the same advisory size, so each task's share fits executor memory at any scale.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "paddock",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
