@@ -20,14 +20,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                max_partitions: int = 100_000) -> dict[str, str]:
     """Shuffle and scan sizes for an input of ``input_bytes``.
 
     Scans split files into ``partition_bytes`` pieces; shuffles start with one partition per
-    ``partition_bytes`` of input (at least 200) and adaptive execution coalesces them towards
-    the same advisory size, so each task's share fits executor memory at any scale.
+    ``partition_bytes`` of input (at least 200, at most ``max_partitions``, since every map
+    task tracks every reduce partition) and adaptive execution coalesces them towards the same
+    advisory size. Column pruning and map-side combining make shuffles far smaller than the
+    input, so the cap still leaves each task's share within executor memory.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = min(max_partitions, max(200, -(-input_bytes // partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
