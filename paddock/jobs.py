@@ -333,7 +333,7 @@ def stream_pit_stop_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_fastest_lap")
     return live.stream_fastest_laps(spark, stream_feeds.table_glob(folder, "lap_times"),
-                                    run + "/laps", run + "/checkpoint")
+                                    run + "/laps", run + "/fastest", run + "/checkpoint")
 
 
 def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Live views over streamed tables: fastest laps and driver standings.
+"""Live tables kept by streams: fastest laps per race and driver standings per season.
 
-The stream keeps the underlying table current (late and corrected rows included); each view
-is a query over that table, so a correction that slows a lap, or a late result for an
-earlier race, changes the view on its next read.
+Each micro-batch first merges its rows into the underlying keyed table (late and corrected
+rows included), then recomputes only what the batch touched (its races, or its seasons) and
+upserts that part of the live table. A correction that slows a lap, or a late result for an
+earlier race, therefore changes the live table in the batch that delivers it.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.ordering import rows_at_group_extreme
+from paddock.plans.feeds import lap_table
 from paddock.plans.seasons import driver_standings
 from paddock.sources.archive import TABLES, Archive, ddl
 from paddock.sources.feed_table import FeedTable
-from paddock.streaming.feeds import ingest_lap_stream
+from paddock.streaming.feeds import lap_stream
 
 RESULT_COLUMNS = [name for name, _ in TABLES["results"]]
 
@@ -26,11 +28,37 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
         "race_id", "driver_id", "lap", "lap_ms")
 
 
-def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the lap feed stream, then read the fastest laps of every race."""
-    return fastest_laps(ingest_lap_stream(spark, source, table_path, checkpoint,
-                                          max_files_per_trigger))
+def fastest_table(spark: SparkSession, path: str) -> FeedTable:
+    """Per race, the laps tied at its minimum, as of the latest batch that touched the race."""
+    return FeedTable(spark, path, ["race_id"], "_batch", ["race_id", "laps", "_batch"])
+
+
+def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, fastest_path: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the laps table and a per-race fastest-lap table current from the lap feed stream.
+
+    Each micro-batch is merged into the laps table; then only the races it touched are
+    resolved again (the race filter runs before the resolution) and their tied fastest laps
+    are upserted as one row per race. A race whose laps were all corrected away gets an empty
+    list, which clears its earlier answer. A replayed batch writes the same rows again.
+    """
+    laps = lap_table(spark, table_path)
+    fastest = fastest_table(spark, fastest_path)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        laps.merge(batch, batch_id)
+        touched = batch.select("race_id").distinct()
+        tied = fastest_laps(laps.read(touched)).groupBy("race_id").agg(
+            F.collect_list(F.struct("driver_id", "lap", "lap_ms")).alias("laps"))
+        per_race = touched.join(tied, "race_id", "left").select(
+            "race_id", F.coalesce("laps", F.array().cast(tied.schema["laps"].dataType))
+            .alias("laps"), F.lit(batch_id).cast("bigint").alias("_batch"))
+        fastest.merge(per_race, batch_id)
+
+    query = (lap_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return fastest.read().select("race_id", F.inline("laps"))
 
 
 def results_table(spark: SparkSession, path: str) -> FeedTable:

@@ -96,3 +96,27 @@ def test_stream_standings_recompute_touched_seasons(spark, scratch):
                                       max_files_per_trigger=1)
     expected = driver_standings(a).select(*STANDINGS_COLUMNS)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_stream_fastest_laps_follow_corrections_across_restarts(spark, scratch):
+    from tests.edge import at, frame
+    from paddock.streaming.live import stream_fastest_laps
+    # Made-up lap feed in three deliveries. Race 1: driver 1's quick lap is later corrected
+    # upwards, so driver 2 takes the fastest lap. Race 2: only a 0 ms glitch at first.
+    deliveries = [
+        [(1, 1, 1, 70000, 0), (1, 2, 1, 71000, 0), (2, 1, 1, 0, 0)],
+        [(1, 1, 1, 75000, 10), (1, 2, 1, 71000, 0)],
+        [(2, 1, 2, 80000, 20), (2, 2, 1, 80000, 21)],
+    ]
+    source = f"{scratch}/incoming"
+    for i, rows in enumerate(deliveries):
+        frame(spark, "lap_times", [
+            {"race_id": r, "driver_id": d, "lap": lap, "milliseconds": ms, "time": "x",
+             "received_at": at(t)} for r, d, lap, ms, t in rows]).coalesce(1).write.parquet(
+            f"{source}/delivery={i}")
+        got = stream_fastest_laps(spark, f"{source}/*", f"{scratch}/laps", f"{scratch}/fastest",
+                                  f"{scratch}/checkpoint", max_files_per_trigger=1)
+        if i == 0:
+            assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 1, 70000)]
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 2, 1, 71000), (2, 1, 2, 80000), (2, 2, 1, 80000)]
