@@ -17,37 +17,33 @@ STREAM_STOP_COLUMNS = ["race_id", "driver_id", "stop", "lap", "stop_ms", "receiv
 
 
 def lap_table(spark, path: str) -> FeedTable:
-    """The laps table: one row per (race, driver, lap)."""
-    return FeedTable(spark, path, LAP_KEYS, "received_at", LAP_COLUMNS)
+    """The laps table: one row per (race, driver, lap), laid out by race bucket."""
+    return FeedTable(spark, path, LAP_KEYS, "received_at", LAP_COLUMNS, bucket_by="race_id")
 
 
 def stop_table(spark, path: str, columns=STOP_COLUMNS) -> FeedTable:
-    """The stops table: one row per (race, driver, stop)."""
-    return FeedTable(spark, path, STOP_KEYS, "received_at", columns)
+    """The stops table: one row per (race, driver, stop), laid out by race bucket."""
+    return FeedTable(spark, path, STOP_KEYS, "received_at", columns, bucket_by="race_id")
 
 
 def arrival_year(ts: str = "received_at"):
-    """The delivery a feed row of the archive belongs to: its arrival year.
-
-    Any cut gives the same table; a coarse one keeps the number of delivery partitions
-    (and so of small files) low when a whole archive is merged at once.
-    """
+    """A cut of an archived feed into deliveries by arrival year (any cut gives one table)."""
     return F.year(F.col(ts))
 
 
-def merge_lap_feed(a: Archive, path: str) -> DataFrame:
-    """Merge the lap feed, one delivery per arrival year, into a laps table at ``path``."""
+def merge_lap_feed(a: Archive, path: str, delivery_id="archive") -> DataFrame:
+    """Merge the archive's lap feed, as one delivery, into the laps table at ``path``."""
     feed = a.lap_feed()
     table = lap_table(feed.sparkSession, path)
-    table.merge_deliveries(feed, arrival_year())
+    table.merge(feed, delivery_id)
     return table.read()
 
 
-def merge_pit_stop_feed(a: Archive, path: str) -> DataFrame:
-    """Merge the pit-stop feed, one delivery per arrival year, into a stops table at ``path``."""
+def merge_pit_stop_feed(a: Archive, path: str, delivery_id="archive") -> DataFrame:
+    """Merge the archive's pit-stop feed, as one delivery, into the stops table at ``path``."""
     feed = a.pit_feed()
     table = stop_table(feed.sparkSession, path)
-    table.merge_deliveries(feed, arrival_year())
+    table.merge(feed, delivery_id)
     return table.read()
 
 

@@ -9,7 +9,9 @@ is commutative, associative and idempotent:
   overwrite), and under another id its rows collapse with the first copy on read;
 * an older arrival never replaces a newer one, whenever it comes.
 
-Writing a delivery costs only the delivery. Reading resolves every key with one hash
+Writing a delivery costs only the delivery. Within a delivery, rows can be laid out by a hash
+bucket of one key column (``bucket_by``, the race for the timing feeds), so a reader restricted
+to some races lists and scans only their buckets. Reading resolves every key with one hash
 aggregation (map-side combined); :meth:`FeedTable.compact_to` folds all deliveries into one
 delivery of a new table when the number of deliveries grows.
 """
@@ -18,24 +20,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_by_key
 
 DELIVERY = "delivery"
+BUCKET = "bucket"
 
 
 class FeedTable:
     """Upsert target keyed by ``keys``; rows with the greatest ``order_col`` win."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str,
-                 columns: Sequence[str]):
+                 columns: Sequence[str], bucket_by: str | None = None, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
         self.columns = list(columns)
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
 
     def merge(self, delivery: DataFrame, delivery_id) -> None:
         """Merge one delivery; the same id applied again replaces its earlier copy."""
@@ -51,11 +59,14 @@ class FeedTable:
         # Rows within one delivery are reduced first, so a re-sent row is stored once.
         rows = latest_by_key(rows, [*self.keys, DELIVERY], self.order_col,
                              [c for c in self.columns] + [DELIVERY])
-        # Sorting by delivery keeps one open file per task; sorting by key makes the Parquet
-        # row-group statistics selective for race filters.
-        (rows.sortWithinPartitions(DELIVERY, *self.keys).write
+        parts = [DELIVERY]
+        if self.bucket_by:
+            rows = rows.withColumn(BUCKET, self._bucket())
+            parts.append(BUCKET)
+        # Sorting by the partition columns keeps one open file per task.
+        (rows.sortWithinPartitions(*parts, *self.keys).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DELIVERY).parquet(self.path))
+         .partitionBy(*parts).parquet(self.path))
 
     def read(self, restrict_to: DataFrame | None = None) -> DataFrame:
         """The current state: one row per key, from its latest arrival.
@@ -64,13 +75,19 @@ class FeedTable:
         columns, applied before the resolution; those columns must not change between
         arrivals of a key (a race id is part of a lap's key).
         """
-        rows = self.spark.read.parquet(self.path).select(*self.columns)
+        rows = self.spark.read.parquet(self.path)
         if restrict_to is not None:
-            rows = rows.join(restrict_to.distinct(), restrict_to.columns, "left_semi")
-        return latest_by_key(rows, self.keys, self.order_col, self.columns)
+            if self.bucket_by in restrict_to.columns:
+                # At most ``buckets`` small integers: the folders to list and scan.
+                wanted = [r[0] for r in restrict_to.select(self._bucket()).distinct().collect()]
+                rows = rows.where(F.col(BUCKET).isin(wanted))
+            rows = rows.select(*self.columns).join(restrict_to.distinct(), restrict_to.columns,
+                                                   "left_semi")
+        return latest_by_key(rows.select(*self.columns), self.keys, self.order_col, self.columns)
 
     def compact_to(self, path: str) -> "FeedTable":
         """Write the current state as the single delivery of a new table at ``path``."""
-        table = FeedTable(self.spark, path, self.keys, self.order_col, self.columns)
+        table = FeedTable(self.spark, path, self.keys, self.order_col, self.columns,
+                          self.bucket_by, self.buckets)
         table.merge(self.read(), "compacted")
         return table

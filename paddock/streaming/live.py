@@ -30,7 +30,8 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
 
 def fastest_table(spark: SparkSession, path: str) -> FeedTable:
     """Per race, the laps tied at its minimum, as of the latest batch that touched the race."""
-    return FeedTable(spark, path, ["race_id"], "_batch", ["race_id", "laps", "_batch"])
+    return FeedTable(spark, path, ["race_id"], "_batch", ["race_id", "laps", "_batch"],
+                     bucket_by="race_id")
 
 
 def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, fastest_path: str,
@@ -63,7 +64,8 @@ def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, faste
 
 def results_table(spark: SparkSession, path: str) -> FeedTable:
     """Entries keyed by result id; a re-delivered entry replaces the earlier copy."""
-    return FeedTable(spark, path, ["result_id"], "_batch", [*RESULT_COLUMNS, "_batch"])
+    return FeedTable(spark, path, ["result_id"], "_batch", [*RESULT_COLUMNS, "_batch"],
+                     bucket_by="race_id")
 
 
 STANDINGS_COLUMNS = ["year", "race_id", "result_id", "driver_id", "driver_name",

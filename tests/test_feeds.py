@@ -120,3 +120,20 @@ def test_stream_fastest_laps_follow_corrections_across_restarts(spark, scratch):
             assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 1, 70000)]
     assert sorted(tuple(r) for r in got.collect()) == [
         (1, 2, 1, 71000), (2, 1, 2, 80000), (2, 2, 1, 80000)]
+
+
+def test_restricted_read_scans_only_touched_buckets(spark, scratch):
+    table = lap_table(spark, f"{scratch}/laps")
+    feed = _feed(spark)
+    table.merge(feed, "all")
+    touched = feed.select("race_id").distinct().limit(1)
+    plan = table.read(touched)
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plan.explain()
+    assert "PartitionFilters: [isnotnull(bucket" in out.getvalue()
+    race = touched.collect()[0].race_id
+    expected = _expected(feed.where(F.col("race_id") == race))
+    assert rows_of(plan) == expected
