@@ -52,7 +52,10 @@ def analyses(a: Archive, lap_fences: DataFrame, stop_fences: DataFrame) -> dict[
 
 
 def dashboard_refresh(spark: SparkSession, a: Archive, out: str) -> DataFrame:
-    """Write every analysis under ``out/<name>`` and return a manifest (name, path, rows)."""
+    """Write every analysis under ``out/<name>`` and return a manifest (name, path, rows).
+
+    Tables with a season column are partitioned by it.
+    """
     # Sorted by race so the Parquet row-group statistics make race filters selective.
     resolved = valid_laps(a).sortWithinPartitions("race_id", "driver_id", "lap")
     a = a.with_table("valid_laps", _materialise(resolved, f"{out}/_valid_laps"))
@@ -61,7 +64,11 @@ def dashboard_refresh(spark: SparkSession, a: Archive, out: str) -> DataFrame:
     stop_fences = _materialise(pits.pit_stop_fence_table(a), f"{out}/pit_stop_fences")
     written = {"lap_fences": f"{out}/lap_fences", "pit_stop_fences": f"{out}/pit_stop_fences"}
     for name, df in analyses(a, lap_fences, stop_fences).items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+        writer = df.write.mode("errorifexists")
+        if "year" in df.columns:
+            # A season's page reads one folder.
+            writer = writer.partitionBy("year")
+        writer.parquet(f"{out}/{name}")
         written[name] = f"{out}/{name}"
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")

@@ -21,4 +21,6 @@ def test_refresh_writes_every_analysis(spark, scratch):
             "team_pit_distribution": jobs.all_seasons_team_pit_distribution,
             "finish_breakdown": jobs.all_drivers_finish_breakdown}
     for name, job in same.items():
-        assert rows_of(spark.read.parquet(written[name][0])) == rows_of(job(spark, folder)), name
+        expected = job(spark, folder)
+        got = spark.read.parquet(written[name][0]).select(*expected.columns)
+        assert rows_of(got) == rows_of(expected), name
