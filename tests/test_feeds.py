@@ -137,3 +137,17 @@ def test_restricted_read_scans_only_touched_buckets(spark, scratch):
     race = touched.collect()[0].race_id
     expected = _expected(feed.where(F.col("race_id") == race))
     assert rows_of(plan) == expected
+
+
+def test_stop_stream_matches_latest_stops_after_restarts(spark, scratch):
+    from paddock.plans.feeds import STREAM_STOP_COLUMNS
+    from paddock.plans.views import valid_stops
+    from paddock.streaming.feeds import ingest_stop_stream
+    a = Archive.from_folder(spark, f"{data_root()}/odd")
+    feed = a.table("pit_stops")
+    source = f"{scratch}/incoming"
+    for part in range(2):
+        feed.where(F.pmod(F.dayofmonth("received_at"), F.lit(2)) == part).coalesce(1) \
+            .write.parquet(f"{source}/delivery={part}")
+        got = ingest_stop_stream(spark, f"{source}/*", f"{scratch}/stops", f"{scratch}/cp")
+    assert rows_of(got) == rows_of(valid_stops(a).select(*STREAM_STOP_COLUMNS))
