@@ -2,7 +2,7 @@
 
 Writing keeps white space (Spark's CSV writer trims it by default), doubles inner quotes and
 quotes every string that contains a delimiter, quote or line break. Reading selects columns
-by header name, casts them to the declared types, and fails on a malformed line instead of
+by header name, parses them as the declared types, and fails on a malformed line instead of
 skipping it. A string whose whole value is ``\\N`` cannot be told from a missing value in
 this dialect and reads back as missing.
 """
@@ -36,12 +36,21 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV folder of ``table`` with its declared schema, picking columns by header name.
 
-    Columns are read as text (quoted fields may span lines), then cast; a line with the wrong
-    number of fields or a value that does not cast fails the job. Extra columns are ignored.
+    The header is read first; the parse schema lists the file's columns in its own order with
+    the declared type of each known column (extras as text). Parsing runs in FAILFAST mode, so
+    a line with the wrong number of fields or a value that does not parse as its declared type
+    fails the job instead of being skipped or nulled. Quoted fields may span lines.
     """
+    declared = dict(TABLES[table])
+    header = (spark.read.options(**_COMMON).option("multiLine", "true")
+              .option("inferSchema", "false").csv(path).columns)
+    missing = [name for name in declared if name not in header]
+    if missing:
+        raise ValueError(f"{path}: no column {', '.join(missing)} in the header")
+    schema = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
     raw = (spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
-           .option("inferSchema", "false").csv(path))
-    return raw.select(*[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in TABLES[table]])
+           .option("enforceSchema", "false").schema(schema).csv(path))
+    return raw.select(*[F.col(f"`{name}`") for name in declared])
 
 
 def round_trip(df: DataFrame, path: str, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -41,8 +42,17 @@ def test_csv_selects_by_header_name_and_fails_on_malformed_lines(spark, scratch)
     # A made-up broken file: the second data line has too many fields and an open quote.
     with open(f"{bad}/part-0.csv", "w") as fh:
         fh.write('result_id,race_id\n1,2\n"unterminated,3,4,5\n')
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError, ValueError)):
         csv_dialect.read_csv(spark, bad, "results").collect()
+    typed = f"{scratch}/typed_csv"
+    os.makedirs(typed)
+    # A made-up file whose id is not a number.
+    with open(f"{typed}/part-0.csv", "w") as fh:
+        fh.write("driver_id,driver_ref,number,code,forename,surname,dob,nationality,url\n"
+                 "1,ada,\\N,\\N,Ada,Roe,1990-01-01,Xland,u\n"
+                 "x2,bo,\\N,\\N,Bo,Lin,1991-02-02,Xland,u\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        csv_dialect.read_csv(spark, typed, "drivers").collect()
 
 
 def test_ingest_quarantines_repeated_missing_and_unknown(spark, scratch):
