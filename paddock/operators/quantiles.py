@@ -73,16 +73,19 @@ def box_statistics(df: DataFrame, groups: Sequence[str], value: str,
                    first_key: Sequence[str], first_value: str) -> DataFrame:
     """Box statistics of ``value`` per group.
 
-    Output: ``groups``, ``first_value`` (taken from the group's row with the smallest
+    Output: ``groups``, ``first_value`` (from the group's row with the smallest
     ``first_key``), ``n, min_ms, q1_ms, median_ms, q3_ms, max_ms, whisker_low_ms,
     whisker_high_ms, outliers``. Whiskers end at the furthest values within 1.5 IQR of the
     quartiles, inclusive; outliers counts the rows beyond them.
 
+    ``first_value`` must be determined by ``first_key`` (a colour by its entry): then the
+    smallest key is found among the distinct (group, key, value) combinations, a small hash
+    aggregate, and no aggregate over the rows needs a sort.
+
     Plan: a histogram per (group, value) with map-side combine; the group's quartiles as a
     window aggregate over that histogram; then the remaining statistics on the same partitioning.
     """
-    first = F.min(F.struct(*[F.col(c) for c in first_key], F.col(first_value).alias("_v")))
-    hist = value_histogram(df, value, groups, [first.alias("_first")])
+    hist = value_histogram(df, value, groups)
     w = Window.partitionBy(*groups)
     hist = hist.withColumn("_q", _percentiles(value, [0.25, 0.5, 0.75]).over(w))
     q1, q3 = F.col("_q")[0], F.col("_q")[2]
@@ -90,7 +93,6 @@ def box_statistics(df: DataFrame, groups: Sequence[str], value: str,
     hi = q3 + 1.5 * (q3 - q1)
     v = F.col(value)
     stats = hist.groupBy(*groups).agg(
-        F.min("_first").alias("_first"),
         F.sum("cnt").cast("bigint").alias("n"),
         F.min(v).alias("min_ms"),
         F.first(q1).alias("q1_ms"),
@@ -102,6 +104,8 @@ def box_statistics(df: DataFrame, groups: Sequence[str], value: str,
         F.coalesce(F.sum(F.when((v < lo) | (v > hi), F.col("cnt"))), F.lit(0)).cast("bigint")
         .alias("outliers"),
     )
-    return stats.select(*groups, F.col("_first._v").alias(first_value), "n", "min_ms", "q1_ms",
-                        "median_ms", "q3_ms", "max_ms", "whisker_low_ms", "whisker_high_ms",
-                        "outliers")
+    firsts = (df.select(*groups, *first_key, first_value).distinct()
+              .groupBy(*groups).agg(F.min(F.struct(*first_key, first_value)).alias("_first")))
+    return stats.join(firsts, list(groups)).select(
+        *groups, F.col(f"_first.{first_value}").alias(first_value), "n", "min_ms", "q1_ms",
+        "median_ms", "q3_ms", "max_ms", "whisker_low_ms", "whisker_high_ms", "outliers")

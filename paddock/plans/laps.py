@@ -105,11 +105,11 @@ def driver_lap_distribution(a: Archive, year=None, name=None,
                             fences: DataFrame | None = None) -> DataFrame:
     """Box statistics of trimmed laps per (race, driver name), ordered by median.
 
-    Namesakes merge; the colour is that of the group's row with the smallest (entry, lap).
+    Namesakes merge; the colour is that of the group's row with the smallest (entry, lap),
+    which is the colour of its smallest entry, since every lap of an entry has its colour.
     """
     rows = race_laps(a, year, name, fences)
-    stats = box_statistics(rows, ["race_id", "driver_name"], "lap_ms", ["result_id", "lap"],
-                           "color")
+    stats = box_statistics(rows, ["race_id", "driver_name"], "lap_ms", ["result_id"], "color")
     w = Window.partitionBy("race_id").orderBy("median_ms", "driver_name")
     stats = stats.withColumn("display_order", F.row_number().over(w).cast("int"))
     return stats.select("race_id", "driver_name", "display_order", "color", "n", "min_ms",
