@@ -2,7 +2,7 @@
 
 Quantiles interpolate linearly between order statistics: for sorted x1..xn and probability p,
 h = (n - 1)p and the quantile is x[floor(h)+1] + frac(h) * (x[floor(h)+2] - x[floor(h)+1]).
-This is Spark's ``percentile`` and R's default quantile type.
+This is Spark's ``percentile`` (the rule often called type 7).
 
 To bound memory whatever the row count, values are first reduced to a histogram of
 (group, value, count) with a map-side combined hash aggregate. ``percentile`` then runs with
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_histogram(df: DataFrame, value: str, groups: Sequence[str] = (),
-                    extra_aggs: Sequence = ()) -> DataFrame:
-    """Rows reduced to ``groups + [value, cnt]`` (plus optional extra aggregates)."""
+def value_histogram(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Rows reduced to ``groups + [value, cnt]``, non-null values only."""
     return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
-        F.count(F.lit(1)).alias("cnt"), *extra_aggs)
+        F.count(F.lit(1)).alias("cnt"))
 
 
 def _percentiles(value: str, probs: Sequence[float]):
