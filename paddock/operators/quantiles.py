@@ -29,15 +29,58 @@ def _percentiles(value: str, probs: Sequence[float]):
     return F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col("cnt"))
 
 
-def iqr_fences(df: DataFrame, value: str) -> DataFrame:
+def ranked_quantiles(df: DataFrame, value: str, probs: Sequence[float],
+                     partitions: int = 64) -> DataFrame:
+    """Exact type-7 quantiles of ``value`` with no task holding more than a share of it.
+
+    One row: ``n`` and ``q0, q1, ...`` for ``probs``. The (value, count) histogram is range-
+    partitioned into ``partitions`` slices of similar size; each slice numbers its values by
+    a running count, a ``partitions``-row table of slice totals gives every slice its offset,
+    and the order statistics at the needed ranks are picked with a global aggregate. For
+    value domains too wide for one task to hold all distinct values.
+    """
+    hist = value_histogram(df, value)
+    ranged = hist.repartitionByRange(partitions, value).withColumn("_part",
+                                                                   F.spark_partition_id())
+    running = (Window.partitionBy("_part").orderBy(value)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_cum", F.sum("cnt").over(running))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (local.groupBy("_part").agg(F.max("_cum").alias("_tot"))
+               .withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))))
+    # The offsets table has one row per slice: a proven bound, so it is broadcast.
+    ranked = local.join(F.broadcast(offsets.select("_part", "_off")), "_part")
+    last = F.col("_cum") + F.col("_off")
+    first = last - F.col("cnt") + 1
+    n = hist.agg(F.sum("cnt")).scalar()
+    picks, outputs = [], []
+    for i, p in enumerate(probs):
+        h = (n - 1) * F.lit(float(p))
+        k = F.floor(h)
+        r1, r2 = k + 1, F.least(k + 2, n)
+        picks += [F.max(F.when((first <= r1) & (r1 <= last), F.col(value))).alias(f"_a{i}"),
+                  F.max(F.when((first <= r2) & (r2 <= last), F.col(value))).alias(f"_b{i}")]
+        frac = h - k
+        outputs.append((F.col(f"_a{i}") + frac * (F.col(f"_b{i}") - F.col(f"_a{i}")))
+                       .cast("double").alias(f"q{i}"))
+    return ranked.agg(*picks).select(F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), *outputs)
+
+
+def iqr_fences(df: DataFrame, value: str, method: str = "histogram") -> DataFrame:
     """One row: ``n, q1, q3, iqr, lower, upper`` over every non-null ``value``.
 
     ``lower = q1 - 1.5 iqr`` and ``upper = q3 + 1.5 iqr``; callers trim strictly between them.
+    ``method="histogram"`` merges the value histogram in one task (one entry per distinct
+    value); ``method="ranks"`` uses :func:`ranked_quantiles`, which never gathers it.
     """
-    hist = value_histogram(df, value)
-    q = hist.agg(F.sum("cnt").alias("n"), _percentiles(value, [0.25, 0.75]).alias("q"))
-    q = q.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                 F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    if method == "ranks":
+        q = ranked_quantiles(df, value, [0.25, 0.75]).select(
+            "n", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    else:
+        hist = value_histogram(df, value)
+        q = hist.agg(F.sum("cnt").alias("n"), _percentiles(value, [0.25, 0.75]).alias("q"))
+        q = q.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                     F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     return q.select("n", "q1", "q3", "iqr",
                     (F.col("q1") - 1.5 * F.col("iqr")).alias("lower"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -93,3 +94,17 @@ def test_top_k_cuts_at_k_with_ties_to_smaller_key(spark, counts, k):
     expected = sorted(((f"n{i:02d}", c) for i, c in enumerate(counts)),
                       key=lambda x: (-x[1], x[0]))[:k]
     assert got == [(name, i + 1) for i, (name, _) in enumerate(expected)]
+
+
+@SETTINGS
+@given(rows=values, parts=st.integers(1, 7))
+def test_ranked_quantiles_match_numpy(spark, rows, parts):
+    from paddock.operators.quantiles import ranked_quantiles
+    df = spark.createDataFrame(rows, "g int, v bigint")
+    got = ranked_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], parts).collect()[0]
+    expected = np.percentile([v for _, v in rows], [0, 25, 50, 75, 100], method="linear")
+    assert got.n == len(rows)
+    assert [got[f"q{i}"] for i in range(5)] == pytest.approx(list(expected))
+    f = iqr_fences(df, "v", method="ranks").collect()[0]
+    h = iqr_fences(df, "v").collect()[0]
+    assert (f.q1, f.q3, f.lower, f.upper) == pytest.approx((h.q1, h.q3, h.lower, h.upper))
