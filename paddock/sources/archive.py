@@ -70,7 +70,7 @@ class Archive:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Archive":
         folder = folder.rstrip("/")
-        return cls({name: _LazyTable(spark, f"{folder}/{name}.parquet") for name in TABLES})
+        return cls({name: _LazyTable(spark, f"{folder}/{name}.parquet", name) for name in TABLES})
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Archive":
@@ -135,11 +135,16 @@ class Archive:
 
 
 class _LazyTable:
-    """A Parquet table read on first use, so unused tables cost nothing."""
+    """A Parquet table read on first use with its declared schema.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Unused tables cost nothing, and no file footer is read on the driver to infer a schema;
+    columns a file lacks read as null and extra columns are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str):
         self.spark = spark
         self.path = path
+        self.name = name
 
     def load(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(ddl(self.name)).parquet(self.path)
