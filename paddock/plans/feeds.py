@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paddock.sources.archive import Archive
 from paddock.sources.feed_table import FeedTable
@@ -26,11 +25,6 @@ def stop_table(spark, path: str, columns=STOP_COLUMNS) -> FeedTable:
     return FeedTable(spark, path, STOP_KEYS, "received_at", columns, bucket_by="race_id")
 
 
-def arrival_year(ts: str = "received_at"):
-    """A cut of an archived feed into deliveries by arrival year (any cut gives one table)."""
-    return F.year(F.col(ts))
-
-
 def merge_lap_feed(a: Archive, path: str, delivery_id="archive") -> DataFrame:
     """Merge the archive's lap feed, as one delivery, into the laps table at ``path``."""
     feed = a.lap_feed()

@@ -50,11 +50,6 @@ class FeedTable:
         rows = delivery.select(*self.columns).withColumn(DELIVERY, F.lit(str(delivery_id)))
         self._write(rows)
 
-    def merge_deliveries(self, feed: DataFrame, delivery_id) -> None:
-        """Merge many deliveries in one job; ``delivery_id`` is a column naming each row's."""
-        rows = feed.select(*self.columns, delivery_id.cast("string").alias(DELIVERY))
-        self._write(rows)
-
     def _write(self, rows: DataFrame) -> None:
         # Rows within one delivery are reduced first, so a re-sent row is stored once.
         rows = latest_by_key(rows, [*self.keys, DELIVERY], self.order_col,
