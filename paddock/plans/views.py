@@ -46,10 +46,10 @@ def _only_races(df: DataFrame, races: DataFrame | None) -> DataFrame:
 
 
 def _keyed(feed: DataFrame) -> DataFrame:
-    """Feed rows that name their race and driver (a row without them belongs to no entry).
+    """Feed rows that name their race and driver; a row without them is no valid lap or stop.
 
-    Every consumer joins on these keys anyway; stating it once makes the de-duplication of the
-    fences and of the analysis identical, so Spark runs that shuffle once and reuses it.
+    The feeds always carry both. Stating it here makes the de-duplication feeding the fences
+    identical to the one feeding the joined analyses, so Spark runs that shuffle once.
     """
     return feed.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
 
