@@ -40,18 +40,26 @@ def season_driver_results(a: Archive, year=None, drivers=None) -> DataFrame:
                        "driver_name", "position_label", "position_order", "color")
 
 
-def driver_standings(a: Archive, year=None, drivers=None) -> DataFrame:
-    """Cumulative points and championship rank of each driver after each race.
+def ranked_entries(a: Archive, year=None) -> DataFrame:
+    """Every entry of the season(s) with its running points total and rank, before colouring.
 
     The running total is per (year, driver) in race-id then result-id order; the rank is
-    1..n per race by total descending, then driver id, then result id. The whole field is
-    ranked first, then the selection and the colour join are applied.
+    1..n per race by total descending, then driver id, then result id.
     """
     rows = _season(driver_race_results(a), year)
     rows = running_total(rows, ["year", "driver_id"], ["race_id", "result_id"], "points",
                          "cumulative_points")
-    rows = ordinal_rank(rows, ["year", "race_id"],
+    return ordinal_rank(rows, ["year", "race_id"],
                         [F.col("cumulative_points").desc(), "driver_id", "result_id"], "ranking")
+
+
+def driver_standings(a: Archive, year=None, drivers=None) -> DataFrame:
+    """Cumulative points and championship rank of each driver after each race.
+
+    The whole field is ranked first (``ranked_entries``), then the selection and the colour
+    join are applied.
+    """
+    rows = ranked_entries(a, year)
     rows = restrict(rows, "driver_name", drivers).join(a.team_colors(), "constructor_id")
     rows = first_seen_order(rows, ["year"], "race_name", "race_id", "race_order")
     return rows.select("year", "race_id", "race_name", "race_order", "result_id", "driver_id",

@@ -5,10 +5,13 @@ the table's current state is resolved on read with the latest-by-key rule. Becau
 is commutative, associative and idempotent:
 
 * the state does not depend on how the feed was cut into deliveries or on their order;
-* re-applying a delivery under the same id overwrites only that partition (dynamic partition
-  overwrite), and under another id its rows collapse with the first copy on read;
+* re-applying a delivery (a micro-batch replayed after a failure, a file sent twice) appends
+  an identical copy, which collapses with the first on read;
 * an older arrival never replaces a newer one, whenever it comes.
 
+Writes only ever append new files (each write job commits atomically), so no file written
+earlier is replaced or removed.
+
 Writing a delivery costs only the delivery. Within a delivery, rows can be laid out by a hash
 bucket of one key column (``bucket_by``, the race for the timing feeds), so a reader restricted
 to some races lists and scans only their buckets. Reading resolves every key with one hash
@@ -46,7 +49,7 @@ class FeedTable:
         return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
 
     def merge(self, delivery: DataFrame, delivery_id) -> None:
-        """Merge one delivery; the same id applied again replaces its earlier copy."""
+        """Merge one delivery; applying it again adds a copy that changes nothing."""
         rows = delivery.select(*self.columns).withColumn(DELIVERY, F.lit(str(delivery_id)))
         self._write(rows)
 
@@ -60,8 +63,7 @@ class FeedTable:
             parts.append(BUCKET)
         # Sorting by the partition columns keeps one open file per task.
         (rows.sortWithinPartitions(*parts, *self.keys).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path))
+         .mode("append").partitionBy(*parts).parquet(self.path))
 
     def read(self, restrict_to: DataFrame | None = None) -> DataFrame:
         """The current state: one row per key, from its latest arrival.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.ordering import rows_at_group_extreme
 from paddock.plans.feeds import lap_table
-from paddock.plans.seasons import driver_standings
+from paddock.plans.seasons import ranked_entries
 from paddock.sources.archive import TABLES, Archive, ddl
 from paddock.sources.feed_table import FeedTable
 from paddock.streaming.feeds import lap_stream
@@ -72,26 +72,38 @@ STANDINGS_COLUMNS = ["year", "race_id", "result_id", "driver_id", "driver_name",
                      "cumulative_points", "ranking", "color"]
 
 
+def standings_table(spark: SparkSession, path: str) -> FeedTable:
+    """Standings rows keyed by result id, as of the latest batch that recomputed their season.
+
+    Every entry of a recomputed season gets a row; ``shown`` is false for an entry whose team
+    has no colour, so an entry that loses its colour disappears from the table on read.
+    """
+    return FeedTable(spark, path, ["result_id"], "_batch",
+                     [*STANDINGS_COLUMNS, "shown", "_batch"], bucket_by="race_id")
+
+
 def live_driver_standings(a: Archive, entries: DataFrame) -> DataFrame:
-    """Standings of every season present in ``entries``."""
-    rows = driver_standings(a.with_table("results", entries.drop("_batch")))
-    return rows.select(*STANDINGS_COLUMNS)
+    """Standings rows of every season present in ``entries``, uncoloured entries flagged."""
+    rows = ranked_entries(a.with_table("results", entries.drop("_batch")))
+    rows = rows.join(a.team_colors(), "constructor_id", "left")
+    return rows.select(*STANDINGS_COLUMNS, F.col("color").isNotNull().alias("shown"))
 
 
 def stream_driver_standings(a: Archive, source: str, results_path: str, standings_path: str,
                             checkpoint: str, max_files_per_trigger: int | None = None):
-    """Keep a standings table, partitioned by season, current from a stream of results.
+    """Keep every season's standings current from a stream of results.
 
     Each micro-batch is merged into the entries table; then only the seasons it touched are
-    recomputed from their full set of entries and their ``year`` partitions are overwritten.
-    A late result for an earlier race therefore re-ranks the rest of its season, and a
-    replayed batch rewrites the same partitions with the same rows.
+    recomputed from their full set of entries and upserted into the standings table, keyed by
+    entry. A late result for an earlier race therefore re-ranks the rest of its season, and a
+    replayed batch writes the same rows again, which changes nothing.
     """
     spark = a.table("races").sparkSession
     reader = spark.readStream.schema(ddl("results"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     table = results_table(spark, results_path)
+    standings = standings_table(spark, standings_path)
     races = a.races().select("race_id", "year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -99,13 +111,12 @@ def stream_driver_standings(a: Archive, source: str, results_path: str, standing
         years = batch.select("race_id").distinct().join(races, "race_id").select("year")
         season_races = races.join(years.distinct(), "year", "left_semi").select("race_id")
         rows = live_driver_standings(a, table.read(season_races))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(standings_path))
+        standings.merge(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     query = (reader.parquet(source).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(standings_path).select(*STANDINGS_COLUMNS)
+    return standings.read().where("shown").select(*STANDINGS_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the final state after the whole feed.

@@ -151,3 +151,24 @@ def test_stop_stream_matches_latest_stops_after_restarts(spark, scratch):
             .write.parquet(f"{source}/delivery={part}")
         got = ingest_stop_stream(spark, f"{source}/*", f"{scratch}/stops", f"{scratch}/cp")
     assert rows_of(got) == rows_of(valid_stops(a).select(*STREAM_STOP_COLUMNS))
+
+
+def test_stream_standings_drop_an_entry_that_loses_its_colour(spark, scratch):
+    from paddock.plans.seasons import driver_standings
+    from paddock.streaming.live import STANDINGS_COLUMNS, stream_driver_standings
+    from tests.edge import edge_archive
+    a = edge_archive(spark)
+    results = a.table("results")
+    source = f"{scratch}/incoming"
+    results.coalesce(1).write.parquet(f"{source}/delivery=0")
+    stream_driver_standings(a, f"{source}/*", f"{scratch}/results", f"{scratch}/standings",
+                            f"{scratch}/checkpoint")
+    # Made-up correction: entry 1 re-delivered under team 3, which has no colour.
+    moved = results.where("result_id = 1").withColumn("constructor_id", F.lit(3).cast("bigint"))
+    moved.coalesce(1).write.parquet(f"{source}/delivery=1")
+    got = stream_driver_standings(a, f"{source}/*", f"{scratch}/results",
+                                  f"{scratch}/standings", f"{scratch}/checkpoint")
+    corrected = results.where("result_id != 1").unionByName(moved)
+    expected = driver_standings(a.with_table("results", corrected)).select(*STANDINGS_COLUMNS)
+    assert rows_of(got) == rows_of(expected)
+    assert 1 not in {r.result_id for r in got.collect()}
