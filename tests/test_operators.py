@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_by_key
 from paddock.operators.ordering import rows_at_group_extreme, top_k
@@ -108,3 +109,41 @@ def test_ranked_quantiles_match_numpy(spark, rows, parts):
     f = iqr_fences(df, "v", method="ranks").collect()[0]
     h = iqr_fences(df, "v").collect()[0]
     assert (f.q1, f.q3, f.lower, f.upper) == pytest.approx((h.q1, h.q3, h.lower, h.upper))
+
+
+entries = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(0, 3)),
+                   min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=entries)
+def test_running_totals_and_ranks_match_brute_force(spark, rows):
+    from paddock.operators.ordering import ordinal_rank, running_total
+    data = [(i, race, driver, float(pts)) for i, (race, driver, pts) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, race int, driver int, pts double")
+    df = running_total(df, ["driver"], ["race", "id"], "pts", "cum")
+    df = ordinal_rank(df, ["race"], [F.col("cum").desc(), "driver", "id"], "rank")
+    got = {r.id: (r.cum, r.rank) for r in df.collect()}
+    cum = {}
+    for i, race, driver, pts in sorted(data, key=lambda x: (x[1], x[0])):
+        cum[i] = sum(p for j, rr, d, p in data if d == driver and (rr, j) <= (race, i))
+    for race in {r for _, r, _, _ in data}:
+        members = sorted((i for i, r, _, _ in data if r == race),
+                         key=lambda i: (-cum[i], data[i][2], i))
+        for rank, i in enumerate(members, start=1):
+            assert got[i] == (cum[i], rank)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]), st.integers(1, 50)),
+                     min_size=1, max_size=25))
+def test_first_seen_order_ranks_labels_by_first_id(spark, rows):
+    from paddock.operators.ordering import first_seen_order
+    df = spark.createDataFrame([(1, label, rid) for label, rid in rows],
+                               "y int, label string, rid int")
+    got = {r.label: r.o for r in first_seen_order(df, ["y"], "label", "rid", "o").collect()}
+    firsts = {}
+    for label, rid in rows:
+        firsts[label] = min(rid, firsts.get(label, rid))
+    distinct = sorted(set(firsts.values()))
+    assert got == {label: distinct.index(f) + 1 for label, f in firsts.items()}
