@@ -15,14 +15,20 @@ earlier is replaced or removed.
 Writing a delivery costs only the delivery. Within a delivery, rows can be laid out by a hash
 bucket of one key column (``bucket_by``, the race for the timing feeds), so a reader restricted
 to some races lists and scans only their buckets. Reading resolves every key with one hash
-aggregation (map-side combined); :meth:`FeedTable.compact_to` folds all deliveries into one
-delivery of a new table when the number of deliveries grows.
+aggregation (map-side combined).
+
+Deliveries accumulate, so :meth:`FeedTable.compact` folds them: it writes the current state
+as the base of the next generation (``generation=<n>``) and then records the generation as
+complete; readers and writers use the newest complete generation only. A compaction that
+fails before its record leaves the previous generation current, and one repeated only adds
+copies that collapse on read. Earlier generations stay on storage for an operator to remove.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +36,7 @@ from paddock.operators.latest import latest_by_key
 
 DELIVERY = "delivery"
 BUCKET = "bucket"
+GENERATIONS = "_generations"
 
 
 class FeedTable:
@@ -44,6 +51,22 @@ class FeedTable:
         self.columns = list(columns)
         self.bucket_by = bucket_by
         self.buckets = buckets
+        self._generation: int | None = None
+
+    def generation(self) -> int:
+        """The newest complete generation (0 until the first compaction)."""
+        if self._generation is None:
+            try:
+                marks = self.spark.read.parquet(f"{self.path}/{GENERATIONS}")
+                # One row per completed compaction.
+                newest = marks.agg(F.max("generation")).first()[0]
+            except AnalysisException:
+                newest = None
+            self._generation = int(newest or 0)
+        return self._generation
+
+    def _data(self, generation: int | None = None) -> str:
+        return f"{self.path}/generation={self.generation() if generation is None else generation}"
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
@@ -53,7 +76,7 @@ class FeedTable:
         rows = delivery.select(*self.columns).withColumn(DELIVERY, F.lit(str(delivery_id)))
         self._write(rows)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, generation: int | None = None) -> None:
         # Rows within one delivery are reduced first, so a re-sent row is stored once.
         rows = latest_by_key(rows, [*self.keys, DELIVERY], self.order_col,
                              [c for c in self.columns] + [DELIVERY])
@@ -63,7 +86,7 @@ class FeedTable:
             parts.append(BUCKET)
         # Sorting by the partition columns keeps one open file per task.
         (rows.sortWithinPartitions(*parts, *self.keys).write
-         .mode("append").partitionBy(*parts).parquet(self.path))
+         .mode("append").partitionBy(*parts).parquet(self._data(generation)))
 
     def read(self, restrict_to: DataFrame | None = None) -> DataFrame:
         """The current state: one row per key, from its latest arrival.
@@ -72,7 +95,7 @@ class FeedTable:
         columns, applied before the resolution; those columns must not change between
         arrivals of a key (a race id is part of a lap's key).
         """
-        rows = self.spark.read.parquet(self.path)
+        rows = self.spark.read.parquet(self._data())
         if restrict_to is not None:
             if self.bucket_by in restrict_to.columns:
                 # At most ``buckets`` small integers: the folders to list and scan.
@@ -82,6 +105,15 @@ class FeedTable:
                                                    "left_semi")
         return latest_by_key(rows.select(*self.columns), self.keys, self.order_col, self.columns)
 
+    def compact(self) -> None:
+        """Fold every delivery of the current generation into the base of the next one."""
+        state = self.read().withColumn(DELIVERY, F.lit("base"))
+        following = self.generation() + 1
+        self._write(state, following)
+        self.spark.createDataFrame([(following,)], "generation int").write.mode("append") \
+            .parquet(f"{self.path}/{GENERATIONS}")
+        self._generation = following
+
     def compact_to(self, path: str) -> "FeedTable":
         """Write the current state as the single delivery of a new table at ``path``."""
         table = FeedTable(self.spark, path, self.keys, self.order_col, self.columns,

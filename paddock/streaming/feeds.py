@@ -35,14 +35,29 @@ def read_feed_stream(spark: SparkSession, source: str, table: str,
     return reader.parquet(source)
 
 
+COMPACT_EVERY = 100
+
+
+def compact_due(batch_id: int, every: int | None) -> bool:
+    """Whether the tables a stream maintains are compacted after this micro-batch."""
+    return bool(every) and (batch_id + 1) % every == 0
+
+
 def run_into_table(stream: DataFrame, table: FeedTable, checkpoint: str,
-                   available_now: bool = True, timeout: float | None = None):
+                   available_now: bool = True, timeout: float | None = None,
+                   compact_every: int | None = COMPACT_EVERY):
     """Merge every micro-batch of ``stream`` into ``table``; returns the streaming query.
 
     With ``available_now`` the query processes what is there (in as many batches as the
-    source's limits make) and stops; otherwise it keeps running until stopped.
+    source's limits make) and stops; otherwise it keeps running until stopped. Every
+    ``compact_every`` batches the table's deliveries are folded into a new generation.
     """
-    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
+        if compact_due(batch_id, compact_every):
+            table.compact()
+
+    writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -66,16 +81,20 @@ def stop_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def ingest_lap_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Bring the laps table at ``table_path`` up to date with the feed files at ``source``."""
     table = lap_table(spark, table_path)
-    run_into_table(lap_stream(spark, source, max_files_per_trigger), table, checkpoint)
-    return table.read()
+    run_into_table(lap_stream(spark, source, max_files_per_trigger), table, checkpoint,
+                   compact_every=compact_every)
+    return lap_table(spark, table_path).read()
 
 
 def ingest_stop_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Bring the stops table at ``table_path`` up to date with the feed files at ``source``."""
     table = stop_table(spark, table_path, STREAM_STOP_COLUMNS)
-    run_into_table(stop_stream(spark, source, max_files_per_trigger), table, checkpoint)
-    return table.read()
+    run_into_table(stop_stream(spark, source, max_files_per_trigger), table, checkpoint,
+                   compact_every=compact_every)
+    return stop_table(spark, table_path, STREAM_STOP_COLUMNS).read()

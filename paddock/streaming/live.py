@@ -16,7 +16,7 @@ from paddock.plans.feeds import lap_table
 from paddock.plans.seasons import ranked_entries
 from paddock.sources.archive import TABLES, Archive, ddl
 from paddock.sources.feed_table import FeedTable
-from paddock.streaming.feeds import lap_stream
+from paddock.streaming.feeds import COMPACT_EVERY, compact_due, lap_stream
 
 RESULT_COLUMNS = [name for name, _ in TABLES["results"]]
 
@@ -35,7 +35,8 @@ def fastest_table(spark: SparkSession, path: str) -> FeedTable:
 
 
 def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, fastest_path: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Keep the laps table and a per-race fastest-lap table current from the lap feed stream.
 
     Each micro-batch is merged into the laps table; then only the races it touched are
@@ -55,11 +56,14 @@ def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, faste
             "race_id", F.coalesce("laps", F.array().cast(tied.schema["laps"].dataType))
             .alias("laps"), F.lit(batch_id).cast("bigint").alias("_batch"))
         fastest.merge(per_race, batch_id)
+        if compact_due(batch_id, compact_every):
+            laps.compact()
+            fastest.compact()
 
     query = (lap_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return fastest.read().select("race_id", F.inline("laps"))
+    return fastest_table(spark, fastest_path).read().select("race_id", F.inline("laps"))
 
 
 def results_table(spark: SparkSession, path: str) -> FeedTable:
@@ -90,7 +94,8 @@ def live_driver_standings(a: Archive, entries: DataFrame) -> DataFrame:
 
 
 def stream_driver_standings(a: Archive, source: str, results_path: str, standings_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None):
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            compact_every: int | None = COMPACT_EVERY):
     """Keep every season's standings current from a stream of results.
 
     Each micro-batch is merged into the entries table; then only the seasons it touched are
@@ -112,11 +117,14 @@ def stream_driver_standings(a: Archive, source: str, results_path: str, standing
         season_races = races.join(years.distinct(), "year", "left_semi").select("race_id")
         rows = live_driver_standings(a, table.read(season_races))
         standings.merge(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if compact_due(batch_id, compact_every):
+            table.compact()
+            standings.compact()
 
     query = (reader.parquet(source).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return standings.read().where("shown").select(*STANDINGS_COLUMNS)
+    return standings_table(spark, standings_path).read().where("shown").select(*STANDINGS_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the final state after the whole feed.

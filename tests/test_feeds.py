@@ -172,3 +172,41 @@ def test_stream_standings_drop_an_entry_that_loses_its_colour(spark, scratch):
     expected = driver_standings(a.with_table("results", corrected)).select(*STANDINGS_COLUMNS)
     assert rows_of(got) == rows_of(expected)
     assert 1 not in {r.result_id for r in got.collect()}
+
+
+def test_compaction_keeps_the_state_and_later_merges(spark, scratch):
+    feed = _feed(spark).withColumn("_part", F.pmod(F.xxhash64("race_id", "lap"), F.lit(3)))
+    expected = _expected(feed.drop("_part"))
+    table = lap_table(spark, f"{scratch}/laps")
+    table.merge(feed.where("_part = 0").drop("_part"), "a")
+    table.merge(feed.where("_part = 1").drop("_part"), "b")
+    table.compact()
+    assert table.generation() == 1
+    table.merge(feed.where("_part = 2").drop("_part"), "c")
+    # An old delivery arriving again after the compaction changes nothing.
+    table.merge(feed.where("_part = 0").drop("_part"), "a")
+    assert rows_of(table.read()) == expected
+    reopened = lap_table(spark, f"{scratch}/laps")
+    assert reopened.generation() == 1 and rows_of(reopened.read()) == expected
+
+
+def test_streams_compacting_after_every_batch(spark, scratch):
+    from paddock.plans.seasons import driver_standings
+    from paddock.streaming.feeds import ingest_lap_stream
+    from paddock.streaming.live import STANDINGS_COLUMNS, stream_driver_standings
+    a = Archive.from_folder(spark, f"{data_root()}/odd")
+    feed = a.table("lap_times")
+    results = a.table("results")
+    for part in range(2):
+        feed.where(F.pmod(F.col("race_id"), F.lit(2)) == part).coalesce(1).write.parquet(
+            f"{scratch}/laps_in/delivery={part}")
+        results.where(F.pmod(F.col("result_id"), F.lit(2)) == part).coalesce(1).write.parquet(
+            f"{scratch}/results_in/delivery={part}")
+    laps = ingest_lap_stream(spark, f"{scratch}/laps_in/*", f"{scratch}/laps", f"{scratch}/cp1",
+                             max_files_per_trigger=1, compact_every=1)
+    assert rows_of(laps) == _expected(_feed(spark))
+    standings = stream_driver_standings(a, f"{scratch}/results_in/*", f"{scratch}/results",
+                                        f"{scratch}/standings", f"{scratch}/cp2",
+                                        max_files_per_trigger=1, compact_every=1)
+    assert rows_of(standings) == rows_of(driver_standings(a).select(*STANDINGS_COLUMNS))
+    assert lap_table(spark, f"{scratch}/laps").generation() == 2
