@@ -336,6 +336,13 @@ def stream_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
                                     run + "/laps", run + "/fastest", run + "/checkpoint")
 
 
+def stream_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_constructor_standings")
+    return live.stream_constructor_standings(
+        _archive(spark, folder), stream_feeds.table_glob(folder, "constructor_results"),
+        run + "/team_points", run + "/standings", run + "/checkpoint")
+
+
 def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_driver_standings")
     return live.stream_driver_standings(_archive(spark, folder),

@@ -66,14 +66,19 @@ def driver_standings(a: Archive, year=None, drivers=None) -> DataFrame:
                        "driver_name", "cumulative_points", "ranking", "color")
 
 
-def constructor_standings(a: Archive, year=None, constructors=None) -> DataFrame:
-    """Cumulative delivered team points and rank after each race, ranked before selection."""
+def ranked_team_entries(a: Archive, year=None) -> DataFrame:
+    """Every delivered team-points row with its running total and rank, before colouring."""
     rows = _season(constructor_race_results(a), year)
     rows = running_total(rows, ["year", "constructor_id"], ["race_id", "constructor_results_id"],
                          "points", "cumulative_points")
-    rows = ordinal_rank(rows, ["year", "race_id"],
+    return ordinal_rank(rows, ["year", "race_id"],
                         [F.col("cumulative_points").desc(), "constructor_id",
                          "constructor_results_id"], "ranking")
+
+
+def constructor_standings(a: Archive, year=None, constructors=None) -> DataFrame:
+    """Cumulative delivered team points and rank after each race, ranked before selection."""
+    rows = ranked_team_entries(a, year)
     rows = restrict(rows, "constructor_name", constructors).join(a.team_colors(),
                                                                   "constructor_id")
     rows = first_seen_order(rows, ["year"], "race_name", "race_id", "race_order")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from paddock.operators.ordering import rows_at_group_extreme
 from paddock.plans.feeds import lap_table
-from paddock.plans.seasons import ranked_entries
+from paddock.plans.seasons import ranked_entries, ranked_team_entries
 from paddock.sources.archive import TABLES, Archive, ddl
 from paddock.sources.feed_table import FeedTable
 from paddock.streaming.feeds import COMPACT_EVERY, compact_due, lap_stream
 
 RESULT_COLUMNS = [name for name, _ in TABLES["results"]]
+TEAM_POINTS_COLUMNS = [name for name, _ in TABLES["constructor_results"]]
 
 
 def fastest_laps(laps: DataFrame) -> DataFrame:
@@ -72,61 +73,106 @@ def results_table(spark: SparkSession, path: str) -> FeedTable:
                      bucket_by="race_id")
 
 
+def team_points_table(spark: SparkSession, path: str) -> FeedTable:
+    """Delivered team points keyed by their row id; a re-delivered row replaces the earlier."""
+    return FeedTable(spark, path, ["constructor_results_id"], "_batch",
+                     [*TEAM_POINTS_COLUMNS, "_batch"], bucket_by="race_id")
+
+
 STANDINGS_COLUMNS = ["year", "race_id", "result_id", "driver_id", "driver_name",
                      "cumulative_points", "ranking", "color"]
+TEAM_STANDINGS_COLUMNS = ["year", "race_id", "constructor_results_id", "constructor_id",
+                          "constructor_name", "cumulative_points", "ranking", "color"]
 
 
-def standings_table(spark: SparkSession, path: str) -> FeedTable:
-    """Standings rows keyed by result id, as of the latest batch that recomputed their season.
+def standings_table(spark: SparkSession, path: str, key: str = "result_id",
+                    columns: list[str] = STANDINGS_COLUMNS) -> FeedTable:
+    """Standings rows keyed by entry, as of the latest batch that recomputed their season.
 
     Every entry of a recomputed season gets a row; ``shown`` is false for an entry whose team
     has no colour, so an entry that loses its colour disappears from the table on read.
     """
-    return FeedTable(spark, path, ["result_id"], "_batch",
-                     [*STANDINGS_COLUMNS, "shown", "_batch"], bucket_by="race_id")
+    return FeedTable(spark, path, [key], "_batch", [*columns, "shown", "_batch"],
+                     bucket_by="race_id")
+
+
+def _coloured(a: Archive, rows: DataFrame, columns: list[str]) -> DataFrame:
+    rows = rows.join(a.team_colors(), "constructor_id", "left")
+    return rows.select(*columns, F.col("color").isNotNull().alias("shown"))
 
 
 def live_driver_standings(a: Archive, entries: DataFrame) -> DataFrame:
     """Standings rows of every season present in ``entries``, uncoloured entries flagged."""
     rows = ranked_entries(a.with_table("results", entries.drop("_batch")))
-    rows = rows.join(a.team_colors(), "constructor_id", "left")
-    return rows.select(*STANDINGS_COLUMNS, F.col("color").isNotNull().alias("shown"))
+    return _coloured(a, rows, STANDINGS_COLUMNS)
 
 
-def stream_driver_standings(a: Archive, source: str, results_path: str, standings_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None,
-                            compact_every: int | None = COMPACT_EVERY):
-    """Keep every season's standings current from a stream of results.
+def live_constructor_standings(a: Archive, points: DataFrame) -> DataFrame:
+    """Team standings rows of every season present in ``points``, uncoloured teams flagged."""
+    rows = ranked_team_entries(a.with_table("constructor_results", points.drop("_batch")))
+    return _coloured(a, rows, TEAM_STANDINGS_COLUMNS)
 
-    Each micro-batch is merged into the entries table; then only the seasons it touched are
-    recomputed from their full set of entries and upserted into the standings table, keyed by
-    entry. A late result for an earlier race therefore re-ranks the rest of its season, and a
-    replayed batch writes the same rows again, which changes nothing.
-    """
+
+def _keep_seasons_current(a: Archive, source: str, raw_table: str, entries: FeedTable,
+                          standings: FeedTable, recompute, checkpoint: str,
+                          max_files_per_trigger: int | None, compact_every: int | None) -> None:
+    """Merge each micro-batch of ``raw_table`` rows, then recompute the seasons it touched."""
     spark = a.table("races").sparkSession
-    reader = spark.readStream.schema(ddl("results"))
+    reader = spark.readStream.schema(ddl(raw_table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = results_table(spark, results_path)
-    standings = standings_table(spark, standings_path)
     races = a.races().select("race_id", "year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        stamp = F.lit(batch_id).cast("bigint")
+        entries.merge(batch.withColumn("_batch", stamp), batch_id)
         years = batch.select("race_id").distinct().join(races, "race_id").select("year")
         season_races = races.join(years.distinct(), "year", "left_semi").select("race_id")
-        rows = live_driver_standings(a, table.read(season_races))
-        standings.merge(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        rows = recompute(entries.read(season_races))
+        standings.merge(rows.withColumn("_batch", stamp), batch_id)
         if compact_due(batch_id, compact_every):
-            table.compact()
+            entries.compact()
             standings.compact()
 
     query = (reader.parquet(source).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def stream_driver_standings(a: Archive, source: str, results_path: str, standings_path: str,
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            compact_every: int | None = COMPACT_EVERY):
+    """Keep every season's driver standings current from a stream of results.
+
+    Each micro-batch is merged into the entries table; then only the seasons it touched are
+    recomputed from their full set of entries and upserted into the standings table, keyed by
+    entry. A late result for an earlier race therefore re-ranks the rest of its season, and a
+    replayed batch writes the same rows again, which changes nothing.
+    """
+    spark = a.table("races").sparkSession
+    _keep_seasons_current(a, source, "results", results_table(spark, results_path),
+                          standings_table(spark, standings_path),
+                          lambda entries: live_driver_standings(a, entries), checkpoint,
+                          max_files_per_trigger, compact_every)
     return standings_table(spark, standings_path).read().where("shown").select(*STANDINGS_COLUMNS)
 
 
+def stream_constructor_standings(a: Archive, source: str, points_path: str,
+                                 standings_path: str, checkpoint: str,
+                                 max_files_per_trigger: int | None = None,
+                                 compact_every: int | None = COMPACT_EVERY):
+    """Keep every season's team standings current from a stream of delivered team points."""
+    spark = a.table("races").sparkSession
+    table = standings_table(spark, standings_path, "constructor_results_id",
+                            TEAM_STANDINGS_COLUMNS)
+    _keep_seasons_current(a, source, "constructor_results", team_points_table(spark, points_path),
+                          table, lambda points: live_constructor_standings(a, points),
+                          checkpoint, max_files_per_trigger, compact_every)
+    table = standings_table(spark, standings_path, "constructor_results_id",
+                            TEAM_STANDINGS_COLUMNS)
+    return table.read().where("shown").select(*TEAM_STANDINGS_COLUMNS)
+
+
 # Reference SQL (DuckDB) for the final state after the whole feed.
 STREAM_FASTEST_LAP_SQL = """
 WITH vl AS (SELECT race_id, driver_id, lap, milliseconds AS lap_ms FROM (
@@ -146,3 +192,19 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, race_id
 SELECT r.year, r.race_id, r.result_id, r.driver_id, r.driver_name, r.cumulative_points, r.ranking,
        tc.color
 FROM r JOIN team_colors tc ON r.constructor_id = tc.constructor_id"""
+
+STREAM_CONSTRUCTOR_STANDINGS_SQL = """
+WITH cr AS (
+  SELECT c.constructor_results_id, c.race_id, ra.year, c.constructor_id, t.name AS constructor_name,
+         c.points
+  FROM constructor_results c JOIN races ra ON c.race_id = ra.race_id
+  JOIN constructors t ON c.constructor_id = t.constructor_id),
+s AS (SELECT *, sum(points) OVER (PARTITION BY year, constructor_id
+        ORDER BY race_id, constructor_results_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points FROM cr),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, race_id
+        ORDER BY cumulative_points DESC, constructor_id, constructor_results_id) AS BIGINT) AS ranking
+      FROM s)
+SELECT r.year, r.race_id, r.constructor_results_id, r.constructor_id, r.constructor_name,
+       r.cumulative_points, r.ranking, tc.color
+FROM r JOIN team_colors tc ON r.constructor_id = tc.constructor_id"""

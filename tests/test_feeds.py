@@ -210,3 +210,18 @@ def test_streams_compacting_after_every_batch(spark, scratch):
                                         max_files_per_trigger=1, compact_every=1)
     assert rows_of(standings) == rows_of(driver_standings(a).select(*STANDINGS_COLUMNS))
     assert lap_table(spark, f"{scratch}/laps").generation() == 2
+
+
+def test_stream_team_standings_across_restarts(spark, scratch):
+    from paddock.plans.seasons import constructor_standings
+    from paddock.streaming.live import TEAM_STANDINGS_COLUMNS, stream_constructor_standings
+    a = Archive.from_folder(spark, f"{data_root()}/odd")
+    points = a.table("constructor_results")
+    source = f"{scratch}/incoming"
+    for part in range(2):
+        points.where(F.pmod(F.col("constructor_results_id"), F.lit(2)) == part).coalesce(1) \
+            .write.parquet(f"{source}/delivery={part}")
+        got = stream_constructor_standings(a, f"{source}/*", f"{scratch}/points",
+                                           f"{scratch}/standings", f"{scratch}/checkpoint")
+    expected = constructor_standings(a).select(*TEAM_STANDINGS_COLUMNS)
+    assert rows_of(got) == rows_of(expected)
