@@ -238,6 +238,11 @@ def season_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
     return pits.season_pit_stops(a, latest_season(a))
 
 
+def race_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    a = _archive(spark, folder)
+    return pits.race_pit_stops(a, latest_season(a), opening_event(a))
+
+
 def team_pit_distribution(spark: SparkSession, folder: str) -> DataFrame:
     a = _archive(spark, folder)
     return pits.team_pit_distribution(a, latest_season(a))

@@ -198,3 +198,9 @@ def test_clock_label_is_exact_for_huge_values(spark):
     df = spark.createDataFrame([(big,)], "ms bigint")
     label = df.select(clock_label("ms").alias("t")).collect()[0].t
     assert label == f"{big // 60000:02d}:{(big // 1000) % 60:02d}.{big % 1000:03d}"
+
+
+def test_race_pit_stops_keep_one_race(edge):
+    rows = sorted((r.race_id, r.result_id, r.constructor_name, r.stop_time)
+                  for r in pits.race_pit_stops(edge, 2020, "South GP").collect())
+    assert rows == [(11, 4, "Red", "00:22.000"), (11, 5, "Blue", "00:23.000")]
