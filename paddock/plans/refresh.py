@@ -42,6 +42,7 @@ def analyses(a: Archive, lap_fences: DataFrame, stop_fences: DataFrame) -> dict[
         "event_lap_record": laps.event_lap_record(a),
         "lap_trend": laps.lap_trend(a),
         "driver_lap_distribution": laps.driver_lap_distribution(a, fences=lap_fences),
+        "pit_stops": pits.season_pit_stops(a, fences=stop_fences),
         "team_pit_distribution": pits.team_pit_distribution(a, fences=stop_fences),
         "top_wins": best.top_wins(a),
         "top_poles": best.top_poles(a),
