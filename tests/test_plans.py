@@ -26,10 +26,10 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduc
              "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"]
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -47,3 +47,21 @@ def test_lap_scan_reads_only_needed_columns(spark):
     assert scans
     # The lap feed's text columns (time) and position are pruned away.
     assert all("time:string" not in line and "position" not in line for line in scans)
+
+
+def test_box_histogram_is_a_hash_aggregate(spark):
+    import re
+    text = plan_text(jobs.all_races_driver_lap_distribution(spark, f"{data_root()}/sf0.001"),
+                     "simple")
+    assert re.search(r"HashAggregate[^\n]*keys=\[race_id#\d+L, driver_name#\d+, lap_ms#\d+L\]",
+                     text)
+    assert not re.search(r"SortAggregate[^\n]*keys=\[race_id#\d+L, driver_name#\d+, lap_ms", text)
+
+
+def test_sizing_conf_bounds_partitions():
+    from paddock.session import sizing_conf
+    small = sizing_conf(10 * 2**20)
+    huge = sizing_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
