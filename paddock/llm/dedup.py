@@ -30,24 +30,25 @@ def _keyed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id long, copy binary, keys array<long>")
 
 
-def _candidates(keyed: DataFrame) -> DataFrame:
+def _candidates(distinct: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of texts to compare: in each shared bucket, everyone with its hub.
 
     The hub is the bucket's text with the most company over all of its buckets. In a large group
     of edited copies that is the one with the fewest edits, which the others resemble most. So
     pairs grow with the number of texts and not with the square of a group's size.
     """
-    entries = keyed.select("copy", F.explode("keys").alias("key"))
+    entries = distinct.select("id", F.explode("keys").alias("key"))
     sizes = entries.groupBy("key").count().where("count > 1")
     shared = stored(entries.join(sizes, "key"), "buckets")
-    company = shared.groupBy("copy").agg(F.sum("count").alias("company"))
-    hubs = (shared.join(company, "copy").groupBy("key")
-            .agg(F.max(F.struct("company", "copy"))["copy"].alias("b")))
-    return (shared.join(hubs, "key").where("copy != b")
-            .select(F.least("copy", "b").alias("a"), F.greatest("copy", "b").alias("b")).distinct())
+    company = shared.groupBy("id").agg(F.sum("count").alias("company"))
+    hubs = (shared.join(company, "id").groupBy("key")
+            .agg(F.max(F.struct("company", "id"))["id"].alias("b")))
+    return (shared.join(hubs, "key").where("id != b")
+            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame,
+              least: float) -> DataFrame:
     """The pairs whose texts are at least ``least`` similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,12 +56,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(
                 [similarity(x.as_py(), y.as_py()) >= least for x, y in both], pa.bool_()))
 
-    named = pairs.select(F.col("a").alias("copy")).union(pairs.select("b")).distinct()
-    needed = stored(texts.join(named, "copy", "left_semi").dropDuplicates(["copy"])
-                    .select("copy", "text"), "compared")
-    side = lambda x: needed.select(F.col("copy").alias(x), F.col("text").alias(f"text_{x}"))
+    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    needed = stored(texts.join(distinct.join(named, "id", "left_semi"), "copy")
+                    .dropDuplicates(["id"]).select("id", "text"), "compared")
+    side = lambda x: needed.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a binary, b binary"))
+            .mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, least: float = 0.8, bands: int = 26,
@@ -77,10 +78,14 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, bands: int = 26,
     texts = documents.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("copy"),
                              text.alias("text"))
     keyed = stored(_keyed(texts, bands, rows), "signatures")
-    pairs = stored(_candidates(keyed.where("size(keys) > 0").dropDuplicates(["copy"])), "pairs")
-    roots = components(stored(_verified(pairs, texts.drop("doc_id"), least), "links"))
-    rooted = (keyed.select("doc_id", "copy")
-              .join(roots.withColumnRenamed("node", "copy"), "copy", "left")
-              .select("doc_id", F.coalesce("root", "copy").alias("root")))
+    # Each distinct text gets a number, which is shorter to move than its digest.
+    distinct = stored(keyed.dropDuplicates(["copy"]).select(
+        F.monotonically_increasing_id().alias("id"), "copy", "keys"), "distinct")
+    named = distinct.select("id", "copy")
+    pairs = stored(_candidates(distinct), "pairs")
+    roots = components(stored(_verified(pairs, named, texts.drop("doc_id"), least), "links"))
+    found = named.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "copy", F.coalesce("root", "id").alias("root"))
+    rooted = keyed.select("doc_id", "copy").join(found, "copy").select("doc_id", "root")
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(classes, "root").select("doc_id", "class_id")
