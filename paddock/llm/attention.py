@@ -71,13 +71,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _attend(w: dict, q: np.ndarray, k: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    scores = q @ k.transpose(0, 2, 1)
-    scores *= w["q"].shape[0] ** -0.5
+def _bounded(x: np.ndarray) -> np.ndarray:
+    """Keep exponentials inside single precision, which is faster than subtracting each maximum."""
+    return np.clip(x, -60, 60, out=x)
+
+
+def _relevance(q: np.ndarray, k: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Masked attention scores; ``q`` comes scaled."""
+    scores = _bounded(q @ k.transpose(0, 2, 1))
     scores += _MASK
     if (padded := (inputs[:, 0] == _PAD)).any():
         scores[padded] += np.where(inputs[padded] == _PAD, np.float32(-1e9), 0)[:, None]
-    return _softmax(scores)
+    return scores
 
 
 def gradients(w: dict, classes: Classes, inputs: np.ndarray, targets: np.ndarray) -> dict:
@@ -88,7 +93,7 @@ def gradients(w: dict, classes: Classes, inputs: np.ndarray, targets: np.ndarray
     x = w["embed"][rows] + w["place"]
     late = x[:, STRIDE:]
     q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
-    a = _attend(w, q, k, inputs)
+    a = _softmax(_relevance(q * scale, k, inputs))
     seen = a @ v
     h = late + seen @ w["o"]
     up = np.maximum(h @ w["up"], 0)
@@ -139,8 +144,9 @@ class Scorer:
 
     def __init__(self, weights: dict, classes: Classes):
         self.w, self.classes = weights, classes
-        self.tables = {n: (weights["embed"] @ weights[n], weights["place"] @ weights[n])
-                       for n in ("q", "k", "v")}
+        scale = weights["q"].dtype.type(weights["q"].shape[0] ** -0.5)
+        self.tables = {n: (weights["embed"] @ m, weights["place"] @ m) for n, m in
+                       (("q", weights["q"] * scale), ("k", weights["k"]), ("v", weights["v"]))}
 
     def __call__(self, documents: list[np.ndarray], batch: int = 256) -> np.ndarray:
         """Natural log probability of each document's ids and its end."""
@@ -156,14 +162,16 @@ class Scorer:
         rows = np.where(inputs == _PAD, classes.inputs, classes.rows[inputs])
         late = rows[:, STRIDE:]
         row, place = self.tables["q"]
-        q = row[late] + place[STRIDE:]
-        k, v = (self.tables[n][0][rows] + self.tables[n][1] for n in ("k", "v"))
-        h = w["embed"][late] + w["place"][STRIDE:] + (_attend(w, q, k, inputs) @ v) @ w["o"]
+        q = row.take(late, axis=0) + place[STRIDE:]
+        k, v = (self.tables[n][0].take(rows, axis=0) + self.tables[n][1] for n in ("k", "v"))
+        a = _relevance(q, k, inputs)
+        np.exp(a, out=a)
+        seen = (a @ v) / (a @ np.ones((WINDOW, 1), a.dtype))
+        h = w["embed"].take(late, axis=0) + w["place"][STRIDE:] + seen @ w["o"]
         h = h.reshape(-1, h.shape[-1])
-        y = h + np.maximum(h @ w["up"], 0) @ w["down"]
-        logits = y @ w["out"] + w["bias"]
+        logits = _bounded((h + np.maximum(h @ w["up"], 0) @ w["down"]) @ w["out"] + w["bias"])
         ids = targets.ravel()
-        logits -= logits.max(axis=1, keepdims=True)
         chosen = logits[np.arange(len(ids)), classes.of[ids]]
-        scores = chosen - np.log(np.exp(logits, out=logits).sum(axis=1)) + classes.within[ids]
+        np.exp(logits, out=logits)
+        scores = chosen - np.log(logits @ np.ones(logits.shape[1], logits.dtype)) + classes.within[ids]
         return np.where(ids == _PAD, 0, scores).reshape(targets.shape).sum(axis=1)

@@ -27,11 +27,13 @@ _ENCODED = ("block long, doc_id long, held_out boolean, words binary, ids binary
             "vocabulary array<binary>, counts array<long>")
 
 
-def _encoded(documents: DataFrame, subwords: str) -> DataFrame:
+def _encoded(documents: DataFrame, subwords: str, block_rows: int = 3000) -> DataFrame:
     """One row per document, and one per block with its vocabulary and training counts."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = word_bpe(subwords), TaskContext.get().partitionId() << 32
-        for n, batch in enumerate(batches):
+        blocks = (batch.slice(at, block_rows) for batch in batches
+                  for at in range(0, batch.num_rows, block_rows))
+        for n, batch in enumerate(blocks):
             number: defaultdict[bytes, int] = defaultdict()
             number.default_factory = number.__len__
             words, ids, learnt = [], [], [np.empty(0, np.int32)]
