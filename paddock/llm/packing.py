@@ -75,7 +75,8 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 2048,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_bpe(vocabulary)
-        for batch in batches:
+        # Long texts make large batches, so their ids are handed over in parts.
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
             ids, pieces, starts, tokens = [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 data = encoder.encode(text.as_py() or "") + end
