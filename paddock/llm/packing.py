@@ -104,9 +104,10 @@ def pack(pieces: DataFrame, items: int, capacity: int = 2048,
     sequences. ``items`` is the expected number of rows. All columns but the two added ones pass
     through, so narrow the rows first where their other columns are wide.
     """
-    dealt = (pieces.drop("sequence_id", "offset").repartition(max(1, -(-items // block_items)))
-             .sortWithinPartitions(F.desc("length"), *[c for c in ("doc_id", "piece")
-                                                       if c in pieces.columns]))
+    names = [c for c in ("doc_id", "piece") if c in pieces.columns]
+    dealt = (pieces.drop("sequence_id", "offset")
+             .repartition(max(1, -(-items // block_items)), *names)
+             .sortWithinPartitions(F.desc("length"), *names))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, first = OpenBins(capacity), TaskContext.get().partitionId() << 40

@@ -42,7 +42,7 @@ class _Known(dict):
 class WordBpe:
     """Encodes texts to the same ids as the vocabulary file's tokenizer, as packed bytes."""
 
-    def __init__(self, path: str, cached: int = 250_000):
+    def __init__(self, path: str, cached: int = 120_000):
         self.full = Tokenizer.from_file(path)
         self.model = self.full.model
         self.words = _Known(self._word, cached)
