@@ -27,8 +27,8 @@ def position_label(position="position") -> Column:
 
 
 def integer_div(value: Column, divisor: int) -> Column:
-    """Floor division of a whole number, exact for every BIGINT (decimal, not double)."""
-    return F.floor(value.cast("decimal(20,0)") / F.lit(divisor)).cast("bigint")
+    """Floor division of a whole number by a positive one, exact for every BIGINT."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def clock_label(ms="ms") -> Column:
@@ -46,15 +46,15 @@ def clock_label(ms="ms") -> Column:
 def session_time_ms(text) -> Column:
     """A qualifying session time ``M:SS.mmm`` (one or more minute digits) in milliseconds.
 
-    Surrounding white space is ignored; anything else (missing, empty, malformed) is null.
+    Surrounding white space is ignored; anything else (missing, empty, malformed, too long for a BIGINT) is null.
     """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     pattern = r"^(\d+):(\d{2})\.(\d{3})$"
     ok = t.rlike(pattern)
-    minutes = F.regexp_extract(t, pattern, 1).cast("bigint")
+    minutes = F.regexp_extract(t, pattern, 1).try_cast("bigint")
     seconds = F.regexp_extract(t, pattern, 2).cast("bigint")
     millis = F.regexp_extract(t, pattern, 3).cast("bigint")
-    return F.when(ok, minutes * 60000 + seconds * 1000 + millis)
+    return F.when(ok, F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + millis))
 
 
 def caption(prefix: str, name, label) -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import best, feeds, finishes, laps, pits, quality, refresh, seasons, views
+from paddock.plans import (best, feeds, finishes, laps, pits, qualifying, quality, refresh,
+                           seasons, views)
 from paddock.session import new_run_dir
 from paddock.sources import csv_dialect, ingest
 from paddock.sources.archive import Archive
@@ -122,6 +123,10 @@ def driver_results_series(spark: SparkSession, folder: str) -> DataFrame:
     return seasons.driver_results_series(a, latest_season(a))
 
 
+def driver_qualifying_pace(spark: SparkSession, folder: str) -> DataFrame:
+    return qualifying.driver_qualifying_pace(_archive(spark, folder))
+
+
 def season_entrants(spark: SparkSession, folder: str) -> DataFrame:
     a = _archive(spark, folder)
     return seasons.season_entrants(a, latest_season(a))

@@ -8,11 +8,11 @@ entries of teams without a colour vanish after being ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ordering import (first_seen_order, ordered_series, ordinal_rank,
-                                        rows_at_group_extreme, running_total)
+                                        running_total)
 from paddock.plans.views import constructor_race_results, driver_race_results, restrict
 from paddock.sources.archive import Archive
 
@@ -188,6 +188,16 @@ def season_position_levels(a: Archive) -> DataFrame:
 
 
 
+def _season_leaders(totals: DataFrame) -> DataFrame:
+    """The rows with the most points per season, from sums that are added up once.
+
+    Adding doubles again in another order can give another sum, so the maximum is not joined back.
+    A season has a few hundred totals at most.
+    """
+    by_points = Window.partitionBy("year").orderBy(F.desc("points"))
+    return totals.withColumn("_rank", F.rank().over(by_points)).where("_rank = 1")
+
+
 def season_champions(a: Archive) -> DataFrame:
     """Per season, the driver (by id) with the most points over all entries; ties all kept.
 
@@ -196,7 +206,7 @@ def season_champions(a: Archive) -> DataFrame:
     totals = driver_race_results(a).groupBy("year", "driver_id").agg(
         F.first("driver_name").alias("driver_name"), F.sum("points").alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"))
-    return rows_at_group_extreme(totals, ["year"], "points", largest=True).select(
+    return _season_leaders(totals).select(
         "year", "driver_id", "driver_name", "points", "wins")
 
 
@@ -204,7 +214,7 @@ def constructor_champions(a: Archive) -> DataFrame:
     """Per season, the team (by id) with the most delivered points; ties all kept."""
     totals = constructor_race_results(a).groupBy("year", "constructor_id").agg(
         F.first("constructor_name").alias("constructor_name"), F.sum("points").alias("points"))
-    return rows_at_group_extreme(totals, ["year"], "points", largest=True).select(
+    return _season_leaders(totals).select(
         "year", "constructor_id", "constructor_name", "points")
 
 

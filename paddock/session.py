@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Settings the analyses rely on: adaptive execution re-plans joins and coalesces shuffle
@@ -39,9 +39,15 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
     }
 
 
-def build_session(master: str = "local[*]", app_name: str = "paddock",
+def build_session(master: str | None = None, app_name: str = "paddock",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    Without ``master`` the session runs where ``spark-submit`` or the Spark settings say, and on
+    this machine if they say nothing.
+    """
+    SparkContext._ensure_initialized()
+    master = master or SparkConf().get("spark.master", "local[*]")
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -55,22 +61,25 @@ def build_session(master: str = "local[*]", app_name: str = "paddock",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when neither
-    is set, as in a single-machine session, a fresh local folder is made and registered.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
+    a single-machine session gets a fresh local folder; on a cluster that is an error, because
+    every machine would write to its own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or \
+                spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="paddock-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/paddock/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared folder for one run of one job.
+
+    Whoever writes there makes the folder: the path may lie in a store that only Spark reaches.
+    """
+    return f"{shared_dir(spark)}/paddock/{name}/{uuid.uuid4().hex}"

@@ -37,6 +37,7 @@ from paddock.operators.latest import latest_by_key
 DELIVERY = "delivery"
 BUCKET = "bucket"
 GENERATIONS = "_generations"
+LAYOUT = "_layout"
 
 
 class FeedTable:
@@ -50,21 +51,43 @@ class FeedTable:
         self.order_col = order_col
         self.columns = list(columns)
         self.bucket_by = bucket_by
-        self.buckets = buckets
+        self.new_buckets = buckets
+        self._buckets: int | None = None
         self._generation: int | None = None
 
     def generation(self) -> int:
         """The newest complete generation (0 until the first compaction)."""
         if self._generation is None:
-            try:
-                marks = self.spark.read.parquet(f"{self.path}/{GENERATIONS}")
-                # One row per completed compaction.
-                newest = marks.agg(F.max("generation")).first()[0]
-            except AnalysisException:
-                newest = None
-            self._generation = int(newest or 0)
+            # One row per completed compaction.
+            self._generation = self._largest(GENERATIONS, "generation") or 0
         return self._generation
 
+    def _largest(self, folder: str, column: str) -> int | None:
+        """The largest value of ``column`` under ``folder``; None if nothing was written yet."""
+        try:
+            rows = self.spark.read.parquet(f"{self.path}/{folder}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return rows.agg(F.max(column)).first()[0]
+
+    def next_order(self) -> int:
+        """A number above every ``order_col`` in the table, for tables ordered by a counter."""
+        newest = self._largest(f"generation={self.generation()}", self.order_col)
+        return 0 if newest is None else newest + 1
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets that the table was made with; ``new_buckets`` for a new one."""
+        if self._buckets is None:
+            self._buckets = self._largest(LAYOUT, "buckets")
+            if self._buckets is None:
+                self._buckets = self.new_buckets
+                self.spark.createDataFrame([(self._buckets,)], "buckets int").write \
+                    .mode("append").parquet(f"{self.path}/{LAYOUT}")
+        return self._buckets
+
     def _data(self, generation: int | None = None) -> str:
         return f"{self.path}/generation={self.generation() if generation is None else generation}"
 
@@ -84,8 +107,9 @@ class FeedTable:
         if self.bucket_by:
             rows = rows.withColumn(BUCKET, self._bucket())
             parts.append(BUCKET)
-        # Sorting by the partition columns keeps one open file per task.
-        (rows.sortWithinPartitions(*parts, *self.keys).write
+        # Gathering each folder's rows first gives it a few files of a good size, however many tasks
+        # ran before; sorting by the partition columns keeps one open file per task.
+        (rows.hint("rebalance", *parts).sortWithinPartitions(*parts, *self.keys).write
          .mode("append").partitionBy(*parts).parquet(self._data(generation)))
 
     def read(self, restrict_to: DataFrame | None = None) -> DataFrame:
@@ -113,10 +137,3 @@ class FeedTable:
         self.spark.createDataFrame([(following,)], "generation int").write.mode("append") \
             .parquet(f"{self.path}/{GENERATIONS}")
         self._generation = following
-
-    def compact_to(self, path: str) -> "FeedTable":
-        """Write the current state as the single delivery of a new table at ``path``."""
-        table = FeedTable(self.spark, path, self.keys, self.order_col, self.columns,
-                          self.bucket_by, self.buckets)
-        table.merge(self.read(), "compacted")
-        return table

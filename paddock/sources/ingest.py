@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import display_name, position_label, session_time_ms
 from paddock.sources.archive import Archive
 
-COLOUR_PATTERN = "^#[0-9A-Fa-f]{6}$"
+COLOUR_PATTERN = r"^#[0-9A-Fa-f]{6}\z"
 
 
 @dataclass

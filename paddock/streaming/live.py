@@ -47,6 +47,8 @@ def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, faste
     """
     laps = lap_table(spark, table_path)
     fastest = fastest_table(spark, fastest_path)
+    # Batch numbers start again with a new checkpoint; the order must go on rising.
+    first = fastest.next_order()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         laps.merge(batch, batch_id)
@@ -55,7 +57,7 @@ def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, faste
             F.collect_list(F.struct("driver_id", "lap", "lap_ms")).alias("laps"))
         per_race = touched.join(tied, "race_id", "left").select(
             "race_id", F.coalesce("laps", F.array().cast(tied.schema["laps"].dataType))
-            .alias("laps"), F.lit(batch_id).cast("bigint").alias("_batch"))
+            .alias("laps"), F.lit(first + batch_id).cast("bigint").alias("_batch"))
         fastest.merge(per_race, batch_id)
         if compact_due(batch_id, compact_every):
             laps.compact()
@@ -122,9 +124,11 @@ def _keep_seasons_current(a: Archive, source: str, raw_table: str, entries: Feed
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     races = a.races().select("race_id", "year")
+    # Batch numbers start again with a new checkpoint; the order must go on rising.
+    first = max(entries.next_order(), standings.next_order())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).cast("bigint")
+        stamp = F.lit(first + batch_id).cast("bigint")
         entries.merge(batch.withColumn("_batch", stamp), batch_id)
         years = batch.select("race_id").distinct().join(races, "race_id").select("year")
         season_races = races.join(years.distinct(), "year", "left_semi").select("race_id")

@@ -49,8 +49,42 @@ def test_older_arrival_never_overwrites_newer(spark, scratch):
     table.merge(df.where("lap_ms = 95000"), "newer")
     table.merge(df.where("lap_ms = 90000"), "late-but-older")
     assert [r.lap_ms for r in table.read().collect()] == [95000]
-    compacted = table.compact_to(f"{scratch}/compacted")
-    assert rows_of(compacted.read()) == rows_of(table.read())
+
+
+def test_deliveries_write_few_files_and_buckets_stay_as_made(spark, scratch):
+    import glob
+
+    feed = _feed(spark)
+    table = lap_table(spark, f"{scratch}/laps")
+    table.new_buckets = 3
+    table.merge(feed.repartition(40), "one")
+    assert len(glob.glob(f"{scratch}/laps/generation=0/*/*/*.parquet")) <= 6
+    reopened = lap_table(spark, f"{scratch}/laps")
+    assert reopened.buckets == 3
+    race = feed.select("race_id").limit(1)
+    assert reopened.read(race).count() == table.read().join(race, "race_id").count() > 0
+
+
+def test_corrections_win_after_a_new_checkpoint(spark, scratch):
+    from tests.edge import edge_archive
+    from paddock.plans.seasons import driver_standings
+    from paddock.streaming.live import STANDINGS_COLUMNS, stream_driver_standings
+
+    a = edge_archive(spark)
+    results = a.table("results")
+    source = f"{scratch}/in"
+    run = lambda checkpoint, folder: stream_driver_standings(
+        a, f"{source}/{folder}", f"{scratch}/results", f"{scratch}/standings",
+        f"{scratch}/{checkpoint}").select(*STANDINGS_COLUMNS)
+    for n in range(3):
+        results.write.mode("overwrite").parquet(f"{source}/first{n}")
+        run("checkpoint-a", "first*")
+    corrected = results.withColumn("points", F.col("points") + F.when(
+        F.col("result_id") == results.agg(F.min("result_id")).scalar(), 77.0).otherwise(0.0))
+    corrected.write.parquet(f"{source}/second")
+    got = run("checkpoint-b", "second")
+    expected = driver_standings(a.with_table("results", corrected)).select(*STANDINGS_COLUMNS)
+    assert rows_of(got) == rows_of(expected)
 
 
 def test_stream_ingest_survives_restarts(spark, scratch):

@@ -90,3 +90,15 @@ def test_session_time_parsing(spark):
     df = spark.createDataFrame([(v,) for v in values], "q string")
     got = [r.ms for r in df.select(session_time_ms("q").alias("ms")).collect()]
     assert got == [83456, 720001, None, None, None, None, None, 59999, 61001]
+
+
+def test_colour_and_session_time_limits(spark):
+    from pyspark.sql import functions as F
+
+    from paddock.functions.columns import session_time_ms
+    from paddock.sources.ingest import COLOUR_PATTERN
+
+    df = spark.createDataFrame([("#aabbcc",), ("#aabbcc\n",), ("9" * 20 + ":00.000",),
+                                ("9" * 17 + ":00.000",), ("1:02.003",)], "t string")
+    got = [tuple(r) for r in df.select(F.col("t").rlike(COLOUR_PATTERN), session_time_ms("t")).collect()]
+    assert got == [(True, None), (False, None), (False, None), (False, None), (False, 62003)]
