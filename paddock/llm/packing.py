@@ -95,7 +95,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 2048,
 
 
 def pack(pieces: DataFrame, items: int, capacity: int = 2048,
-         block_items: int = 250_000) -> DataFrame:
+         block_items: int = 25_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of at most ``capacity``.
 
     Best-fit decreasing: the longest rows are placed first, each into the fullest sequence that
