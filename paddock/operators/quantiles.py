@@ -30,26 +30,24 @@ def _percentiles(value: str, probs: Sequence[float]):
 
 
 def ranked_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                     partitions: int = 64) -> DataFrame:
+                     width: int = 1000) -> DataFrame:
     """Exact type-7 quantiles of ``value`` with no task holding more than a share of it.
 
-    One row: ``n`` and ``q0, q1, ...`` for ``probs``. The (value, count) histogram is range-
-    partitioned into ``partitions`` slices of similar size; each slice numbers its values by
-    a running count, a ``partitions``-row table of slice totals gives every slice its offset,
-    and the order statistics at the needed ranks are picked with a global aggregate. For
-    value domains too wide for one task to hold all distinct values.
+    One row: ``n`` and ``q0, q1, ...`` for ``probs``. The (value, count) histogram is cut into
+    slices of ``width`` units; each slice numbers its values by a running count, a table of slice
+    totals gives every slice its offset, and the order statistics at the needed ranks are picked
+    with a global aggregate. A value's slice follows from the value alone, so recomputed tasks
+    agree. For whole-number domains too wide for one task to hold all distinct values.
     """
     hist = value_histogram(df, value)
-    ranged = hist.repartitionByRange(partitions, value).withColumn("_part",
-                                                                   F.spark_partition_id())
+    ranged = hist.withColumn("_part", F.floor(F.col(value) / width))
     running = (Window.partitionBy("_part").orderBy(value)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_cum", F.sum("cnt").over(running))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (local.groupBy("_part").agg(F.max("_cum").alias("_tot"))
                .withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))))
-    # The offsets table has one row per slice: a proven bound, so it is broadcast.
-    ranked = local.join(F.broadcast(offsets.select("_part", "_off")), "_part")
+    ranked = local.join(offsets.select("_part", "_off"), "_part")
     last = F.col("_cum") + F.col("_off")
     first = last - F.col("cnt") + 1
     n = hist.agg(F.sum("cnt")).scalar()

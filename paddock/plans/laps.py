@@ -44,6 +44,19 @@ def lap_fences(a: Archive) -> DataFrame:
     return fence_counts(laps, "lap_ms", iqr_fences(laps, "lap_ms"))
 
 
+def _trimmed_laps(a: Archive, year, name, fences: DataFrame | None) -> DataFrame:
+    """Valid laps of the chosen races strictly inside the whole-archive fences."""
+    fences = lap_fence_table(a) if fences is None else fences
+    chosen = None if year is None and name is None else _races(a, year, name)
+    return trim_strictly(valid_laps(a, chosen), "lap_ms", fences)
+
+
+def _entered(a: Archive, laps: DataFrame) -> DataFrame:
+    """``laps`` joined to drivers and to every coloured entry of the (race, driver) pair."""
+    return (laps.join(a.drivers().select("driver_id", "driver_name"), "driver_id")
+            .join(entry_colours(a), ["race_id", "driver_id"]))
+
+
 def race_laps(a: Archive, year=None, name=None, fences: DataFrame | None = None) -> DataFrame:
     """A race's trimmed laps with driver, entry, team and colour.
 
@@ -51,21 +64,23 @@ def race_laps(a: Archive, year=None, name=None, fences: DataFrame | None = None)
     whole-archive fences, joined to drivers, to every entry of the (race, driver) pair, to the
     entry's team and to the team's colour (uncoloured teams vanish).
     """
-    fences = lap_fence_table(a) if fences is None else fences
-    chosen = None if year is None and name is None else _races(a, year, name)
-    laps = trim_strictly(valid_laps(a, chosen), "lap_ms", fences)
-    rows = (laps.join(a.drivers().select("driver_id", "driver_name"), "driver_id")
-            .join(entry_colours(a), ["race_id", "driver_id"]))
-    return rows.select("race_id", "result_id", "driver_id", "driver_name", "constructor_name",
-                       "color", "lap", "lap_ms", clock_label("lap_ms").alias("lap_time"))
+    return _entered(a, _trimmed_laps(a, year, name, fences)).select(
+        "race_id", "result_id", "driver_id", "driver_name", "constructor_name", "color", "lap",
+        "lap_ms", clock_label("lap_ms").alias("lap_time"))
 
 
 def race_fastest_lap(a: Archive, year=None, name=None, fences: DataFrame | None = None):
-    """Every trimmed, coloured lap tied at its race's minimum."""
-    rows = race_laps(a, year, name, fences)
-    fastest = rows_at_group_extreme(rows, ["race_id"], "lap_ms")
-    return fastest.select("race_id", "result_id", "driver_id", "driver_name", "lap", "lap_ms",
-                          "lap_time")
+    """Every trimmed, coloured lap tied at its race's minimum.
+
+    Laps are reduced to each driver's best before the joins, which decide whose laps count; only
+    laps as fast as the race's minimum are then joined and labelled.
+    """
+    laps = _trimmed_laps(a, year, name, fences)
+    best = laps.groupBy("race_id", "driver_id").agg(F.min("lap_ms").alias("lap_ms"))
+    fastest = _entered(a, best).groupBy("race_id").agg(F.min("lap_ms").alias("lap_ms"))
+    return _entered(a, laps.join(fastest, ["race_id", "lap_ms"], "left_semi")).select(
+        "race_id", "result_id", "driver_id", "driver_name", "lap", "lap_ms",
+        clock_label("lap_ms").alias("lap_time"))
 
 
 def named_event_laps(a: Archive, name=None) -> DataFrame:
@@ -82,9 +97,16 @@ def event_laps(a: Archive, name=None) -> DataFrame:
 
 
 def event_lap_record(a: Archive, name=None) -> DataFrame:
-    """Every valid lap tied at its event's all-time minimum, with the driver's name."""
-    laps = rows_at_group_extreme(named_event_laps(a, name), ["race_name"], "lap_ms")
-    return (laps.join(a.drivers().select("driver_id", "driver_name"), "driver_id")
+    """Every valid lap tied at its event's all-time minimum, with the driver's name.
+
+    Each race's minimum is found first, so event names are joined to one row per race.
+    """
+    races = _races(a, name=name).select("race_id", "race_name")
+    laps = valid_laps(a, None if name is None else races)
+    best = laps.groupBy("race_id").agg(F.min("lap_ms").alias("lap_ms")).join(races, "race_id")
+    records = rows_at_group_extreme(best, ["race_name"], "lap_ms")
+    return (laps.join(records, ["race_id", "lap_ms"])
+            .join(a.drivers().select("driver_id", "driver_name"), "driver_id")
             .select("race_name", "race_id", "driver_id", "driver_name", "lap", "lap_ms",
                     clock_label("lap_ms").alias("lap_time")))
 
