@@ -31,6 +31,9 @@ def analyses(a: Archive, lap_fences: DataFrame, stop_fences: DataFrame) -> dict[
         "driver_standings_series": seasons.driver_standings_series(a),
         "constructor_standings_series": seasons.constructor_standings_series(a),
         "driver_results_series": seasons.driver_results_series(a),
+        "final_race_driver_results": seasons.final_race_driver_results(a),
+        "final_race_driver_standings": seasons.final_race_driver_standings(a),
+        "final_race_constructor_standings": seasons.final_race_constructor_standings(a),
         "season_entrants": seasons.season_entrants(a),
         "season_champions": seasons.season_champions(a),
         "constructor_champions": seasons.constructor_champions(a),
@@ -38,6 +41,8 @@ def analyses(a: Archive, lap_fences: DataFrame, stop_fences: DataFrame) -> dict[
         "season_race_names": seasons.season_race_names(a),
         "event_names": seasons.event_names(a),
         "driver_names": seasons.driver_names(a),
+        "race_laps": laps.race_laps(a, fences=lap_fences),
+        "lap_captions": laps.lap_captions(a, fences=lap_fences),
         "race_fastest_lap": laps.race_fastest_lap(a, fences=lap_fences),
         "event_lap_record": laps.event_lap_record(a),
         "lap_trend": laps.lap_trend(a),
@@ -65,11 +70,12 @@ def dashboard_refresh(spark: SparkSession, a: Archive, out: str) -> DataFrame:
     stop_fences = _materialise(pits.pit_stop_fence_table(a), f"{out}/pit_stop_fences")
     written = {"lap_fences": f"{out}/lap_fences", "pit_stop_fences": f"{out}/pit_stop_fences"}
     for name, df in analyses(a, lap_fences, stop_fences).items():
-        writer = df.write.mode("errorifexists")
         if "year" in df.columns:
-            # A season's page reads one folder.
-            writer = writer.partitionBy("year")
-        writer.parquet(f"{out}/{name}")
+            # A season's page reads one folder; rows are gathered by season to keep files few.
+            writer = df.hint("rebalance", F.col("year")).write.partitionBy("year")
+        else:
+            writer = df.write
+        writer.mode("errorifexists").parquet(f"{out}/{name}")
         written[name] = f"{out}/{name}"
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from paddock import jobs
-from paddock.plans import refresh
+from paddock.plans import laps, refresh, seasons
 from paddock.sources.archive import Archive
 from tests.conftest import data_root, rows_of
 
@@ -16,6 +16,7 @@ def test_refresh_writes_every_analysis(spark, scratch):
             "lap_fences", "finish_breakdown"} <= set(written)
     assert all(rows > 0 for _, rows in written.values())
     same = {"driver_standings": jobs.all_seasons_driver_standings,
+            "lap_trend": jobs.all_events_lap_trend,
             "race_fastest_lap": jobs.all_races_fastest_lap,
             "driver_lap_distribution": jobs.all_races_driver_lap_distribution,
             "team_pit_distribution": jobs.all_seasons_team_pit_distribution,
@@ -24,3 +25,11 @@ def test_refresh_writes_every_analysis(spark, scratch):
         expected = job(spark, folder)
         got = spark.read.parquet(written[name][0]).select(*expected.columns)
         assert rows_of(got) == rows_of(expected), name
+    archive = Archive.from_folder(spark, folder)
+    whole = {"race_laps": laps.race_laps(archive), "lap_captions": laps.lap_captions(archive),
+             "final_race_driver_results": seasons.final_race_driver_results(archive),
+             "final_race_driver_standings": seasons.final_race_driver_standings(archive),
+             "final_race_constructor_standings": seasons.final_race_constructor_standings(archive)}
+    for name, expected in whole.items():
+        got = spark.read.parquet(written[name][0]).select(*expected.columns)
+        assert rows_of(got) == rows_of(expected), name
