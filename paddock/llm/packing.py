@@ -78,8 +78,9 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 2048,
         # Long texts make large batches, so their ids are handed over in parts.
         for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
             ids, pieces, starts, tokens = [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                data = encoder.encode(text.as_py() or "") + end
+            encoded = encoder.encode_all([text or "" for text in batch["text"].to_pylist()])
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                data = own.tobytes() + end
                 for n, at in enumerate(range(0, len(data), 4 * capacity)):
                     ids.append(doc_id)
                     pieces.append(n)

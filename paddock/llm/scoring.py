@@ -9,7 +9,6 @@ costs one row per block and not one per occurrence.
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.attention import END, Classes, Scorer, fresh, train
 from paddock.llm.tables import stored
-from paddock.llm.tokens import word_bpe
+from paddock.llm.tokens import Numbering, plain, word_bpe
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ENCODED = ("block long, doc_id long, held_out boolean, words binary, ids binary, "
@@ -34,16 +33,17 @@ def _encoded(documents: DataFrame, subwords: str, block_rows: int = 3000) -> Dat
         blocks = (batch.slice(at, block_rows) for batch in batches
                   for at in range(0, batch.num_rows, block_rows))
         for n, batch in enumerate(blocks):
-            number: defaultdict[bytes, int] = defaultdict()
-            number.default_factory = number.__len__
-            words, ids, learnt = [], [], [np.empty(0, np.int32)]
+            number, words, ids, learnt = Numbering(), [], [], [np.empty(0, np.int32)]
             for text, held_out in zip(batch["text"], batch["held_out"].to_pylist(), strict=True):
                 text = text.as_py() or ""
-                own = text.encode().translate(_LOWER).split()
-                words.append(np.fromiter(map(number.__getitem__, own), np.int32, len(own)))
-                ids.append(np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes())
+                words.append(number.of(text.encode().translate(_LOWER).split()))
+                # A plain text's ids are put together below, from those of the block's words.
+                ids.append(None if plain(text) else encoder.encode(text))
                 if not held_out:
                     learnt.append(words[-1])
+            known = encoder.spellings(word.decode() for word in number)
+            ids = [(known.of(own) if i is None else i).astype("<u2").tobytes()
+                   for own, i in zip(words, ids, strict=True)]
             counts = np.bincount(np.concatenate(learnt), minlength=len(number))
             rows, block = batch.num_rows, pa.scalar(task + n, pa.int64())
             schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()),

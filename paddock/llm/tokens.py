@@ -1,7 +1,8 @@
 """Fast, exact encoding with a lower-casing word-level BPE vocabulary.
 
-Encoding a word never depends on its neighbours once the text is cut into words, so the ids of
-each distinct word are worked out once per Python worker and looked up afterwards.
+Encoding a word never depends on its neighbours once the text is cut into words. So texts are
+encoded many at a time: each distinct string between spaces is encoded once, and the texts' ids are
+gathered from those with numpy.
 """
 
 from __future__ import annotations
@@ -9,12 +10,16 @@ from __future__ import annotations
 import functools
 import re
 import struct
+from collections import defaultdict
+from collections.abc import Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Texts made of these characters alone are lower-cased and cut the same way by Python's str and
 # re as by the vocabulary file's own rules; any other text takes the file's own path.
 _PLAIN = re.compile("[\\t\\n\\r\\x20-\\x7e\\xc0-\\xff\\u2010-\\u2027]*")
+_PLAIN_ASCII = b"\t\n\r" + bytes(range(0x20, 0x7F))  # taken out first, which is fast
 _WORD = re.compile("[a-z\\xdf-\\xf6\\xf8-\\xff]+|[0-9]|'(?:s|t|re|ve|m|ll|d)"
                    "|[^\\s0-9a-z\\xdf-\\xf6\\xf8-\\xff]+")
 # Byte-level vocabularies write each byte as a visible letter: printable bytes as themselves, the
@@ -39,16 +44,39 @@ class _Known(dict):
         return ids
 
 
+class Numbering(defaultdict):
+    """Numbers from 0 for what is looked up, in order of first appearance."""
+
+    def __init__(self):
+        super().__init__()
+        self.default_factory = self.__len__
+
+    def of(self, words: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
+class Spellings:
+    """The ids of a list of words, from which those of texts are put together."""
+
+    def __init__(self, ids: list[bytes]):
+        self.flat = np.frombuffer(b"".join(ids), "<u4")
+        self.sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of the words with these ``numbers``, one after another."""
+        sizes = self.sizes[numbers]
+        before = np.cumsum(sizes) - sizes
+        return self.flat[np.repeat(self.starts[numbers] - before, sizes) + np.arange(sizes.sum())]
+
+
 class WordBpe:
-    """Encodes texts to the same ids as the vocabulary file's tokenizer, as packed bytes."""
+    """Encodes texts to the same ids as the vocabulary file's tokenizer."""
 
     def __init__(self, path: str, cached: int = 120_000):
         self.full = Tokenizer.from_file(path)
         self.model = self.full.model
         self.words = _Known(self._word, cached)
-        # Words never reach across white space, so what stands between spaces is looked up whole.
-        self.chunks = _Known(
-            lambda c: b"".join(map(self.words.__getitem__, _WORD.findall(c))), cached)
 
     def _word(self, word: str) -> bytes:
         if not word.isascii():
@@ -56,12 +84,28 @@ class WordBpe:
         ids = [token.id for token in self.model.tokenize(word)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` without special tokens, four little-endian bytes each."""
-        if "<|" in text or not _PLAIN.fullmatch(text):
-            ids = self.full.encode(text, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.chunks.__getitem__, text.lower().split()))
+    def spellings(self, words: Iterable[str]) -> Spellings:
+        """Encoded ``words``, each a string without white space from a text that is ``plain``."""
+        return Spellings([b"".join(map(self.words.__getitem__, _WORD.findall(word.lower())))
+                          for word in words])
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of any text without special tokens, by the vocabulary file's own path."""
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text without special tokens."""
+        number = Numbering()
+        words = [number.of(text.split()) if plain(text) else None for text in texts]
+        known = self.spellings(number)
+        return [self.encode(text) if own is None else known.of(own)
+                for text, own in zip(texts, words, strict=True)]
+
+
+def plain(text: str) -> bool:
+    """Whether the ids of ``text`` are those of its words between white space."""
+    rest = text.encode().translate(None, _PLAIN_ASCII).decode()
+    return "<|" not in text and _PLAIN.fullmatch(rest) is not None
 
 
 @functools.cache
