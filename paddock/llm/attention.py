@@ -71,14 +71,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _bounded(x: np.ndarray) -> np.ndarray:
+def _bounded(x: np.ndarray, most: float = 60) -> np.ndarray:
     """Keep exponentials inside single precision, which is faster than subtracting each maximum."""
-    return np.clip(x, -60, 60, out=x)
+    return np.clip(x, -most, most, out=x)
 
 
-def _relevance(q: np.ndarray, k: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Masked attention scores; ``q`` comes scaled."""
-    scores = _bounded(q @ k.transpose(0, 2, 1))
+def _masked(scores: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Attention scores with later inputs and padding out of sight; changes ``scores``."""
     scores += _MASK
     if (padded := (inputs[:, 0] == _PAD)).any():
         scores[padded] += np.where(inputs[padded] == _PAD, np.float32(-1e9), 0)[:, None]
@@ -93,7 +92,7 @@ def gradients(w: dict, classes: Classes, inputs: np.ndarray, targets: np.ndarray
     x = w["embed"][rows] + w["place"]
     late = x[:, STRIDE:]
     q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
-    a = _softmax(_relevance(q * scale, k, inputs))
+    a = _softmax(_masked(_bounded(q * scale @ k.transpose(0, 2, 1)), inputs))
     seen = a @ v
     h = late + seen @ w["o"]
     up = np.maximum(h @ w["up"], 0)
@@ -116,7 +115,7 @@ def gradients(w: dict, classes: Classes, inputs: np.ndarray, targets: np.ndarray
     dx = dk @ w["k"].T + dv @ w["v"].T
     dx[:, STRIDE:] += dh + dq @ w["q"].T
     at = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
-    g["embed"] = np.bincount(at, dx.ravel(), w["embed"].size).reshape(w["embed"].shape)
+    g["embed"] = np.bincount(at, dx.ravel(), w["embed"].size).astype("f4").reshape(w["embed"].shape)
     return g | {"place": dx.sum(0)}
 
 
@@ -131,47 +130,68 @@ def train(weights: dict, classes: Classes, documents: list[np.ndarray], moments:
         for name, g in gradients(weights, classes, inputs[own], targets[own]).items():
             m, s = moments.get(name, (0.0, 0.0))
             moments[name] = m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g * g
-            change = m / (1 - 0.9 ** steps) / (np.sqrt(s / (1 - 0.99 ** steps)) + 1e-6)
-            weights[name] = (weights[name] - rate * change).astype("f4")
+            step = rate * (1 - 0.99 ** steps) ** 0.5 / (1 - 0.9 ** steps)
+            weights[name] = weights[name] - step * m / (np.sqrt(s) + 1e-6)
 
 
 class Scorer:
     """Scores documents with trained weights.
 
     Keys, values and queries depend on an input's row and its place alone, so those of all rows
-    are worked out once.
+    are worked out once. Large arrays are written to the same memory in every batch. Logits are in
+    bits, because powers of two are faster to compute than those of e.
     """
 
-    def __init__(self, weights: dict, classes: Classes):
-        self.w, self.classes = weights, classes
-        scale = weights["q"].dtype.type(weights["q"].shape[0] ** -0.5)
-        self.tables = {n: (weights["embed"] @ m, weights["place"] @ m) for n, m in
-                       (("q", weights["q"] * scale), ("k", weights["k"]), ("v", weights["v"]))}
-
-    def __call__(self, documents: list[np.ndarray], batch: int = 256) -> np.ndarray:
+    def __init__(self, weights: dict, classes: Classes, batch: int = 128):
+        self.w, self.classes, self.batch = weights, classes, batch
+        kind = weights["q"].dtype
+        bits = kind.type(1 / np.log(2))
+        scale = kind.type(weights["q"].shape[0] ** -0.5)
+        # A value's last column is 1, which makes the attention's total one of its outputs.
+        table = lambda x, last: np.hstack(
+            [x @ weights["k"], x @ weights["v"], np.full((len(x), 1), last, kind)])
+        ask = lambda x: np.hstack([x @ weights["q"] * scale, x])
+        embed, place = weights["embed"], weights["place"]
+        self.given = table(embed, 1), table(place, 0)
+        self.asked = ask(embed), ask(place[STRIDE:])
+        self.out = np.vstack([weights["out"], weights["bias"]]) * bits
+        self.most = 60 * float(bits)
+        self.steepest = np.linalg.norm(self.out, axis=0).max()
+        self.scores = np.empty((batch, STRIDE, WINDOW), kind)
+        self.logits = np.empty((batch * STRIDE, classes.classes), kind)
+        self.ones = np.ones(max(classes.classes, len(self.out)), kind)
+
+    def __call__(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each document's ids and its end."""
         inputs, targets, owner = windows(documents)
+        rows = np.where(inputs == _PAD, self.classes.inputs, self.classes.rows[inputs])
         total = np.empty(len(inputs))
-        for start in range(0, len(inputs), batch):
-            part = slice(start, start + batch)
-            total[part] = self._windows(inputs[part], targets[part])
+        for start in range(0, len(inputs), self.batch):
+            part = slice(start, start + self.batch)
+            total[part] = self._windows(inputs[part], rows[part], targets[part])
         return np.bincount(owner, total, len(documents))
 
-    def _windows(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        w, classes = self.w, self.classes
-        rows = np.where(inputs == _PAD, classes.inputs, classes.rows[inputs])
-        late = rows[:, STRIDE:]
-        row, place = self.tables["q"]
-        q = row.take(late, axis=0) + place[STRIDE:]
-        k, v = (self.tables[n][0].take(rows, axis=0) + self.tables[n][1] for n in ("k", "v"))
-        a = _relevance(q, k, inputs)
-        np.exp(a, out=a)
-        seen = (a @ v) / (a @ np.ones((WINDOW, 1), a.dtype))
-        h = w["embed"].take(late, axis=0) + w["place"][STRIDE:] + seen @ w["o"]
-        h = h.reshape(-1, h.shape[-1])
-        logits = _bounded((h + np.maximum(h @ w["up"], 0) @ w["down"]) @ w["out"] + w["bias"])
+    def _windows(self, inputs: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        w, width = self.w, len(self.w["q"])
+        asked = self.asked[0].take(rows[:, STRIDE:], axis=0)
+        asked += self.asked[1]
+        given = self.given[0].take(rows, axis=0)
+        given += self.given[1]
+        q, k = asked[..., :width], np.ascontiguousarray(given[..., :width].transpose(0, 2, 1))
+        a = _masked(_bounded(np.matmul(q, k, out=self.scores[:len(rows)])), inputs)
+        seen = np.exp(a, out=a) @ given[..., width:]
+        seen = seen[..., :-1] / seen[..., -1:]
+        h = asked[..., width:].reshape(-1, width)
+        h += seen.reshape(-1, width) @ w["o"]
+        up = h @ w["up"]
+        y = np.ones((len(h), width + 1), h.dtype)
+        np.add(h, np.maximum(up, 0, out=up) @ w["down"], out=y[:, :-1])
+        logits = np.matmul(y, self.out, out=self.logits[:len(y)])
+        # No logit exceeds the product of the two lengths, so most batches need no clipping.
+        if np.sqrt((y * y @ self.ones[:width + 1]).max()) * self.steepest > self.most:
+            _bounded(logits, self.most)
         ids = targets.ravel()
-        chosen = logits[np.arange(len(ids)), classes.of[ids]]
-        np.exp(logits, out=logits)
-        scores = chosen - np.log(logits @ np.ones(logits.shape[1], logits.dtype)) + classes.within[ids]
+        chosen = logits[np.arange(len(ids)), self.classes.of[ids]]
+        total = np.exp2(logits, out=logits) @ self.ones[:logits.shape[1]]
+        scores = (chosen - np.log2(total)) * np.log(2) + self.classes.within[ids]
         return np.where(ids == _PAD, 0, scores).reshape(targets.shape).sum(axis=1)
