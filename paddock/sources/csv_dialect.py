@@ -1,16 +1,17 @@
-"""The archive's CSV dialect: headed, comma-separated UTF-8, double quotes, ``\\N`` for missing.
+r"""The archive's CSV dialect: headed, comma-separated UTF-8 with ``\N`` for missing values.
 
-Writing keeps white space (Spark's CSV writer trims it by default), doubles inner quotes and
-quotes every string that contains a delimiter, quote or line break. Reading selects columns
-by header name, parses them as the declared types, and fails on a malformed line instead of
-skipping it. A string whose whole value is ``\\N`` cannot be told from a missing value in
-this dialect and reads back as missing.
+Every string is double-quoted with inner quotes doubled; numbers and the missing marker are bare.
+Spark's reader drops the quotes before it looks for the marker. So that a string ``\N`` is not
+taken for a missing value, it is written with one more backslash, which reading takes away again.
+Reading selects columns by header name, parses them as the declared types, and fails on a malformed
+line instead of skipping it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from paddock.sources.archive import TABLES
 
@@ -28,29 +29,55 @@ _COMMON = {
 }
 
 
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder at ``path`` in the archive's CSV dialect."""
-    df.write.options(**_COMMON).option("emptyValue", '""').mode("errorifexists").csv(path)
+    """Write ``df`` to a new folder at ``path`` in the archive's CSV dialect.
+
+    Each task writes one file with a header of its own, so the files are as even as the partitions of
+    ``df``. One more file holds only the header, which an empty table needs.
+    """
+    def cell(name: str, kind) -> Column:
+        value = F.col(f"`{name}`")
+        if isinstance(kind, StringType):
+            value = _quoted(F.regexp_replace(value, r"^(\\+N)\z", r"\\$1"))
+        return F.coalesce(value.cast("string"), F.lit(MISSING))
+
+    header = F.concat_ws(",", *[_quoted(F.lit(name)) for name in df.columns])
+    line = F.concat_ws(",", *[cell(f.name, f.dataType) for f in df.schema])
+    # The low 33 bits of these ids count the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat_ws("\n", header, line)).otherwise(line).alias("value"))
+    top = df.sparkSession.range(0, 1, 1, 1).select(header.alias("value"))
+    top.write.mode("errorifexists").text(path)
+    lines.write.mode("append").text(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV folder of ``table`` with its declared schema, picking columns by header name.
 
     The header is read first; the parse schema lists the file's columns in its own order with
     the declared type of each known column (extras as text). Parsing runs in FAILFAST mode, so
     a line with the wrong number of fields or a value that does not parse as its declared type
-    fails the job instead of being skipped or nulled. Quoted fields may span lines.
+    fails the job instead of being skipped or nulled.
+
+    Quoted fields may span lines, for which each file is read by one task. Pass ``line_breaks=False``
+    for very large files whose strings hold no line breaks; Spark then splits them.
     """
     declared = dict(TABLES[table])
-    header = (spark.read.options(**_COMMON).option("multiLine", "true")
-              .option("inferSchema", "false").csv(path).columns)
+    reader = lambda: spark.read.options(**_COMMON).option("multiLine", line_breaks)
+    header = reader().option("inferSchema", "false").csv(path).columns
     missing = [name for name in declared if name not in header]
     if missing:
         raise ValueError(f"{path}: no column {', '.join(missing)} in the header")
     schema = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
-    raw = (spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
-           .option("enforceSchema", "false").schema(schema).csv(path))
-    return raw.select(*[F.col(f"`{name}`") for name in declared])
+    raw = (reader().option("mode", "FAILFAST").option("enforceSchema", "false")
+           .schema(schema).csv(path))
+    unmarked = lambda name: F.regexp_replace(name, r"^\\(\\+N)\z", "$1").alias(name)
+    return raw.select(*[unmarked(f.name) if isinstance(f.dataType, StringType) else f.name
+                        for f in raw.select(*declared).schema])
 
 
 def round_trip(df: DataFrame, path: str, table: str) -> DataFrame:

@@ -30,6 +30,29 @@ def test_csv_round_trip_keeps_awkward_strings(spark, scratch):
     assert rows_of(back) == rows_of(df)
 
 
+def test_csv_quotes_every_string_and_tells_the_marker_from_text(spark, scratch):
+    # Made-up colours, some of which look like the missing marker.
+    colours = ["plain", "\\N", "\\\\N", "\\N\n", '"', "", None]
+    df = spark.createDataFrame([(n, "a,b", c) for n, c in enumerate(colours)],
+                               "constructor_id long, name string, color string").coalesce(1)
+    csv_dialect.write_csv(df, f"{scratch}/quoted")
+    lines = {row.value for row in spark.read.text(f"{scratch}/quoted").collect()}
+    assert {'"constructor_id","name","color"', '0,"a,b","plain"', '4,"a,b",""""',
+            '5,"a,b",""', "6,\"a,b\",\\N"} <= lines
+    back = csv_dialect.read_csv(spark, f"{scratch}/quoted", "team_colors")
+    assert [row.color for row in back.orderBy("constructor_id").collect()] == colours
+
+
+def test_csv_of_an_empty_table_and_of_many_partitions(spark, scratch):
+    df = spark.range(0, 50, 1, 7).select(F.col("id").alias("constructor_id"), F.lit("x").alias("name"),
+                                         F.lit("#000000").alias("color"))
+    for n, rows in enumerate([df.limit(0), df, spark.createDataFrame([], df.schema)]):
+        csv_dialect.write_csv(rows, f"{scratch}/many{n}")
+        for line_breaks in (True, False):
+            back = csv_dialect.read_csv(spark, f"{scratch}/many{n}", "team_colors", line_breaks)
+            assert sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_csv_selects_by_header_name_and_fails_on_malformed_lines(spark, scratch):
     path = f"{scratch}/drivers_csv"
     with_extra = frame(spark, "drivers", [{"driver_id": 1, "forename": "Ada", "surname": "Roe"}])
