@@ -6,17 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
 from paddock.llm.minhash import band_keys, signatures
-from paddock.llm.shingles import in_groups, similarity
+from paddock.llm.shingles import in_groups, similarities, similarity
 from paddock.llm.tables import stored
 
 
 def _keyed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id, copy, keys``: a digest of each text and the band keys of its signature."""
+    """``doc_id, copy, size, keys``: each text's digest, bytes and the band keys of its signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [band_keys(signatures(group, bands * rows), rows).view(np.int64)
@@ -24,30 +25,75 @@ def _keyed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
             flat = np.concatenate([k.ravel() for k in keys]) if keys else np.empty(0, np.int64)
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * bands
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["copy"], pa.ListArray.from_arrays(offsets, flat)],
-                names=["doc_id", "copy", "keys"])
+                [batch["doc_id"], batch["copy"], pc.binary_length(batch["text"]).cast(pa.int64()),
+                 pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "copy", "size", "keys"])
 
-    return texts.mapInArrow(sign, "doc_id long, copy binary, keys array<long>")
+    return texts.mapInArrow(sign, "doc_id long, copy binary, size long, keys array<long>")
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts to compare: in each shared bucket, everyone with its hub.
+def _buckets(distinct: DataFrame) -> DataFrame:
+    """``key, id, size, hub``: the texts of every bucket that holds several, and its hub.
 
     The hub is the bucket's text with the most company over all of its buckets. In a large group
-    of edited copies that is the one with the fewest edits, which the others resemble most. So
-    pairs grow with the number of texts and not with the square of a group's size.
+    of edited copies that is the one with the fewest edits, which the others resemble most.
     """
-    entries = distinct.select("id", F.explode("keys").alias("key"))
+    entries = distinct.select("id", "size", F.explode("keys").alias("key"))
     sizes = entries.groupBy("key").count().where("count > 1")
     shared = stored(entries.join(sizes, "key"), "buckets")
     company = shared.groupBy("id").agg(F.sum("count").alias("company"))
     hubs = (shared.join(company, "id").groupBy("key")
-            .agg(F.max(F.struct("company", "id"))["id"].alias("b")))
-    return (shared.join(hubs, "key").where("id != b")
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
+            .agg(F.max(F.struct("company", "id"))["id"].alias("hub")))
+    return stored(shared.join(hubs, "key").select("key", "id", "size", "hub"), "hubs")
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame,
+def _missed(buckets: DataFrame, roots: DataFrame, named: DataFrame, texts: DataFrame, least: float,
+            block_rows: int = 512, block_bytes: int = 8_000_000) -> DataFrame:
+    """Links ``a, b`` between texts of a bucket that comparing with its hub left apart.
+
+    Every text that is not in the component of its bucket's hub is compared with all others of the
+    bucket. Both sides are dealt into blocks, and a task compares one block with another, so a
+    large bucket spreads over many tasks and only links become rows.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        left, right = rows.filter(rows["apart"]), rows.filter(pc.invert(rows["apart"]))
+        new = left["root"].to_numpy()[:, None] != right["root"].to_numpy()
+        if new.any():
+            new &= similarities(left["text"].to_pylist(), right["text"].to_pylist()) >= least
+        a, b = np.nonzero(new)
+        return pa.table({"a": left["id"].to_numpy()[a], "b": right["id"].to_numpy()[b]})
+
+    placed = stored(buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "size", (F.col("id") == F.col("hub")).alias("is_hub"),
+        F.coalesce("root", "id").alias("root")), "placed")
+    others = F.when(~F.col("is_hub"), F.col("size"))
+    groups = placed.groupBy("key", "root").agg(
+        F.count(others).alias("n"), F.coalesce(F.sum(others), F.lit(0)).alias("size"),
+        F.max("is_hub").alias("joined"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / block_rows, size / block_bytes, F.lit(1)))
+    apart = lambda c: F.sum(F.when(~F.col("joined"), F.col(c)))
+    open_buckets = groups.groupBy("key").agg(
+        F.count_if(F.col("n") > 0).alias("kinds"),
+        F.max(F.when(F.col("joined"), F.col("root"))).alias("hub_root"),
+        blocks(apart("n"), apart("size")).alias("lefts"),
+        blocks(F.sum("n"), F.sum("size")).alias("rights")).where("kinds > 1")
+    members = placed.where("not is_hub").join(open_buckets, "key")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = members.where("root != hub_root").select(
+        "key", own("lefts").alias("i"), every("rights").alias("j"), "id", "root",
+        F.lit(True).alias("apart")).union(members.select(
+            "key", every("lefts").alias("i"), own("rights").alias("j"), "id", "root", F.lit(False)))
+    return (dealt.join(_texts_of(members.select("id"), named, texts), "id")
+            .groupBy("key", "i", "j").applyInArrow(compare, "a long, b long"))
+
+
+def _texts_of(ids: DataFrame, named: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, text`` of the distinct texts that ``ids`` names."""
+    return stored(texts.join(named.join(ids.distinct(), "id", "left_semi"), "copy")
+                  .dropDuplicates(["id"]).select("id", "text"), "compared")
+
+
+def _verified(pairs: DataFrame, named: DataFrame, texts: DataFrame,
               least: float) -> DataFrame:
     """The pairs whose texts are at least ``least`` similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,9 +102,7 @@ def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame,
             yield batch.select(["a", "b"]).filter(pa.array(
                 [similarity(x.as_py(), y.as_py()) >= least for x, y in both], pa.bool_()))
 
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    needed = stored(texts.join(distinct.join(named, "id", "left_semi"), "copy")
-                    .dropDuplicates(["id"]).select("id", "text"), "compared")
+    needed = _texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), named, texts)
     side = lambda x: needed.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long"))
@@ -80,10 +124,15 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, bands: int = 26,
     keyed = stored(_keyed(texts, bands, rows), "signatures")
     # Each distinct text gets a number, which is shorter to move than its digest.
     distinct = stored(keyed.dropDuplicates(["copy"]).select(
-        F.monotonically_increasing_id().alias("id"), "copy", "keys"), "distinct")
+        F.monotonically_increasing_id().alias("id"), "copy", "size", "keys"), "distinct")
     named = distinct.select("id", "copy")
-    pairs = stored(_candidates(distinct), "pairs")
-    roots = components(stored(_verified(pairs, named, texts.drop("doc_id"), least), "links"))
+    texts, buckets = texts.drop("doc_id"), _buckets(distinct)
+    # Most links are found with few pairs, everyone with the hubs; the rest is left to compare.
+    pairs = stored(buckets.where("id != hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
+    roots = components(stored(_verified(pairs, named, texts, least), "links"))
+    missed = stored(_missed(buckets, roots, named, texts, least), "missed-links")
+    roots = components(roots.toDF("a", "b").union(missed))
     found = named.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "copy", F.coalesce("root", "id").alias("root"))
     rooted = keyed.select("doc_id", "copy").join(found, "copy").select("doc_id", "root")

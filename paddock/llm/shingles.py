@@ -84,3 +84,30 @@ def similarity(a: str, b: str) -> float:
     pairs = np.flatnonzero(value[1:] == value[:-1])
     shared = np.minimum(count[pairs], count[pairs + 1]).sum()
     return float(shared / (total - shared))
+
+
+def similarities(left: list[str], right: list[str], columns: int = 4096) -> np.ndarray:
+    """``similarity`` of every text of ``left`` with every one of ``right``, all at once.
+
+    The nth occurrence of a shingle is an element of its own, so what two texts share is a product
+    of two 0/1 tables. Their columns are the elements that several texts have, some at a time.
+    """
+    value, owner, count = weighted_shingles(left + right)
+    row = np.repeat(np.arange(len(value)), count)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    owner = owner[row]
+    size = np.bincount(owner, minlength=len(left) + len(right))
+    _, element, texts = np.unique(mix(value[row] + nth.astype(np.uint64) * _FACTOR),
+                                  return_inverse=True, return_counts=True)
+    common = texts[element] > 1
+    column, owner = (np.cumsum(texts > 1) - 1)[element[common]], owner[common]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, int((texts > 1).sum()), columns):
+        own = slice(*np.searchsorted(column, [first, first + columns]))
+        table = np.zeros((len(size), columns), np.float32)
+        table[owner[own], column[own] - first] = 1
+        shared += table[:len(left)] @ table[len(left):].T
+    total = size[:len(left), None] + size[len(left):]
+    return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
