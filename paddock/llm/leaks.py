@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from paddock.llm.shingles import WIDTH, in_groups, shingles, word_hashes
 
-# Window lengths in words; each item uses the longest that fits twice into it.
-LENGTHS = [5, 7, 10, 14, 20, 28, 40, 56, 80, 112]
+# Window lengths in words; each item uses the longest that fits four times into it.
+LENGTHS = [5, 7, 10, 14, 20]
 _SPREAD = np.array([sum((n >> i & 1) << 8 * i for i in range(8)) for n in range(256)], np.uint64)
 _LOW_BITS, _GATHER = np.uint64(0x0101010101010101), np.uint64(0x0102040810204080)
 
@@ -80,8 +80,9 @@ class Benchmark:
             if end - start >= WIDTH:
                 own = words[start:end]
                 self.items.append((item_id, len(own), Counter(self._shingles(own))))
-                # A window from each end and those between: an edit leaves one of them whole.
-                size = max(n for n in LENGTHS if n <= max(WIDTH, len(own) // 2))
+                # An edit inside costs about five shingles and one at an end a single shingle, so
+                # a passage that is still similar has fewer edits than windows: one stays whole.
+                size = max(n for n in LENGTHS if n <= max(WIDTH, len(own) // 4))
                 self._add(own, size)
         self.index = {size: (HammingIndex(np.array(prints, np.uint64)), places)
                       for size, (prints, places) in self.found.items()}
