@@ -54,26 +54,29 @@ def words_of(text: str | None) -> list[bytes]:
 class NoticeIndex:
     """Where each notice has its words, and how rare the words are among documents."""
 
-    def __init__(self, notices: list[tuple[str, str, str]], rarity: dict[bytes, float]):
+    def __init__(self, notices: list[tuple[str, str, str]], rarity: dict[bytes, float],
+                 least: float = 0.8):
         self.notices = [(label, b" " + b" ".join(words_of(key)) + b" ", words_of(text))
                         for label, key, text in notices]
-        self.rarity, self.places = rarity, defaultdict(list)
+        self.rarity, self.least, self.places = rarity, least, defaultdict(list)
         for n, (_, _, words) in enumerate(self.notices):
+            # Two more words than may differ, so that two at least are found in their places.
+            rarest = set(sorted(set(words), key=lambda w: (-rarity.get(w, 0), w))
+                         [:int((1 - least) * len(words) + 1e-9) + 2])
             for at, word in enumerate(words):
-                self.places[word].append((n, at))
+                if word in rarest:
+                    self.places[word].append((n, at))
 
-    def matches(self, words: list[bytes], rarest: int = 12,
-                least: float = 0.8) -> dict[str, float]:
+    def matches(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the notices found in ``words``, each with its best share of equal words.
 
-        The rarest notice words of the text vote for the notices and places they agree on; a place
-        counts once its words match and the notice's key words stand there.
+        Each notice's rarest words vote, wherever the text has them, for the place where the notice
+        would start; a place counts once its words match and the notice's key words stand there.
         """
-        known = sorted(self.places.keys() & set(words), key=lambda w: (-self.rarity.get(w, 0), w))
-        if not known or self.rarity.get(known[0], 0) <= 0:
+        known = self.places.keys() & set(words)
+        if max((self.rarity.get(w, 0) for w in known), default=0) <= 0:
             return {}
-        chosen = set(known[:rarest])
-        votes = Counter((n, at - place) for at, word in enumerate(words) if word in chosen
+        votes = Counter((n, at - place) for at, word in enumerate(words) if word in known
                         for n, place in self.places[word])
         found: dict[str, float] = {}
         for (n, start), count in votes.items():
@@ -82,7 +85,7 @@ class NoticeIndex:
                 continue
             there = words[start:start + len(notice)]
             share = sum(a == b for a, b in zip(there, notice)) / len(notice)
-            if share >= least and key in b" " + b" ".join(there) + b" ":
+            if share >= self.least and key in b" " + b" ".join(there) + b" ":
                 found[label] = max(share, found.get(label, 0))
         return found
 
