@@ -81,17 +81,17 @@ def _id_counts(training: DataFrame) -> np.ndarray:
     return result
 
 
-def _trained(training: DataFrame, classes: Classes, share: int, rounds: int,
+def _trained(training: DataFrame, classes: Classes, rounds: int,
              replica_rows: int) -> dict[str, np.ndarray]:
-    """Weights after ``rounds`` rounds, each over another 1/``share`` of the training documents.
+    """Weights after learning once from every training document, another part in each round.
 
     In a round, every task starts from the same weights and learns from its own documents; the
     results are averaged by the number of documents. Averaging happens in two steps, so the driver
     receives about the square root of the number of tasks.
     """
     weights = fresh(classes)
-    part = F.pmod(F.xxhash64("block", "doc_id", "ids"), F.lit(share))
-    tasks = max(1, round(training.count() / share / replica_rows))
+    part = F.pmod(F.xxhash64("block", "doc_id", "ids"), F.lit(rounds))
+    tasks = max(1, round(training.count() / rounds / replica_rows))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, moments, rows = {n: w.copy() for n, w in weights.items()}, {}, 0
@@ -140,8 +140,8 @@ def _word_counts(encoded: DataFrame) -> tuple[DataFrame, int, int]:
     return counted.select("block", "at", "count"), total, distinct
 
 
-def score_documents(documents: DataFrame, held_out: Column, subwords: str, share: int = 32,
-                    rounds: int = 2, replica_rows: int = 1000) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, subwords: str, rounds: int = 32,
+                    replica_rows: int = 1000) -> DataFrame:
     """Word and network scores for every row of ``documents(doc_id, text)``.
 
     Learns from the rows where ``held_out`` is false. Returns ``doc_id, held_out, n_tokens`` (words
@@ -149,14 +149,13 @@ def score_documents(documents: DataFrame, held_out: Column, subwords: str, share
     probability under add-one word frequencies) and ``score`` (log10 probability of the text's
     subword ids and its end under a causal self-attention model). Null text counts as empty.
     ``subwords`` is the path of a word-level BPE file present on every executor. The network learns
-    from ``rounds``/``share`` of the training documents, so its share grows with the corpus; all
-    counts cover all of them.
+    once from each training document, in ``rounds`` parts.
     """
     encoded = _encoded(documents.select("doc_id", "text", held_out.alias("held_out")), subwords)
     texts = encoded.where("words is not null")
     training = texts.where("not held_out")
     classes = Classes(_id_counts(training))
-    weights = _trained(training, classes, share, rounds, replica_rows)
+    weights = _trained(training, classes, rounds, replica_rows)
 
     def network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(weights, classes)
