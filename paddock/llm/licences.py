@@ -58,7 +58,7 @@ class NoticeIndex:
                  least: float = 0.8):
         self.notices = [(label, b" " + b" ".join(words_of(key)) + b" ", words_of(text))
                         for label, key, text in notices]
-        self.rarity, self.least, self.places = rarity, least, defaultdict(list)
+        self.least, self.places = least, defaultdict(list)
         for n, (_, _, words) in enumerate(self.notices):
             # Two more words than may differ, so that two at least are found in their places.
             rarest = set(sorted(set(words), key=lambda w: (-rarity.get(w, 0), w))
@@ -74,8 +74,6 @@ class NoticeIndex:
         would start; a place counts once its words match and the notice's key words stand there.
         """
         known = self.places.keys() & set(words)
-        if max((self.rarity.get(w, 0) for w in known), default=0) <= 0:
-            return {}
         votes = Counter((n, at - place) for at, word in enumerate(words) if word in known
                         for n, place in self.places[word])
         found: dict[str, float] = {}
