@@ -17,8 +17,7 @@ ASSIGN = (r"(?i:(password|passwd|secret|token|api_?key)[\x22']?\x20*[:=]\x20*[\x
 # The runs that [A-Z0-9]+ and [0-9a-f]+ match, asking for the least length at once.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]{0,200}[0-9])(?=[^A-Za-z\s]{0,200}[A-Za-z])"
-             r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
@@ -60,7 +59,8 @@ def _random(string: Column) -> Column:
     needed = F.lit(CLASS_ENTROPY[-1][1])
     for pattern, bits in reversed(CLASS_ENTROPY[:-1]):
         needed = F.when(string.rlike(pattern), bits).otherwise(needed)
-    return ~string.rlike(ALLOWED) & (window_entropy(string) >= needed)
+    mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
+    return mixed & ~string.rlike(ALLOWED) & (window_entropy(string) >= needed)
 
 
 def _matches(text: Column, kind: int, pattern: str, keep) -> Column:
