@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (dedup, leaks, licences, packing, pii, quality, scoring, secrets, sharding,
-                         warc)
+from paddock.llm import (dedup, importance, leaks, licences, packing, pii, quality, scoring, secrets,
+                         sharding, token_files, warc, whitening)
 from paddock.llm.tables import read_table
 
 
@@ -110,3 +110,23 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         listed(named).alias("base_labels"), listed(F.concat(named, "notices")).alias("labels"),
         "score")
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the quarter of the documents that looks most like the benchmark texts."""
+    return importance.draw_documents(read_table(spark, folder, "documents"),
+                                     read_table(spark, folder, "benchmark"))
+
+
+def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' ids to token files, read them back and report what each holds."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index = token_files.write_token_files(read_table(spark, folder, "documents"), path, end_id=2)
+    return token_files.read_token_files(index).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
