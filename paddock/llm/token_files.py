@@ -1,8 +1,8 @@
 """Files of token ids that take about a byte and a half an id and open at any document.
 
-Ids are renumbered by how often the corpus uses them, so that the commonest take one byte. A
-document's record holds first its control bytes, each with the lengths of four numbers, then the
-numbers' bytes one after another. The file ``ids`` beside the records lists the ids by rank.
+A file renumbers ids by how often it uses them, so that the commonest take one byte; its head lists
+the ids by rank. A document's record holds first its control bytes, each with the lengths of four
+numbers, then the numbers' bytes one after another.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ KEPT = np.array([[byte <= (control >> 2 * number & 3) for number in range(4) for
 _LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
 _PIECE = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\\s0-9{_LETTERS}]+"
                     "|\\s+(?!\\S)|\\s+")
-_LOOSE = re.compile(" (?!\\S)")  # a space before more white space or the end
-_BETWEEN_WORDS = re.compile("(?<=\\S) (?=\\S)")
 
 
 def coded(ranks: np.ndarray) -> bytes:
@@ -59,33 +57,31 @@ def decoded(record: bytes, count: int) -> np.ndarray:
 class ByteBpe:
     """Encodes texts to the same ids as the tokenizer of a byte-level vocabulary file.
 
-    Text is cut at the spaces between words, which never changes ids; each distinct word of a list
-    of texts is put together from its pieces once.
+    Such a tokenizer encodes each piece of a text on its own, so texts are encoded many at a time
+    and each distinct piece once.
     """
 
     def __init__(self, path: str, cached: int = 400_000):
         self.full = Tokenizer.from_file(path)
+        self.model = self.full.model
         self.piece = functools.lru_cache(cached)(self._piece)
 
     def _piece(self, piece: str) -> bytes:
-        return self.encode(piece).tobytes()
+        if not (piece.isascii() and piece.isprintable()):
+            return self.encode(piece).tobytes()
+        # The vocabulary writes visible ASCII as it is and a space as this letter.
+        ids = [token.id for token in self.model.tokenize(piece.replace(" ", "\u0120"))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         number = Numbering()
-        words = [number.of(self._words(text)) if plain(text) else None for text in texts]
-        known = Spellings([b"".join(map(self.piece, _PIECE.findall(word))) for word in number])
+        pieces = [number.of(_PIECE.findall(text)) if plain(text) else None for text in texts]
+        known = Spellings([*map(self.piece, number)])
         return [self.encode(text) if own is None else known.of(own)
-                for text, own in zip(texts, words, strict=True)]
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """The words, each with the space before it; no plain text holds a zero character."""
-        parted = _BETWEEN_WORDS.sub("\0 ", text) if _LOOSE.search(text) else \
-            text.replace(" ", "\0 ")
-        return parted.split("\0")
+                for text, own in zip(texts, pieces, strict=True)]
 
 
 @functools.cache
@@ -94,91 +90,64 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _encoded(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``doc_id, row, tokens``: little-endian ids with ``end_id`` last; ``row`` tells rows apart."""
-    end = struct.pack("<I", end_id)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(vocabulary)
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "row": batch["row"],
-                "tokens": pa.array([ids.tobytes() + end for ids in encoder.encode_all(texts)],
-                                   pa.binary())})
-
-    return stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                                   F.monotonically_increasing_id().alias("row"))
-                  .mapInArrow(encode, "doc_id long, row long, tokens binary"), "token-ids")
-
-
-def _by_frequency(encoded: DataFrame) -> np.ndarray:
-    """All ids in use, the commonest first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for tokens in batch["tokens"].to_pylist():
-                own = np.bincount(np.frombuffer(tokens, "<u4"))
-                if len(own) > len(total):
-                    total, own = own, total
-                total[:len(own)] += own
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"id": used, "uses": total[used]})
-
-    uses = (encoded.select("tokens").mapInArrow(count, "id long, uses long").groupBy("id")
-            .agg(F.sum("uses").alias("uses")).collect())  # a row per vocabulary entry at most
-    return np.array([row.id for row in sorted(uses, key=lambda r: (-r.uses, r.id))], "<u4")
+def file_of(documents: list[np.ndarray]) -> tuple[bytes, list[bytes]]:
+    """A file's head, which lists its ids by how often they occur, and a record per document."""
+    uses = np.bincount(np.concatenate(documents))
+    by_rank = np.argsort(-uses, kind="stable")[:np.count_nonzero(uses)].astype("<u4")
+    rank = np.zeros(len(uses), "<u4")
+    rank[by_rank] = np.arange(len(by_rank))
+    head = struct.pack("<I", len(by_rank)) + by_rank.tobytes()
+    return head, [coded(rank[ids]) for ids in documents]
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, end_id: int,
-                      file_bytes: int = 1 << 28) -> DataFrame:
+                      file_ids: int = 1 << 23) -> DataFrame:
     """Encode ``documents(doc_id, text)``, write the files and return their index.
 
     The index has a row per document: ``doc_id, start, n_tokens, file, offset, length``. Files
     follow each other in ascending ``doc_id`` order (null first; rows that repeat an id in any
-    fixed order), and ``start`` counts the ids of all documents before. Every document ends with
+    order), and ``start`` counts the ids of all documents before. Every document ends with
     ``end_id``; null text counts as empty. ``vocabulary`` is the path of a byte-level BPE file
-    present on every executor. Files go to the shared folder, each up to about ``file_bytes`` long.
-    What a lost task had written is never indexed.
+    present on every executor. Files go to the shared folder; each is closed once it holds
+    ``file_ids`` ids. What a lost task had written is never indexed.
     """
-    encoded = _encoded(documents, vocabulary, end_id)
-    by_rank = _by_frequency(encoded)
-    folder = new_run_dir(documents.sparkSession, "token-files")
-    store, base = fs.FileSystem.from_uri(folder)
-    store.create_dir(base, recursive=True)
-    with store.open_output_stream(f"{base}/ids") as file:
-        file.write(by_rank.tobytes())
+    folder, end = new_run_dir(documents.sparkSession, "token-files"), np.array([end_id], "<u4")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        encoder = byte_bpe(vocabulary)
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(texts)):
+                yield doc_id, np.concatenate([ids, end])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        rank = np.zeros(int(by_rank.max(initial=0)) + 1, "<u4")
-        rank[by_rank] = np.arange(len(by_rank))
-        part, before, out, name, at = TaskContext.get().partitionId(), 0, None, "", 0
-        for batch in batches:
-            index = []
-            for doc_id, tokens in zip(batch["doc_id"].to_pylist(), batch["tokens"].to_pylist()):
-                if out is None or at >= file_bytes:
-                    if out is not None:
-                        out.close()
-                    name, at = uuid.uuid4().hex, 0
-                    out = store.open_output_stream(f"{base}/{name}", compression=None)
-                record = coded(rank[np.frombuffer(tokens, "<u4")])
-                out.write(record)
-                index.append({"doc_id": doc_id, "part": part, "before": before,
-                              "n_tokens": len(tokens) // 4, "file": f"{folder}/{name}",
-                              "offset": at, "length": len(record)})
-                before += len(tokens) // 4
-                at += len(record)
-            yield pa.RecordBatch.from_pylist(index, schema=schema)
-        if out is not None:
-            out.close()
-
-    schema = pa.schema([("doc_id", pa.int64()), ("part", pa.int64()), ("before", pa.int64()),
-                        ("n_tokens", pa.int64()), ("file", pa.string()), ("offset", pa.int64()),
-                        ("length", pa.int64())])
-    index = stored(encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
-                   .mapInArrow(write, "doc_id long, part long, before long, n_tokens long, "
-                               "file string, offset long, length long"), "token-index")
+        store.create_dir(base, recursive=True)
+        part, before, rows = TaskContext.get().partitionId(), 0, encoded(batches)
+        while some := list(_enough(rows, file_ids)):
+            doc_ids, ids = zip(*some)
+            head, records = file_of(ids)
+            name = uuid.uuid4().hex
+            with store.open_output_stream(f"{base}/{name}", compression=None) as file:
+                file.write(head)
+                for record in records:
+                    file.write(record)
+            sizes, lengths = ([*map(len, x)] for x in (ids, records))
+            starts = np.cumsum([before, *sizes])
+            yield pa.record_batch({
+                "doc_id": pa.array(doc_ids, pa.int64()), "part": np.full(len(ids), part, "i8"),
+                "before": starts[:-1], "n_tokens": pa.array(sizes, pa.int64()),
+                "file": pa.array([f"{folder}/{name}"] * len(ids)),
+                "offset": np.cumsum([len(head), *lengths])[:-1],
+                "length": pa.array(lengths, pa.int64())})
+            before = int(starts[-1])
+
+    ordered = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text",
+        F.monotonically_increasing_id().alias("row")  # parts rows that share an id
+    ).repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+    index = stored(ordered.mapInArrow(write, "doc_id long, part long, before long, n_tokens long, "
+                                      "file string, offset long, length long"), "token-index")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = index.groupBy("part").agg(F.sum("n_tokens").alias("held")).select(
         "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("first"))  # a row per task
@@ -187,6 +156,15 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int,
         "length")
 
 
+def _enough(rows: Iterator[tuple[int | None, np.ndarray]], ids: int) -> Iterator[tuple]:
+    """The next rows, up to the one with which they hold ``ids`` ids."""
+    for row in rows:
+        yield row
+        ids -= len(row[1])
+        if ids <= 0:
+            return
+
+
 def read_token_files(index: DataFrame) -> DataFrame:
     """``doc_id, start, tokens`` of the documents that the rows of ``index`` name.
 
@@ -197,10 +175,9 @@ def read_token_files(index: DataFrame) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         for path, own in groupby(rows, lambda row: row["file"]):
             store, name = fs.FileSystem.from_uri(path)
-            with store.open_input_file(f"{name.rpartition('/')[0]}/ids") as file:
-                by_rank = np.frombuffer(file.read(), "<u4")
             with store.open_input_stream(name, compression=None, buffer_size=1 << 22) as file:
-                at = 0
+                by_rank = np.frombuffer(file.read(4 * struct.unpack("<I", file.read(4))[0]), "<u4")
+                at = 4 + by_rank.nbytes
                 for row in own:
                     file.read(row["offset"] - at)
                     record, at = file.read(row["length"]), row["offset"] + row["length"]

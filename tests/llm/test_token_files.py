@@ -45,7 +45,7 @@ def test_files_hold_all_documents_in_order(spark, vocabulary):
     rows += [(None, "no id", "x", 1), rows[3], rows[3]]
     random.Random(1).shuffle(rows)
     documents = spark.createDataFrame(rows, "doc_id long, text string, file string, start int")
-    index = token_files.write_token_files(documents.repartition(4), vocabulary, 2, file_bytes=500)
+    index = token_files.write_token_files(documents.repartition(4), vocabulary, 2, file_ids=500)
     found = sorted(token_files.read_token_files(index).collect(), key=lambda row: row.start)
     full = Tokenizer.from_file(vocabulary)
     ids = lambda text: full.encode(text or "", add_special_tokens=False).ids + [2]
