@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import (best, feeds, finishes, laps, pits, qualifying, quality, refresh,
-                           seasons, views)
+from paddock.plans import (best, feeds, finishes, laps, pits, progress, qualifying, quality, ratings,
+                           refresh, seasons, teams, views)
 from paddock.session import new_run_dir
-from paddock.sources import csv_dialect, ingest
+from paddock.sources import csv_dialect, ingest, release
 from paddock.sources.archive import Archive
 from paddock.streaming import feeds as stream_feeds
-from paddock.streaming import live
+from paddock.streaming import fences, live
 
 
 def latest_season(a: Archive) -> Column:
@@ -317,6 +317,32 @@ def approx_season_entrant_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_season_entrant_counts(_archive(spark, folder))
 
 
+# Progress of races, ratings and teams --------------------------------------------------------
+def race_running_order(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.running_order(_archive(spark, folder))
+
+
+def race_stints(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.race_stints(_archive(spark, folder))
+
+
+def race_pace_phases(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.pace_phases(_archive(spark, folder))
+
+
+def driver_pace_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.driver_pace_ratings(_archive(spark, folder),
+                                       new_run_dir(spark, "driver_pace_ratings"))
+
+
+def teammate_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.teammate_comparison(_archive(spark, folder))
+
+
+def team_points_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.points_reconciliation(_archive(spark, folder))
+
+
 # Feed tables and streams -------------------------------------------------------------------
 def merge_lap_feed(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "merge_lap_feed") + "/laps"
@@ -346,6 +372,13 @@ def stream_fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
                                     run + "/laps", run + "/fastest", run + "/checkpoint")
 
 
+def live_lap_fences(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "live_lap_fences")
+    return fences.stream_lap_fences(spark, stream_feeds.table_glob(folder, "lap_times"),
+                                    run + "/laps", run + "/sketches", run + "/fences",
+                                    run + "/checkpoint")
+
+
 def stream_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_constructor_standings")
     return live.stream_constructor_standings(
@@ -393,6 +426,10 @@ def ingest_qualifying(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "qualifying")
 
 
+def load_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return release.load_archive(_archive(spark, folder), new_run_dir(spark, "load_archive"))
+
+
 def csv_round_trip_results(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "csv_round_trip_results") + "/results_csv"
     return csv_dialect.round_trip(_archive(spark, folder).table("results"), path, "results")

@@ -4,11 +4,14 @@ Quantiles interpolate linearly between order statistics: for sorted x1..xn and p
 h = (n - 1)p and the quantile is x[floor(h)+1] + frac(h) * (x[floor(h)+2] - x[floor(h)+1]).
 This is Spark's ``percentile`` (the rule often called type 7).
 
-To bound memory whatever the row count, values are first reduced to a histogram of
-(group, value, count) with a map-side combined hash aggregate. ``percentile`` then runs with
-the count as its frequency, so the state of a group holds one entry per distinct value: for
-integer milliseconds that is bounded by the range of durations, never by the number of rows,
-and a hot group (one race holding a large share of all laps) does not blow up one task.
+Whole-table quantiles never gather the values: they are counted in coarse ranges, and only the
+ranges that hold a quantile are looked at value by value.
+
+For quantiles per group, values are first reduced to a histogram of (group, value, count) with a
+map-side combined hash aggregate. ``percentile`` then runs with the count as its frequency, so the
+state of a group holds one entry per distinct value: for integer milliseconds that is bounded by
+the range of durations, never by the number of rows, and a hot group (one race holding a large
+share of all laps) does not blow up one task.
 """
 
 from __future__ import annotations
@@ -29,60 +32,56 @@ def _percentiles(value: str, probs: Sequence[float]):
     return F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col("cnt"))
 
 
-def ranked_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                     width: int = 1000) -> DataFrame:
-    """Exact type-7 quantiles of ``value`` with no task holding more than a share of it.
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
+                    width: int = 1000) -> DataFrame:
+    """One row: ``n`` and the exact quantiles ``q0, q1, ...`` of ``value`` for ``probs``.
 
-    One row: ``n`` and ``q0, q1, ...`` for ``probs``. The (value, count) histogram is cut into
-    slices of ``width`` units; each slice numbers its values by a running count, a table of slice
-    totals gives every slice its offset, and the order statistics at the needed ranks are picked
-    with a global aggregate. A value's slice follows from the value alone, so recomputed tasks
-    agree. For whole-number domains too wide for one task to hold all distinct values.
+    Values are first counted in ranges of ``width`` units. Running totals over the ranges show
+    which of them hold the needed order statistics, at most two for each of ``probs``, and only
+    values in those are then counted one by one. So no task holds all distinct values: one sees a
+    row per range, and later ones a range's values.
     """
-    hist = value_histogram(df, value)
-    ranged = hist.withColumn("_part", F.floor(F.col(value) / width))
-    running = (Window.partitionBy("_part").orderBy(value)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_cum", F.sum("cnt").over(running))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (local.groupBy("_part").agg(F.max("_cum").alias("_tot"))
-               .withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))))
-    ranked = local.join(offsets.select("_part", "_off"), "_part")
-    last = F.col("_cum") + F.col("_off")
-    first = last - F.col("cnt") + 1
-    n = hist.agg(F.sum("cnt")).scalar()
-    picks, outputs = [], []
-    for i, p in enumerate(probs):
-        h = (n - 1) * F.lit(float(p))
-        k = F.floor(h)
-        r1, r2 = k + 1, F.least(k + 2, n)
-        picks += [F.max(F.when((first <= r1) & (r1 <= last), F.col(value))).alias(f"_a{i}"),
-                  F.max(F.when((first <= r2) & (r2 <= last), F.col(value))).alias(f"_b{i}")]
-        frac = h - k
-        outputs.append((F.col(f"_a{i}") + frac * (F.col(f"_b{i}") - F.col(f"_a{i}")))
-                       .cast("double").alias(f"q{i}"))
-    return ranked.agg(*picks).select(F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), *outputs)
-
-
-def iqr_fences(df: DataFrame, value: str, method: str = "histogram") -> DataFrame:
+    ranged = df.where(F.col(value).isNotNull()).select(
+        value, F.floor(F.col(value) / width).alias("_range"))
+    order = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", (F.sum("_rows").over(order) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(order).alias("_upto"), F.sum("_rows").over(Window.partitionBy()).alias("n"))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = [rank for h in places
+             for rank in (F.floor(h) + 1, F.least(F.floor(h) + 2, F.col("n")))]
+    wanted = totals.where(F.exists(F.array(*ranks), lambda rank: (rank > F.col("_before"))
+                                   & (rank <= F.col("_upto")))).drop("_upto")
+    inside = (Window.partitionBy("_range").orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The list of wanted ranges has at most two rows for each of ``probs``.
+    counted = (ranged.join(F.broadcast(wanted), "_range")
+               .groupBy("_range", "_before", "n", value).agg(F.count("*").alias("_rows"))
+               .withColumn("_last", F.col("_before") + F.sum("_rows").over(inside)))
+    first = F.col("_last") - F.col("_rows")
+    picks = [F.max(F.when((first < rank) & (rank <= F.col("_last")), F.col(value))).alias(f"_x{i}")
+             for i, rank in enumerate(ranks)]
+    found = counted.agg(F.max("n").alias("n"), *picks)
+    between = [F.col(f"_x{2 * i}") + (h - F.floor(h)) * (F.col(f"_x{2 * i + 1}") - F.col(f"_x{2 * i}"))
+               for i, h in enumerate(places)]
+    return found.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+                        *[q.cast("double").alias(f"q{i}") for i, q in enumerate(between)])
+
+
+def iqr_fences(df: DataFrame, value: str) -> DataFrame:
     """One row: ``n, q1, q3, iqr, lower, upper`` over every non-null ``value``.
 
     ``lower = q1 - 1.5 iqr`` and ``upper = q3 + 1.5 iqr``; callers trim strictly between them.
-    ``method="histogram"`` merges the value histogram in one task (one entry per distinct
-    value); ``method="ranks"`` uses :func:`ranked_quantiles`, which never gathers it.
     """
-    if method == "ranks":
-        q = ranked_quantiles(df, value, [0.25, 0.75]).select(
-            "n", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
-    else:
-        hist = value_histogram(df, value)
-        q = hist.agg(F.sum("cnt").alias("n"), _percentiles(value, [0.25, 0.75]).alias("q"))
-        q = q.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                     F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    return q.select("n", "q1", "q3", "iqr",
-                    (F.col("q1") - 1.5 * F.col("iqr")).alias("lower"),
-                    (F.col("q3") + 1.5 * F.col("iqr")).alias("upper"))
+    return fences_of(exact_quantiles(df, value, [0.25, 0.75]).select(
+        "n", F.col("q0").alias("q1"), F.col("q1").alias("q3")))
+
+
+def fences_of(quartiles: DataFrame) -> DataFrame:
+    """Rows of ``n, q1, q3`` with the range between the quartiles and both fences."""
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.select("n", "q1", "q3", iqr.alias("iqr"), (F.col("q1") - 1.5 * iqr)
+                            .alias("lower"), (F.col("q3") + 1.5 * iqr).alias("upper"))
 
 
 def fence_scalar(fences: DataFrame):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_by_key
 from paddock.operators.ordering import rows_at_group_extreme, top_k
-from paddock.operators.quantiles import box_statistics, iqr_fences, trim_strictly
+from paddock.operators.quantiles import (box_statistics, exact_quantiles, iqr_fences,
+                                         trim_strictly)
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -99,30 +100,30 @@ def test_top_k_cuts_at_k_with_ties_to_smaller_key(spark, counts, k):
 
 @SETTINGS
 @given(rows=values, width=st.integers(1, 7))
-def test_ranked_quantiles_match_numpy(spark, rows, width):
-    from paddock.operators.quantiles import ranked_quantiles
-    df = spark.createDataFrame(rows, "g int, v bigint")
-    got = ranked_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], width).collect()[0]
+def test_exact_quantiles_match_numpy(spark, rows, width):
+    df = spark.createDataFrame([*rows, (1, None)], "g int, v bigint")
+    got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], width).collect()[0]
     expected = np.percentile([v for _, v in rows], [0, 25, 50, 75, 100], method="linear")
     assert got.n == len(rows)
     assert [got[f"q{i}"] for i in range(5)] == pytest.approx(list(expected))
-    f = iqr_fences(df, "v", method="ranks").collect()[0]
-    h = iqr_fences(df, "v").collect()[0]
-    assert (f.q1, f.q3, f.lower, f.upper) == pytest.approx((h.q1, h.q3, h.lower, h.upper))
 
 
-def test_ranked_quantiles_do_not_depend_on_a_reused_shuffle(spark):
-    from paddock.operators.quantiles import ranked_quantiles
+def test_exact_quantiles_do_not_depend_on_a_reused_shuffle(spark):
     df = spark.range(150_000).selectExpr("id * id % 1000003 as v")
     expected = np.percentile([i * i % 1000003 for i in range(150_000)], [25, 75])
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        got = ranked_quantiles(df, "v", [0.25, 0.75]).first()
+        got = exact_quantiles(df, "v", [0.25, 0.75]).first()
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert [got.q0, got.q1] == pytest.approx(list(expected))
 
 
+def test_quantiles_of_nothing_are_null(spark):
+    found = iqr_fences(spark.createDataFrame([(None,)], "v bigint"), "v").collect()
+    assert [tuple(row) for row in found] == [(0, None, None, None, None, None)]
+
+
 entries = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(0, 3)),
                    min_size=1, max_size=30)
 
