@@ -43,6 +43,19 @@ def test_csv_quotes_every_string_and_tells_the_marker_from_text(spark, scratch):
     assert [row.color for row in back.orderBy("constructor_id").collect()] == colours
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_of_other_programs_keeps_quoted_markers_as_text(spark, scratch, line_breaks):
+    os.makedirs(f"{scratch}/other")
+    # Made-up files in which missing values and text that looks like them stand side by side.
+    for n in range(3):
+        with open(f"{scratch}/other/{n}.csv", "w", newline="") as fh:
+            fh.write("constructor_id,name,color\r\n"
+                     f'{n}1,"\\N","\\N"\r\n{n}2,\\N,"\\\\N"\r\n{n}3,"say ""\\N"",""\\N""",\\N\r\n')
+    back = csv_dialect.read_csv(spark, f"{scratch}/other", "team_colors", line_breaks)
+    expected = [("\\N", "\\N"), (None, "\\\\N"), ('say "\\N","\\N"', None)] * 3
+    assert [tuple(row)[1:] for row in back.orderBy("constructor_id").collect()] == expected
+
+
 def test_csv_of_an_empty_table_and_of_many_partitions(spark, scratch):
     df = spark.range(0, 50, 1, 7).select(F.col("id").alias("constructor_id"), F.lit("x").alias("name"),
                                          F.lit("#000000").alias("color"))
