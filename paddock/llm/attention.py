@@ -86,52 +86,69 @@ def _masked(scores: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 def gradients(w: dict, classes: Classes, inputs: np.ndarray, targets: np.ndarray) -> dict:
     """Gradients of the mean cross-entropy of the classes."""
-    scale, width = np.float32(w["q"].shape[0] ** -0.5), w["q"].shape[0]
+    width = w["q"].shape[0]
+    scale = np.float32(width ** -0.5)
     flat = lambda x: x.reshape(-1, x.shape[-1])
     rows = np.where(inputs == _PAD, classes.inputs, classes.rows[inputs])
-    x = w["embed"][rows] + w["place"]
-    late = x[:, STRIDE:]
-    q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
-    a = _softmax(_masked(_bounded(q * scale @ k.transpose(0, 2, 1)), inputs))
-    seen = a @ v
-    h = late + seen @ w["o"]
+    x = w["embed"].take(rows, axis=0)
+    x += w["place"]
+    late = np.ascontiguousarray(x[:, STRIDE:])
+    kv = flat(x) @ np.hstack([w["k"], w["v"]])
+    k, v = (np.ascontiguousarray(part).reshape(x.shape) for part in np.hsplit(kv, 2))
+    q = (flat(late) @ (w["q"] * scale)).reshape(late.shape)
+    a = np.exp(_masked(_bounded(q @ k.transpose(0, 2, 1)), inputs))
+    a /= a.sum(axis=-1, keepdims=True)
+    seen = flat(a @ v)
+    h = flat(late) + seen @ w["o"]
     up = np.maximum(h @ w["up"], 0)
     y = h + up @ w["down"]
-    error = _softmax(y @ w["out"] + w["bias"])
-    real = targets != _PAD
-    np.subtract.at(error.reshape(-1, classes.classes),
-                   (np.arange(targets.size), classes.of[targets.ravel()]), 1)
-    error *= (real / np.float32(real.sum()))[..., None]
-    g = {"out": flat(y).T @ flat(error), "bias": flat(error).sum(0)}
+    error = y @ w["out"]
+    error += w["bias"]
+    np.exp(_bounded(error), out=error)
+    ids = targets.ravel()
+    real = (ids != _PAD) / np.float32((ids != _PAD).sum())
+    error *= (real / (error @ np.ones(classes.classes, "f4")))[:, None]
+    error[np.arange(len(ids)), classes.of[ids]] -= real
+    g = {"out": y.T @ error, "bias": np.ones(len(y), "f4") @ error}
     dy = error @ w["out"].T
-    dup = (dy @ w["down"].T) * (up > 0)
+    dup = dy @ w["down"].T
+    dup *= up > 0
     dh = dy + dup @ w["up"].T
-    g |= {"down": flat(up).T @ flat(dy), "up": flat(h).T @ flat(dup), "o": flat(seen).T @ flat(dh)}
-    dseen = dh @ w["o"].T
-    da = dseen @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(-1, keepdims=True)) * scale
-    dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dseen
-    g |= {"q": flat(late).T @ flat(dq), "k": flat(x).T @ flat(dk), "v": flat(x).T @ flat(dv)}
-    dx = dk @ w["k"].T + dv @ w["v"].T
-    dx[:, STRIDE:] += dh + dq @ w["q"].T
-    at = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
-    g["embed"] = np.bincount(at, dx.ravel(), w["embed"].size).astype("f4").reshape(w["embed"].shape)
+    g |= {"down": up.T @ dy, "up": h.T @ dup, "o": seen.T @ dh}
+    dseen = (dh @ w["o"].T).reshape(late.shape)
+    ds = dseen @ v.transpose(0, 2, 1)
+    ds -= np.einsum("nij,nij->ni", ds, a)[..., None]
+    ds *= a
+    dq = flat(ds @ k) * scale
+    dkv = np.hstack([flat(ds.transpose(0, 2, 1) @ q), flat(a.transpose(0, 2, 1) @ dseen)])
+    g["q"] = flat(late).T @ dq
+    g["k"], g["v"] = np.hsplit(flat(x).T @ dkv, 2)
+    dx = (dkv @ np.vstack([w["k"].T, w["v"].T])).reshape(x.shape)
+    dx[:, STRIDE:] += (dh + dq @ w["q"].T).reshape(late.shape)
+    # Inputs with the same row stand together once sorted, and their gradients add up.
+    order = np.argsort(rows, axis=None, kind="stable")
+    own, starts = np.unique(rows.ravel()[order], return_index=True)
+    g["embed"] = np.zeros_like(w["embed"])
+    g["embed"][own] = np.add.reduceat(flat(dx)[order], starts)
     return g | {"place": dx.sum(0)}
 
 
 def train(weights: dict, classes: Classes, documents: list[np.ndarray], moments: dict,
-          rate: float = 0.01, batch: int = 64) -> None:
+          rate: float = 0.01, batch: int = 256) -> None:
     """One pass of Adam over the documents' windows; changes ``weights`` and ``moments``."""
     inputs, targets, _ = windows(documents)
     order = np.random.default_rng(len(inputs)).permutation(len(inputs))
     for start in range(0, len(order), batch):
         own = order[start:start + batch]
         moments["steps"] = steps = moments.get("steps", 0) + 1
+        step = np.float32(rate * (1 - 0.99 ** steps) ** 0.5 / (1 - 0.9 ** steps))
         for name, g in gradients(weights, classes, inputs[own], targets[own]).items():
-            m, s = moments.get(name, (0.0, 0.0))
-            moments[name] = m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g * g
-            step = rate * (1 - 0.99 ** steps) ** 0.5 / (1 - 0.9 ** steps)
-            weights[name] = weights[name] - step * m / (np.sqrt(s) + 1e-6)
+            if name not in moments:
+                moments[name] = np.zeros_like(g), np.zeros_like(g)
+            mean, square = moments[name]
+            mean += np.float32(0.1) * (g - mean)
+            square += np.float32(0.01) * (g * g - square)
+            weights[name] -= step * mean / (np.sqrt(square) + np.float32(1e-6))
 
 
 class Scorer:

@@ -19,17 +19,25 @@ from pyspark.sql import functions as F
 
 from paddock.llm.attention import END, Classes, Scorer, fresh, train
 from paddock.llm.tables import stored
-from paddock.llm.tokens import Numbering, plain, word_bpe
+from paddock.llm.tokens import Numbering, WordBpe, plain
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ENCODED = ("block long, doc_id long, held_out boolean, words binary, ids binary, "
-            "vocabulary array<binary>, counts array<long>")
+            "vocabulary array<binary>, counts array<long>, turn int")
 
 
-def _encoded(documents: DataFrame, subwords: str, block_rows: int = 3000) -> DataFrame:
-    """One row per document, and one per block with its vocabulary and training counts."""
+def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int = 3000) -> DataFrame:
+    """One row per document, and one per block with its vocabulary and training counts.
+
+    ``turn`` is the round of training in which a document is learnt, and has its own folder. Every
+    round draws on four tasks or more where there are as many; with many tasks, each writes one file.
+    """
+    spread = min(rounds, -(-4 * rounds // max(1, documents.rdd.getNumPartitions())))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = word_bpe(subwords), TaskContext.get().partitionId() << 32
+        # Python workers outlive their tasks; an encoder of the task's own is freed with it.
+        encoder, partition = WordBpe(subwords), TaskContext.get().partitionId()
+        task = partition << 32
         blocks = (batch.slice(at, block_rows) for batch in batches
                   for at in range(0, batch.num_rows, block_rows))
         for n, batch in enumerate(blocks):
@@ -49,18 +57,21 @@ def _encoded(documents: DataFrame, subwords: str, block_rows: int = 3000) -> Dat
             schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()),
                                 ("held_out", pa.bool_()), ("words", pa.binary()),
                                 ("ids", pa.binary()), ("vocabulary", pa.list_(pa.binary())),
-                                ("counts", pa.list_(pa.int64()))])
+                                ("counts", pa.list_(pa.int64())), ("turn", pa.int32())])
+            turns = (partition * spread + np.arange(rows) % spread) % rounds
             empty = lambda name, n: pa.nulls(n, schema.field(name).type)
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(block, rows), batch["doc_id"], batch["held_out"],
                  pa.array([w.tobytes() for w in words], pa.binary()), pa.array(ids, pa.binary()),
-                 empty("vocabulary", rows), empty("counts", rows)], schema=schema)
+                 empty("vocabulary", rows), empty("counts", rows), pa.array(turns, pa.int32())],
+                schema=schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(block, 1), *(empty(c, 1) for c in schema.names[1:5]),
                  pa.array([list(number)], schema.field("vocabulary").type),
-                 pa.array([counts], schema.field("counts").type)], schema=schema)
+                 pa.array([counts], schema.field("counts").type), pa.array(turns[:1], pa.int32())],
+                schema=schema)
 
-    return stored(documents.mapInArrow(encode, _ENCODED), "encoded")
+    return stored(documents.mapInArrow(encode, _ENCODED), "encoded", "turn")
 
 
 def _id_counts(training: DataFrame) -> np.ndarray:
@@ -90,7 +101,6 @@ def _trained(training: DataFrame, classes: Classes, rounds: int,
     receives about the square root of the number of tasks.
     """
     weights = fresh(classes)
-    part = F.pmod(F.xxhash64("block", "doc_id", "ids"), F.lit(rounds))
     tasks = max(1, round(training.count() / rounds / replica_rows))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +129,7 @@ def _trained(training: DataFrame, classes: Classes, rounds: int,
 
     kind = "weights binary, rows long"
     for turn in range(rounds):
-        learnt = training.where(part == turn).select("ids").repartition(tasks).mapInArrow(learn, kind)
+        learnt = training.where(F.col("turn") == turn).select("ids").repartition(tasks).mapInArrow(learn, kind)
         found = learnt.repartition(round(tasks ** 0.5)).mapInArrow(average, kind).collect()
         if found:
             weights = mean([(bytes(row["weights"]), row["rows"]) for row in found])
@@ -151,7 +161,8 @@ def score_documents(documents: DataFrame, held_out: Column, subwords: str, round
     ``subwords`` is the path of a word-level BPE file present on every executor. The network learns
     once from each training document, in ``rounds`` parts.
     """
-    encoded = _encoded(documents.select("doc_id", "text", held_out.alias("held_out")), subwords)
+    encoded = _encoded(documents.select("doc_id", "text", held_out.alias("held_out")), subwords,
+                       rounds)
     texts = encoded.where("words is not null")
     training = texts.where("not held_out")
     classes = Classes(_id_counts(training))
@@ -160,8 +171,9 @@ def score_documents(documents: DataFrame, held_out: Column, subwords: str, round
     def network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(weights, classes)
         for batch in batches:
-            ids = [np.frombuffer(i.as_py(), "<u2").astype(np.int32) for i in batch["ids"]]
-            scores = [scorer(ids[n:n + 200]) for n in range(0, len(ids), 200)]
+            scores = [scorer([np.frombuffer(ids.as_py(), "<u2").astype(np.int32)
+                              for ids in batch["ids"][n:n + 200]])
+                      for n in range(0, batch.num_rows, 200)]
             values = np.concatenate(scores) / np.log(10) if scores else np.empty(0)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("block", "doc_id", "held_out", "words")), pa.array(values)],
