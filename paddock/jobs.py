@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import (best, feeds, finishes, laps, pits, progress, qualifying, quality, ratings,
-                           refresh, seasons, teams, views)
+from paddock.plans import (best, feeds, finishes, history, laps, pits, progress, qualifying, quality,
+                           ratings, refresh, seasons, teams, views)
 from paddock.session import new_run_dir
 from paddock.sources import csv_dialect, ingest, release
 from paddock.sources.archive import Archive
@@ -349,6 +349,11 @@ def merge_lap_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.merge_lap_feed(_archive(spark, folder), path)
 
 
+def lap_time_history(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_dir(spark, "lap_time_history") + "/arrivals"
+    return history.lap_time_history(_archive(spark, folder), path)
+
+
 def merge_pit_stop_feed(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "merge_pit_stop_feed") + "/stops"
     return feeds.merge_pit_stop_feed(_archive(spark, folder), path)
