@@ -150,8 +150,8 @@ def _word_counts(encoded: DataFrame) -> tuple[DataFrame, int, int]:
     return counted.select("block", "at", "count"), total, distinct
 
 
-def score_documents(documents: DataFrame, held_out: Column, subwords: str, rounds: int = 32,
-                    replica_rows: int = 1000) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, subwords: str, rounds: int = 16,
+                    replica_rows: int = 500) -> DataFrame:
     """Word and network scores for every row of ``documents(doc_id, text)``.
 
     Learns from the rows where ``held_out`` is false. Returns ``doc_id, held_out, n_tokens`` (words
