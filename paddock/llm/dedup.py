@@ -16,8 +16,17 @@ from paddock.llm.shingles import in_groups, similarities, similarity
 from paddock.llm.tables import stored
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``id, doc``: every row as it is, under a number of its own.
+
+    The table is written, because the numbers would change if it were worked out again.
+    """
+    return stored(documents.select(F.monotonically_increasing_id().alias("id"),
+                                   F.struct("*").alias("doc")), "numbered")
+
+
 def _keyed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id, copy, size, keys``: each text's digest, bytes and the band keys of its signature."""
+    """``id, copy, size, keys``: each text's digest, bytes and the band keys of its signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [band_keys(signatures(group, bands * rows), rows).view(np.int64)
@@ -25,10 +34,11 @@ def _keyed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
             flat = np.concatenate([k.ravel() for k in keys]) if keys else np.empty(0, np.int64)
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * bands
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["copy"], pc.binary_length(batch["text"]).cast(pa.int64()),
-                 pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "copy", "size", "keys"])
+                [batch["id"], batch["copy"], pc.binary_length(batch["text"]).cast(pa.int64()),
+                 pa.ListArray.from_arrays(offsets, flat)], names=["id", "copy", "size", "keys"])
 
-    return texts.mapInArrow(sign, "doc_id long, copy binary, size long, keys array<long>")
+    return (texts.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary"))))
+            .mapInArrow(sign, "id long, copy binary, size long, keys array<long>"))
 
 
 def _buckets(distinct: DataFrame) -> DataFrame:
@@ -46,7 +56,7 @@ def _buckets(distinct: DataFrame) -> DataFrame:
     return stored(shared.join(hubs, "key").select("key", "id", "size", "hub"), "hubs")
 
 
-def _missed(buckets: DataFrame, roots: DataFrame, named: DataFrame, texts: DataFrame, least: float,
+def _missed(buckets: DataFrame, roots: DataFrame, texts: DataFrame, least: float,
             block_rows: int = 512, block_bytes: int = 8_000_000) -> DataFrame:
     """Links ``a, b`` between texts of a bucket that comparing with its hub left apart.
 
@@ -83,18 +93,16 @@ def _missed(buckets: DataFrame, roots: DataFrame, named: DataFrame, texts: DataF
         "key", own("lefts").alias("i"), every("rights").alias("j"), "id", "root",
         F.lit(True).alias("apart")).union(members.select(
             "key", every("lefts").alias("i"), own("rights").alias("j"), "id", "root", F.lit(False)))
-    return (dealt.join(_texts_of(members.select("id"), named, texts), "id")
+    return (dealt.join(_texts_of(members.select("id"), texts), "id")
             .groupBy("key", "i", "j").applyInArrow(compare, "a long, b long"))
 
 
-def _texts_of(ids: DataFrame, named: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id, text`` of the distinct texts that ``ids`` names."""
-    return stored(texts.join(named.join(ids.distinct(), "id", "left_semi"), "copy")
-                  .dropDuplicates(["id"]).select("id", "text"), "compared")
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts(id, text)`` that ``ids`` names."""
+    return stored(texts.join(ids.distinct(), "id", "left_semi"), "compared")
 
 
-def _verified(pairs: DataFrame, named: DataFrame, texts: DataFrame,
-              least: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts are at least ``least`` similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +110,31 @@ def _verified(pairs: DataFrame, named: DataFrame, texts: DataFrame,
             yield batch.select(["a", "b"]).filter(pa.array(
                 [similarity(x.as_py(), y.as_py()) >= least for x, y in both], pa.bool_()))
 
-    needed = _texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), named, texts)
+    needed = _texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), texts)
     side = lambda x: needed.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long"))
 
 
+def _classes(numbered: DataFrame, least: float, bands: int, rows: int) -> DataFrame:
+    """``id, doc_id, root`` for every numbered row; rows of one class share a ``root``."""
+    texts = numbered.select("id", F.coalesce("doc.text", F.lit("")).alias("text"))
+    keyed = stored(_keyed(texts, bands, rows), "signatures")
+    # One row stands for all that repeat its text, so a common text is fetched and compared once.
+    distinct = stored(keyed.dropDuplicates(["copy"]), "distinct")
+    buckets = _buckets(distinct)
+    # Most links are found with few pairs, everyone with the hubs; the rest is left to compare.
+    pairs = stored(buckets.where("id != hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
+    roots = components(stored(_verified(pairs, texts, least), "links"))
+    missed = stored(_missed(buckets, roots, texts, least), "missed-links")
+    roots = components(roots.toDF("a", "b").union(missed))
+    found = distinct.select("id", "copy").join(roots.withColumnRenamed("node", "id"), "id", "left")
+    return (keyed.select("id", "copy")
+            .join(found.select("copy", F.coalesce("root", "id").alias("root")), "copy")
+            .join(numbered.select("id", "doc.doc_id"), "id").select("id", "doc_id", "root"))
+
+
 def near_duplicates(documents: DataFrame, least: float = 0.8, bands: int = 26,
                     rows: int = 5) -> DataFrame:
     """``doc_id, class_id`` for every row of ``documents(doc_id, text)``.
@@ -118,23 +145,20 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, bands: int = 26,
     take part, and give a null class only where no row of the class has one. Two texts at 0.8
     share one of the 26 bands of 5 registers with a probability above 0.9999.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("copy"),
-                             text.alias("text"))
-    keyed = stored(_keyed(texts, bands, rows), "signatures")
-    # Each distinct text gets a number, which is shorter to move than its digest.
-    distinct = stored(keyed.dropDuplicates(["copy"]).select(
-        F.monotonically_increasing_id().alias("id"), "copy", "size", "keys"), "distinct")
-    named = distinct.select("id", "copy")
-    texts, buckets = texts.drop("doc_id"), _buckets(distinct)
-    # Most links are found with few pairs, everyone with the hubs; the rest is left to compare.
-    pairs = stored(buckets.where("id != hub").select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
-    roots = components(stored(_verified(pairs, named, texts, least), "links"))
-    missed = stored(_missed(buckets, roots, named, texts, least), "missed-links")
-    roots = components(roots.toDF("a", "b").union(missed))
-    found = named.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "copy", F.coalesce("root", "id").alias("root"))
-    rooted = keyed.select("doc_id", "copy").join(found, "copy").select("doc_id", "root")
+    rooted = _classes(_numbered(documents.select("doc_id", "text")), least, bands, rows)
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(classes, "root").select("doc_id", "class_id")
+
+
+def one_of_each(documents: DataFrame, least: float = 0.8, bands: int = 26,
+                rows: int = 5) -> DataFrame:
+    """One row of ``documents`` for each class of exact and near copies, columns as they are.
+
+    Classes are those of ``near_duplicates``. The row with the smallest doc_id stays, or any one
+    where no row has a doc_id. Repeated rows, rows without a doc_id and different texts under the
+    same doc_id are told apart, so every class keeps exactly one row.
+    """
+    numbered = _numbered(documents)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "id"))["id"]
+    kept = _classes(numbered, least, bands, rows).groupBy("root").agg(first.alias("id"))
+    return numbered.join(kept, "id", "left_semi").select("doc.*")
