@@ -19,12 +19,8 @@ def well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies: the one with the smallest id.
-
-    Rows without an id can't be told apart by name and all stay.
-    """
-    copies = dedup.near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of exact and near copies: the one with the smallest id."""
+    return dedup.one_of_each(docs)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
