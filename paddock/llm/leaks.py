@@ -69,16 +69,30 @@ class HammingIndex:
         return found
 
 
+def _joined(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of ``length`` word hashes."""
+    runs = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for n in range(length if len(runs) else 0):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[n:n + len(runs)]
+    return runs
+
+
 class Benchmark:
-    """Fingerprints and weighted shingles of benchmark items."""
+    """Fingerprints and weighted shingles of benchmark items.
+
+    Items of fewer than five words have no shingle; they are found word for word.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
         words, ends = word_hashes([text for _, text in items])
         self.items = []
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         self.found: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
         for (item_id, _), start, end in zip(items, [0, *ends], ends):
-            if end - start >= WIDTH:
-                own = words[start:end]
+            own = words[start:end]
+            if 0 < len(own) < WIDTH:
+                self.short[len(own)][int(_joined(own, len(own))[0])].append(item_id)
+            elif len(own):
                 self.items.append((item_id, len(own), Counter(self._shingles(own))))
                 # An edit inside costs about five shingles and one at an end a single shingle, so
                 # a passage that is still similar has fewer edits than windows: one stays whole.
@@ -87,6 +101,7 @@ class Benchmark:
         self.index = {size: (HammingIndex(np.array(prints, np.uint64)), places)
                       for size, (prints, places) in self.found.items()}
         del self.found
+        self.short = {size: dict(items) for size, items in self.short.items()}
         # A shingle that many items share says less about any of them.
         self.weight = {s: 1 / n for s, n in Counter(
             s for _, _, own in self.items for s in own).items()}
@@ -127,6 +142,13 @@ class Benchmark:
                 alike = self.similarity(item, words[start:min(start + length, ends[text])])
                 if alike >= least and alike > best[text].get(item_id, (0, 0))[1]:
                     best[text][item_id] = (start - int(starts[text]), alike)
+        for size, items in self.short.items():
+            runs = _joined(words, size)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))).tolist():
+                text = int(np.searchsorted(ends, at, "right"))
+                if at + size <= ends[text]:
+                    for item_id in items[int(runs[at])]:
+                        best[text].setdefault(item_id, (at - int(starts[text]), 1.0))
         return [[(i, s, a) for i, (s, a) in sorted(found.items(), key=str)] for found in best]
 
 
@@ -144,8 +166,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.8,
     """``doc_id, item_id, first_word, similarity`` for each benchmark item found in a document.
 
     A passage counts if its five-word shingles and the item's have a weighted Jaccard similarity of
-    ``least`` or more; the best passage per item is returned. Items of fewer than five words have
-    no shingle and are not searched for. Null texts hold nothing.
+    ``least`` or more; the best passage per item is returned. Items of fewer than five words count
+    where they stand word for word. Null texts hold nothing, and items without a word are in none.
     """
     schema = "doc_id long, item_id long, first_word long, similarity double"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,9 +19,9 @@ NOTICES = [
     ("mit", "mit license", "Released under the MIT License."),
     ("mit", "permission is hereby granted free of charge",
      "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-     "and associated documentation files, to deal in the Software without restriction, including "
-     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-     "and/or sell copies of the Software"),
+     "and associated documentation files (the \"Software\"), to deal in the Software without "
+     "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+     "distribute, sublicense, and/or sell copies of the Software"),
     ("apache-2.0", "apache license", "Licensed under the Apache License, Version 2.0"),
     ("gpl", "general public license",
      "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -40,6 +41,21 @@ NOTICES = [
      "This is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "cc by sa", "Licensed under CC BY-SA 4.0"),
+    ("agpl", "affero general public license", "under the GNU Affero General Public License"),
+    ("agpl", "affero general public license",
+     "under the terms of the GNU Affero General Public License as published by the Free Software "
+     "Foundation"),
+    ("lgpl", "lesser general public license",
+     "under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation"),
+    ("epl-2.0", "eclipse public license",
+     "made available under the terms of the Eclipse Public License 2.0"),
+    ("zlib", "as is without any express or implied warranty",
+     "This software is provided 'as-is', without any express or implied warranty. In no event will "
+     "the authors be held liable for any damages arising from the use of this software."),
+    ("bsl-1.0", "any person or organization obtaining a copy",
+     "Permission is hereby granted, free of charge, to any person or organization obtaining a copy "
+     "of the software and accompanying documentation covered by this license"),
 ]
 
 # ASCII letters become small, other ASCII but digits becomes a space, the rest stays.
@@ -55,10 +71,10 @@ class NoticeIndex:
     """Where each notice has its words, and how rare the words are among documents."""
 
     def __init__(self, notices: list[tuple[str, str, str]], rarity: dict[bytes, float],
-                 least: float = 0.8):
+                 least: float = 0.8, shift: int = 4):
         self.notices = [(label, b" " + b" ".join(words_of(key)) + b" ", words_of(text))
                         for label, key, text in notices]
-        self.least, self.places = least, defaultdict(list)
+        self.least, self.shift, self.places = least, shift, defaultdict(list)
         for n, (_, _, words) in enumerate(self.notices):
             # Two more words than may differ, so that two at least are found in their places.
             rarest = set(sorted(set(words), key=lambda w: (-rarity.get(w, 0), w))
@@ -68,23 +84,39 @@ class NoticeIndex:
                     self.places[word].append((n, at))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
-        """Labels of the notices found in ``words``, each with its best share of equal words.
+        """Labels of the notices found in ``words``, each with its best share of words in order.
 
         Each notice's rarest words vote, wherever the text has them, for the place where the notice
-        would start; a place counts once its words match and the notice's key words stand there.
+        would start. Words that were put in or left out move later votes, so places up to ``shift``
+        words apart count together. A place is taken once enough of the notice's words follow there
+        in order, its key words among them.
         """
         known = self.places.keys() & set(words)
         votes = Counter((n, at - place) for at, word in enumerate(words) if word in known
                         for n, place in self.places[word])
+        line = b" " + b" ".join(words) + b" " if votes else b""
+        present = {n for n in {n for n, _ in votes} if self.notices[n][1] in line}
+        places = sorted(place for place in votes if place[0] in present)
         found: dict[str, float] = {}
-        for (n, start), count in votes.items():
-            label, key, notice = self.notices[n]
-            if count < 2 or start < 0:
+        compared = set()
+        end, count = 0, 0
+        for at, (n, start) in enumerate(places):
+            # The votes for this place and for those that follow within reach.
+            while end < len(places) and places[end] <= (n, start + self.shift):
+                count += votes[places[end]]
+                end += 1
+            enough, (label, key, notice) = count >= 2, self.notices[n]
+            count -= votes[places[at]]
+            if not enough or found.get(label) == 1:
                 continue
-            there = words[start:start + len(notice)]
-            share = sum(a == b for a, b in zip(there, notice)) / len(notice)
-            if share >= self.least and key in b" " + b" ".join(there) + b" ":
-                found[label] = max(share, found.get(label, 0))
+            there = words[max(start, 0):max(start + len(notice) + self.shift, 0)]
+            passage = b" " + b" ".join(there) + b" "
+            if key in passage and (n, passage) not in compared:
+                compared.add((n, passage))
+                blocks = SequenceMatcher(None, notice, there, False).get_matching_blocks()
+                share = sum(block.size for block in blocks) / len(notice)
+                if share >= self.least:
+                    found[label] = max(share, found.get(label, 0))
         return found
 
 
@@ -112,8 +144,10 @@ def _phrases(words: list[bytes]) -> list[tuple[int, int, str]]:
     line, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
         at = line.find(b" " + phrase + b" ")
+        word = counted = 0
         while at >= 0:
-            found.append((line.count(b" ", 0, at), phrase.count(b" ") + 1, label))
+            word, counted = word + line.count(b" ", counted, at), at
+            found.append((word, phrase.count(b" ") + 1, label))
             at = line.find(b" " + phrase + b" ", at + 1)
     return sorted(found)
 

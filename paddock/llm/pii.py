@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,25 +63,30 @@ def identifiers(text: str) -> list[Span]:
     return sorted(found)
 
 
+Edit = tuple[int, int, str]  # start, end, what stands there instead
+
+
+def matches(pattern: str, rewrite: Callable[[re.Match], str]) -> Callable[[str], Iterator[Edit]]:
+    """Edits that rewrite every match of ``pattern``."""
+    compiled = re.compile(pattern)
+    return lambda text: ((m.start(), m.end(), rewrite(m)) for m in compiled.finditer(text))
+
+
 class Transducer:
-    """Rewrites the matches of a pattern and can map places in the result back to the source."""
+    """Applies edits to a text and can map places in the result back to the source."""
 
-    def __init__(self, pattern: str, rewrite: Callable[[re.Match], str]):
-        self.pattern, self.rewrite = re.compile(pattern), rewrite
+    def __init__(self, edits: Callable[[str], Iterator[Edit]]):
+        self.edits = edits
 
     def run(self, text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
         # Each piece is kept as its place in the result, in the source, and its source length
         # where it was rewritten (None where it was copied).
         out, pieces, made, done = [], [(0, 0, None)], 0, 0
-        for match in self.pattern.finditer(text):
-            new = self.rewrite(match)
-            if new == match[0]:
-                continue
-            made += match.start() - done
-            pieces += [(made, match.start(), match.end() - match.start()),
-                       (made + len(new), match.end(), None)]
-            out += [text[done:match.start()], new]
-            made, done = made + len(new), match.end()
+        for start, end, new in self.edits(text):
+            made += start - done
+            pieces += [(made, start, end - start), (made + len(new), end, None)]
+            out += [text[done:start], new]
+            made, done = made + len(new), end
         places = [piece[0] for piece in pieces]
 
         def source(start: int, end: int) -> tuple[int, int]:
@@ -106,20 +112,55 @@ def _plain(match: re.Match) -> str:
 
 _ONE = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _AT, _DOT = r"(?:at|@|arroba)", r"(?:dot|\.|punkt|punto|point)"
-# Last parts of host names that make a bare "at ... dot ..." an address and not a sentence.
-_ENDING = "(?:com|org|net|edu|gov|info|io|eu|uk|us|de|fr|es|it|nl|ch|at)"
-_BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
+_BRACKETED = r"(?<!\s)\s*+[\[({{<]\s*+{}\s*+[\])}}>]\s*+"
+# Last parts of host names that make a bare "at ... dot ..." an address and not a sentence: common
+# ones, and countries' two letters unless they are an English word. "Dot com" may name an era too.
+_ENDING = re.compile(
+    r"(?i)(?:com|org|net|edu|gov|mil|int|info|biz|name|app|dev|"
+    r"(?!am|an|as|be|by|do|go|he|if|in|is|me|my|no|of|on|or|so|to|up|we)[a-z]{2})\.*")
+_ERA = re.compile(r"(?i)\s+(?:bubble|boom|bust|crash|era|stocks?|compan(?:y|ies)|start-?ups?)\b")
+_WORD = r"[A-Za-z0-9._%+-]++"
+_JOINT = r"(?:\s++(?:at|dot)\s++|@)"
+_CHAIN = re.compile(rf"(?i)(?<![A-Za-z0-9._%+-]){_WORD}(?:{_JOINT}{_WORD})++")
+_JOINTS = re.compile(f"(?i){_JOINT}")
+
+
+def _spoken(text: str) -> Iterator[Edit]:
+    """Edits that put ``@`` and dots into addresses like "first dot last at host dot org".
+
+    Words joined by "at" and "dot" are taken as one chain, so each is looked at once. An "at" counts
+    if the words after it end like a host name; the words before it, back to the address before,
+    are the name.
+    """
+    for chain in _CHAIN.finditer(text):
+        joints = [(j.start(), j.end(), j[0].strip().lower())
+                  for j in _JOINTS.finditer(text, chain.start(), chain.end())]
+        ends = [start for start, _, _ in joints[1:]] + [chain.end()]
+        free = 0  # the first joint that no address has taken
+        ats = [n for n, joint in enumerate(joints) if joint[2] != "dot"]
+        for at, following in zip(ats, [*ats[1:], len(joints)]):
+            last = next((n for n in range(following - 1, at, -1)
+                         if _ENDING.fullmatch(text, joints[n][1], ends[n])
+                         and not _ERA.match(text, ends[n])), None)
+            if last is None and joints[at][2] == "at":
+                free = at + 1
+                continue
+            last = following - 1 if last is None else last
+            for start, end, kind in joints[free:last + 1]:
+                if kind != "@":
+                    yield start, end, "." if kind == "dot" else "@"
+            free = last + 1
+
+
 STEPS = [
     # Zero-width characters and soft hyphens are dropped, look-alikes become Latin.
-    Transducer("[\u200b-\u200d\u2060\ufeff\u00ad\uff01-\uff5e" + "".join(LOOKALIKES) + "]", _plain),
-    Transducer(rf"(?i)\b{_ONE}(?:[ ,.-]+{_ONE}){{5,}}\b", _digits),
+    Transducer(matches("[\u200b-\u200d\u2060\ufeff\u00ad\uff01-\uff5e" + "".join(LOOKALIKES) + "]",
+                       _plain)),
+    Transducer(matches(rf"(?i)\b{_ONE}(?:[ ,.-]+{_ONE}){{5,}}\b", _digits)),
     # "name [at] host (dot) org", and "name at host dot org" only as a whole.
-    Transducer("(?i)" + _BRACKETED.format(_AT), lambda m: "@"),
-    Transducer("(?i)" + _BRACKETED.format(_DOT), lambda m: "."),
-    Transducer(r"(?i)(?<=[\w%+-])\s+at\s+(?=[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+)*\s+dot\s+"
-               rf"{_ENDING}\b)", lambda m: "@"),
-    Transducer(r"(?i)(?<=@)[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+)+",
-               lambda m: re.sub(r"(?i)\s+dot\s+", ".", m[0])),
+    Transducer(matches("(?i)" + _BRACKETED.format(_AT), lambda m: "@")),
+    Transducer(matches("(?i)" + _BRACKETED.format(_DOT), lambda m: ".")),
+    Transducer(_spoken),
 ]
 # What a text must hold for a step to matter: an odd character, a bracketed or bare "dot" or "at",
 # or digit words in a row. Patterns that start with plain letters are searched for fastest.
@@ -148,8 +189,9 @@ def disguised_identifiers(text: str) -> list[Span]:
 def all_identifiers(text: str) -> tuple[list[Span], list[Span]]:
     """The plain identifiers, and those with the disguised ones that overlap none of them."""
     plain = identifiers(text)
-    more = [s for s in disguised_identifiers(text)
-            if not any(s[0] < end and start < s[2] for start, _, end in plain)]
+    # The furthest end of the plain ones up to each, so that one lookup tells of an overlap.
+    starts, ends = [start for start, _, _ in plain], [0, *accumulate((s[2] for s in plain), max)]
+    more = [s for s in disguised_identifiers(text) if ends[bisect_left(starts, s[2])] <= s[0]]
     return plain, sorted(plain + more)
 
 

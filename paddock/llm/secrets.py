@@ -55,12 +55,27 @@ def window_entropy(string: Column, width: int = WINDOW) -> Column:
                   ).otherwise(0.0)
 
 
+def _reaches(string: Column, bits: Column) -> Column:
+    """Whether any window of ``string`` has an entropy of ``bits`` or more.
+
+    The string is cut into short pieces that overlap by a window less one character, so each window
+    lies in one of them, and the search ends at the first that reaches ``bits``. Pieces with too
+    few different characters are passed over.
+    """
+    pieces = F.regexp_extract_all(
+        string, F.lit(rf"(?s)(?=(.{{1,{2 * WINDOW - 1}}})).{{1,{WINDOW}}}"), F.lit(1))
+    kinds = lambda piece: F.size(F.array_distinct(F.split(piece, "")))
+    return F.exists(pieces, lambda piece: F.when(
+        F.log2(kinds(piece).cast("double")) >= bits, window_entropy(piece) >= bits).otherwise(False))
+
+
 def _random(string: Column) -> Column:
     needed = F.lit(CLASS_ENTROPY[-1][1])
     for pattern, bits in reversed(CLASS_ENTROPY[:-1]):
         needed = F.when(string.rlike(pattern), bits).otherwise(needed)
     mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
-    return mixed & ~string.rlike(ALLOWED) & (window_entropy(string) >= needed)
+    return F.when(mixed & ~string.rlike(ALLOWED), let(needed, lambda bits: _reaches(string, bits))
+                  ).otherwise(False)
 
 
 def _matches(text: Column, kind: int, pattern: str, keep) -> Column:
@@ -99,13 +114,6 @@ def secret_spans(text: Column) -> Column:
         _matches(text, 2, HEX, every), _matches(text, 3, CANDIDATE, _random)))
 
 
-def spans_text(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, comma-joined."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-
-
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` for every row of ``documents``; null text has no spans."""
     found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -113,7 +121,10 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 
 def masked(text: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with ``mask`` in place of each secret; overlapping spans are masked once."""
+    """``text`` with ``mask`` in place of each secret; overlapping spans are masked once.
+
+    Null text stays null.
+    """
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask)))

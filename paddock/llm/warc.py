@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,23 +25,31 @@ INDEX_SCHEMA = ("page_id long, url string, record_type string, refers_to long, d
                 "payload_bytes long, file string, offset long, length long")
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, digest string, "
                  "payload_bytes long, payload binary")
-_URN = "urn:page:"
 
 
-def _member(row: dict) -> bytes:
-    """One record as a gzip member of its own, so that it can be read without its neighbours."""
+def _member(row: dict, date: str) -> bytes:
+    """One record as a gzip member of its own, so that it can be read without its neighbours.
+
+    Pages may share an id or have none, so each record gets an id of its own, and page ids stand in
+    fields beside it.
+    """
+    # Spaces, line breaks and other characters that would break a header line are escaped.
+    escaped = lambda url: quote(url, safe="!#$%&'()*+,/:;=?@[]~")
     head = [b"WARC/1.1", f"WARC-Type: {row['record_type']}".encode(),
-            f"WARC-Record-ID: <{_URN}{'' if row['page_id'] is None else row['page_id']}>".encode()]
+            f"WARC-Record-ID: <{uuid.uuid4().urn}>".encode(), f"WARC-Date: {date}".encode()]
+    if row["page_id"] is not None:
+        head.append(f"X-Page-ID: {row['page_id']}".encode())
     if row["url"] is not None:
-        # Spaces, line breaks and other characters that would break a header line are escaped.
-        uri = quote(row["url"], safe="!#$%&'()*+,/:;=?@[]~")
-        head.append(f"WARC-Target-URI: {uri}".encode())
+        head.append(f"WARC-Target-URI: {escaped(row['url'])}".encode())
     head += [f"WARC-Payload-Digest: sha256:{row['digest']}".encode(),
              f"X-Payload-Length: {row['payload_bytes']}".encode()]
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     if row["record_type"] == "revisit":
-        head += [f"WARC-Refers-To: <{_URN}{row['refers_to']}>".encode(), b"WARC-Profile: "
+        head += [f"X-Refers-To-Page: {row['refers_to']}".encode(),
+                 f"WARC-Refers-To-Date: {date}".encode(), b"WARC-Profile: "
                  b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        if row["refers_to_url"] is not None:
+            head.append(f"WARC-Refers-To-Target-URI: {escaped(row['refers_to_url'])}".encode())
     else:
         block += row["payload"].encode()
     head += [b"Content-Type: application/http; msgtype=response",
@@ -58,20 +67,23 @@ def write_archives(pages: DataFrame, smallest_revisit: int = 100,
     that refer to it; rows that repeat that page_id are responses too. Rows without a page_id are
     archived, and are revisits where their payload has a response with a page_id. Archives go to
     the shared folder; each task starts a new one at ``archive_bytes``. What a lost task had
-    written is never indexed.
+    written is never indexed. All records carry the time of this call as their date.
     """
     folder = new_run_dir(pages.sparkSession, "warc")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"),
                         F.sha2(payload.cast("binary"), 256).alias("digest"),
                         F.octet_length(payload).cast("long").alias("payload_bytes"))
     first = (rows.where(F.col("payload_bytes") >= smallest_revisit).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+             .agg(F.min("page_id").alias("first"), F.min_by("url", "page_id").alias("first_url"),
+                  F.count("*").alias("copies"))
              .where("copies > 1").drop("copies"))
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     typed = rows.join(first, "digest", "left").select(
         "page_id", "url", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("first")).alias("refers_to"), "digest", "payload_bytes",
+        F.when(revisit, F.col("first")).alias("refers_to"),
+        F.when(revisit, F.col("first_url")).alias("refers_to_url"), "digest", "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +98,9 @@ def write_archives(pages: DataFrame, smallest_revisit: int = 100,
                         out.close()
                     name, at = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
-                record = _member(row)
+                record = _member(row, date)
                 out.write(record)
-                del row["payload"]
+                del row["payload"], row["refers_to_url"]
                 index.append(row | {"file": f"{folder}/{name}", "offset": at,
                                     "length": len(record)})
                 at += len(record)
@@ -121,11 +133,11 @@ def _ranges(rows: Iterator[dict], gap: int, most: int) -> Iterator[list[dict]]:
 def _record(data: bytes) -> dict:
     head, _, block = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    urn = lambda name: int(x) if (x := fields.get(name, "")[len(_URN) + 1:-1]) else None
+    page = lambda name: int(fields[name]) if name in fields else None
     block = block[:int(fields["Content-Length"])]
     kind = fields["WARC-Type"]
-    return {"page_id": urn("WARC-Record-ID"), "record_type": kind,
-            "refers_to": urn("WARC-Refers-To"),
+    return {"page_id": page("X-Page-ID"), "record_type": kind,
+            "refers_to": page("X-Refers-To-Page"),
             "digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
             "payload_bytes": int(fields["X-Payload-Length"]),
             "payload": block.partition(b"\r\n\r\n")[2] if kind == "response" else None}
