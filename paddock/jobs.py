@@ -322,6 +322,10 @@ def race_running_order(spark: SparkSession, folder: str) -> DataFrame:
     return progress.running_order(_archive(spark, folder))
 
 
+def race_overtakes(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.race_overtakes(_archive(spark, folder))
+
+
 def race_stints(spark: SparkSession, folder: str) -> DataFrame:
     return progress.race_stints(_archive(spark, folder))
 

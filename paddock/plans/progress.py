@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right, insort
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -36,6 +39,63 @@ def running_order(a: Archive) -> DataFrame:
         (F.col("elapsed_ms") - F.lag("elapsed_ms").over(order)).alias("gap_ahead_ms"))
 
 
+def passes_made(before: list[int], after: list[int]) -> list[int]:
+    """For each entry, how many others were ahead of it ``before`` and are behind it ``after``.
+
+    Smaller is ahead, and equal times are neither. Entries are taken in their earlier order, and the
+    later times of those ahead are kept sorted, so nobody is compared with everybody.
+    """
+    made, ahead = [0] * len(before), []
+    for _, level in groupby(sorted(range(len(before)), key=before.__getitem__), before.__getitem__):
+        level = list(level)
+        for n in level:
+            made[n] = len(ahead) - bisect_right(ahead, after[n])
+        for n in level:
+            insort(ahead, after[n])
+    return made
+
+
+def race_overtakes(a: Archive, laps_together: int = 16) -> DataFrame:
+    """How often each driver passed others and was passed, on the track and through pit stops.
+
+    A driver passes another on a lap if the elapsed time was the larger one after the lap before and
+    is the smaller one after it. If either of them stopped on one of those two laps, it counts as a
+    pit pass. Races without any stop are left out, and drivers without a pass have zeros. Tasks get
+    ``laps_together`` laps of one race at a time, so a long race is spread over many.
+    """
+    driven = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    stops = valid_stops(a).select("race_id", "driver_id", "lap")
+    pitted = stops.select("race_id", "driver_id", F.explode(F.array("lap", F.col("lap") + 1))
+                          .alias("lap")).distinct().withColumn("pitted", F.lit(True))
+    laps = (running_order(a).join(stops.select("race_id").distinct(), "race_id", "left_semi")
+            .withColumn("before", F.lag("elapsed_ms").over(driven))
+            .join(pitted, ["race_id", "driver_id", "lap"], "left")
+            .select("race_id", "driver_id", "lap", "before", F.col("elapsed_ms").alias("after"),
+                    F.coalesce("pitted", F.lit(False)).alias("pitted"),
+                    F.floor(F.col("lap") / laps_together).alias("part")))
+
+    columns = ["track_passes", "track_losses", "pit_passes", "pit_losses"]
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        before, after = rows["before"].fillna(-1).to_numpy("int64"), rows["after"].to_numpy()
+        lap, on_track = rows["lap"].to_numpy(), ~rows["pitted"].to_numpy(bool)
+        tally = np.zeros((len(rows), 4), "int64")
+        for own in np.unique(lap[before >= 0]):
+            everyone = np.flatnonzero((lap == own) & (before >= 0))
+            for group, column in ((everyone[on_track[everyone]], 0), (everyone, 2)):
+                times = before[group], after[group]
+                tally[group, column] = passes_made(*(t.tolist() for t in times))
+                # Seen from behind, being passed is passing.
+                tally[group, column + 1] = passes_made(*((-t).tolist() for t in times))
+        tally[:, 2:] -= tally[:, :2]
+        passes = rows[["race_id", "driver_id"]].assign(**dict(zip(columns, tally.T)))
+        return passes.groupby(["race_id", "driver_id"], as_index=False).sum()
+
+    return (laps.groupBy("race_id", "part").applyInPandas(
+        count, "race_id long, driver_id long, " + ", ".join(f"{c} long" for c in columns))
+        .groupBy("race_id", "driver_id").agg(*[F.sum(c).alias(c) for c in columns]))
+
+
 def race_stints(a: Archive, fences: DataFrame | None = None) -> DataFrame:
     """Each driver's stints between pit stops, in every race with a stop.
 
@@ -131,6 +191,23 @@ SELECT race_id, driver_id, lap, elapsed_ms, row_number() OVER o AS place,
        elapsed_ms - lag(elapsed_ms) OVER o AS gap_ahead_ms
 FROM e WHERE nth = lap WINDOW o AS (PARTITION BY race_id, lap ORDER BY elapsed_ms, driver_id)"""
 
+RACE_OVERTAKES_SQL = f"""WITH {VALID_STOPS_CTE}, o AS ({RUNNING_ORDER_SQL}),
+e AS (SELECT o.race_id, o.driver_id, o.lap, p.elapsed_ms AS before, o.elapsed_ms AS after,
+             EXISTS (SELECT 1 FROM vs WHERE vs.race_id = o.race_id AND vs.driver_id = o.driver_id
+                     AND vs.lap IN (o.lap - 1, o.lap)) AS pitted
+      FROM o JOIN o p ON p.race_id = o.race_id AND p.driver_id = o.driver_id AND p.lap = o.lap - 1),
+passes AS (SELECT a.race_id, a.driver_id AS winner, b.driver_id AS loser, a.pitted OR b.pitted AS pit
+           FROM e a JOIN e b ON a.race_id = b.race_id AND a.lap = b.lap
+                            AND a.before > b.before AND a.after < b.after),
+sides AS (SELECT race_id, winner AS driver_id, NOT pit AS tp, false AS tl, pit AS pp, false AS pl
+          FROM passes UNION ALL
+          SELECT race_id, loser, false, NOT pit, false, pit FROM passes UNION ALL
+          SELECT race_id, driver_id, false, false, false, false FROM o
+          WHERE lap = 1 AND race_id IN (SELECT race_id FROM vs))
+SELECT race_id, driver_id, count(*) FILTER (tp) AS track_passes, count(*) FILTER (tl) AS track_losses,
+       count(*) FILTER (pp) AS pit_passes, count(*) FILTER (pl) AS pit_losses
+FROM sides WHERE race_id IN (SELECT race_id FROM vs) GROUP BY race_id, driver_id"""
+
 RACE_STINTS_SQL = f"""WITH {VALID_LAPS_CTE}, {LAP_FENCES_CTE}, {VALID_STOPS_CTE},
 ends AS (SELECT DISTINCT race_id, driver_id, lap FROM vs),
 s AS (SELECT vl.race_id, vl.driver_id, vl.lap, CAST(1 + count(ends.lap) AS INTEGER) AS stint,

@@ -126,3 +126,11 @@ def test_what_teammates_win_others_lose(spark, scale):
     sums = teams.teammate_comparison(a).groupBy("year", "constructor_id").sum(
         "finished_ahead", "finished_behind", "qualified_ahead", "qualified_behind").collect()
     assert sums and all(row[2] == row[3] and row[4] == row[5] for row in sums)
+
+
+def test_passes_match_a_comparison_of_all_pairs():
+    draw = np.random.default_rng(6)
+    for n in (0, 1, 2, 40):
+        before, after = draw.integers(0, 30, (2, n)).tolist()
+        assert progress.passes_made(before, after) == [
+            sum(before[b] < before[a] and after[b] > after[a] for b in range(n)) for a in range(n)]
