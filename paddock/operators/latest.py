@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,13 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str,
     aggs.append(F.max(order_col).alias(order_col))
     out = df.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *[v for v in values if v not in keys])
+
+
+def newest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """The whole row with the greatest ``order_col`` for each of ``keys``, by one sort.
+
+    For rows that already lie together by ``keys`` or some of them, and for tables in which few keys
+    repeat: rows then move as they are, and a task holds one sorted run, which it can spill.
+    """
+    newest = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    return df.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1").drop("_nth")

@@ -32,7 +32,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.latest import latest_by_key
+from paddock.operators.latest import latest_by_key, newest_rows
+from paddock.operators.lookup import SLICE, rows_named_in
 
 DELIVERY = "delivery"
 BUCKET = "bucket"
@@ -117,7 +118,8 @@ class FeedTable:
 
         ``restrict_to`` (for example a set of race ids) keeps only rows matching it on its
         columns, applied before the resolution; those columns must not change between
-        arrivals of a key (a race id is part of a lap's key).
+        arrivals of a key (a race id is part of a lap's key). Each of its values is looked up in
+        slices, so one that holds a large share of the table is spread over many tasks.
         """
         rows = self.spark.read.parquet(self._data())
         if restrict_to is not None:
@@ -125,8 +127,8 @@ class FeedTable:
                 # At most ``buckets`` small integers: the folders to list and scan.
                 wanted = [r[0] for r in restrict_to.select(self._bucket()).distinct().collect()]
                 rows = rows.where(F.col(BUCKET).isin(wanted))
-            rows = rows.select(*self.columns).join(restrict_to.distinct(), restrict_to.columns,
-                                                   "left_semi")
+            rows = rows_named_in(rows.select(*self.columns), restrict_to, self.keys)
+            return newest_rows(rows, [*self.keys, SLICE], self.order_col).select(*self.columns)
         return latest_by_key(rows.select(*self.columns), self.keys, self.order_col, self.columns)
 
     def compact(self) -> None:

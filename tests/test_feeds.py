@@ -259,3 +259,25 @@ def test_stream_team_standings_across_restarts(spark, scratch):
                                            f"{scratch}/standings", f"{scratch}/checkpoint")
     expected = constructor_standings(a).select(*TEAM_STANDINGS_COLUMNS)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_laps_of_one_race_are_read_by_many_tasks(spark, scratch):
+    # Made-up laps of a single race, as large as a table that cannot be sent to every task.
+    laps = spark.range(20_000).select(
+        F.lit(1).cast("long").alias("race_id"), F.col("id").alias("driver_id"), F.lit(1).alias("lap"),
+        F.lit(1).alias("position"), F.col("id").alias("lap_ms"),
+        F.expr("timestamp_ntz'2020-01-01 10:00:00'").alias("received_at"))
+    table = lap_table(spark, f"{scratch}/laps")
+    table.merge(laps, "all")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        sizes = [row["count"] for row in table.read(laps.select("race_id")).groupBy(
+            F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
