@@ -39,3 +39,20 @@ def test_fences_follow_late_corrections_across_restarts(spark, scratch):
         assert found[0].upper == found[0].q3 + 1.5 * (found[0].q3 - found[0].q1)
     published = fence_history(spark, paths[2]).read().orderBy("published").collect()
     assert len(published) == len(deliveries) and published[-1].n == len(values)
+
+
+def test_fences_of_one_large_race(spark, scratch):
+    # Made-up laps of a single race, joined as in a table that cannot be sent to every task.
+    laps = spark.range(30_000).selectExpr(
+        "1L AS race_id", "id AS driver_id", "1 AS lap", "1 AS position", "'x' AS time",
+        "id AS milliseconds", "timestamp_ntz'2020-01-01 10:00:00' AS received_at")
+    laps.write.parquet(f"{scratch}/source")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = stream_lap_fences(spark, f"{scratch}/source", *[
+            f"{scratch}/{name}" for name in ("laps", "sketches", "fences", "checkpoint")]).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found.n == 30_000 and close(list(range(30_000)), found.q1, 0.25)
+    assert close(list(range(30_000)), found.q3, 0.75)
