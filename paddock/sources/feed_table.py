@@ -14,8 +14,8 @@ earlier is replaced or removed.
 
 Writing a delivery costs only the delivery. Within a delivery, rows can be laid out by a hash
 bucket of one key column (``bucket_by``, the race for the timing feeds), so a reader restricted
-to some races lists and scans only their buckets. Reading resolves every key with one hash
-aggregation (map-side combined).
+to some races lists and scans only their buckets. Writing and reading each move the rows once, as
+they are, and find the latest of every key by one sort.
 
 Deliveries accumulate, so :meth:`FeedTable.compact` folds them: it writes the current state
 as the base of the next generation (``generation=<n>``) and then records the generation as
@@ -27,12 +27,13 @@ copies that collapse on read. Earlier generations stay on storage for an operato
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.latest import latest_by_key, newest_rows
+from paddock.operators.latest import newest_rows
 from paddock.operators.lookup import SLICE, rows_named_in
 
 DELIVERY = "delivery"
@@ -97,29 +98,30 @@ class FeedTable:
 
     def merge(self, delivery: DataFrame, delivery_id) -> None:
         """Merge one delivery; applying it again adds a copy that changes nothing."""
-        rows = delivery.select(*self.columns).withColumn(DELIVERY, F.lit(str(delivery_id)))
-        self._write(rows)
-
-    def _write(self, rows: DataFrame, generation: int | None = None) -> None:
-        # Rows within one delivery are reduced first, so a re-sent row is stored once.
-        rows = latest_by_key(rows, [*self.keys, DELIVERY], self.order_col,
-                             [c for c in self.columns] + [DELIVERY])
-        parts = [DELIVERY]
+        self._write(delivery.select(*self.columns), str(delivery_id))
+
+    def _write(self, rows: DataFrame, delivery: str, generation: int | None = None) -> None:
+        parts = [BUCKET] if self.bucket_by else []
         if self.bucket_by:
             rows = rows.withColumn(BUCKET, self._bucket())
-            parts.append(BUCKET)
-        # Gathering each folder's rows first gives it a few files of a good size, however many tasks
-        # ran before; sorting by the partition columns keeps one open file per task.
-        (rows.hint("rebalance", *parts).sortWithinPartitions(*parts, *self.keys).write
-         .mode("append").partitionBy(*parts).parquet(self._data(generation)))
-
-    def read(self, restrict_to: DataFrame | None = None) -> DataFrame:
+        # Dealing by ranges gives each folder a few files of a good size, however its rows are spread.
+        # Copies of a key come together, so a re-sent row is stored once.
+        rows = rows.repartitionByRange(*parts, *self.keys)
+        (newest_rows(rows, [*parts, *self.keys], self.order_col).write.mode("append")
+         .partitionBy(*parts)
+         .parquet(f"{self._data(generation)}/{DELIVERY}={quote(delivery, safe='')}"))
+
+    def read(self, restrict_to: DataFrame | None = None,
+             together: Sequence[str] | None = None) -> DataFrame:
         """The current state: one row per key, from its latest arrival.
 
         ``restrict_to`` (for example a set of race ids) keeps only rows matching it on its
         columns, applied before the resolution; those columns must not change between
         arrivals of a key (a race id is part of a lap's key). Each of its values is looked up in
         slices, so one that holds a large share of the table is spread over many tasks.
+
+        ``together`` names those of the keys by which the caller goes on grouping; rows equal in
+        them then lie in one task already.
         """
         rows = self.spark.read.parquet(self._data())
         if restrict_to is not None:
@@ -129,13 +131,14 @@ class FeedTable:
                 rows = rows.where(F.col(BUCKET).isin(wanted))
             rows = rows_named_in(rows.select(*self.columns), restrict_to, self.keys)
             return newest_rows(rows, [*self.keys, SLICE], self.order_col).select(*self.columns)
-        return latest_by_key(rows.select(*self.columns), self.keys, self.order_col, self.columns)
+        rows = rows.select(*self.columns).repartition(*(together or self.keys))
+        return newest_rows(rows, self.keys, self.order_col)
 
     def compact(self) -> None:
         """Fold every delivery of the current generation into the base of the next one."""
-        state = self.read().withColumn(DELIVERY, F.lit("base"))
+        state = self.read()
         following = self.generation() + 1
-        self._write(state, following)
+        self._write(state, "base", following)
         self.spark.createDataFrame([(following,)], "generation int").write.mode("append") \
             .parquet(f"{self.path}/{GENERATIONS}")
         self._generation = following

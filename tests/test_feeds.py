@@ -281,3 +281,20 @@ def test_laps_of_one_race_are_read_by_many_tasks(spark, scratch):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
+def _steps(df) -> str:
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_reading_moves_every_arrival_once_as_it_is(spark, scratch):
+    table = lap_table(spark, f"{scratch}/laps")
+    table.merge(_feed(spark), "a delivery/with any: name")
+    steps = _steps(table.read())
+    assert steps.count("Exchange") == 1 and "Aggregate" not in steps
+    assert rows_of(table.read()) == _expected(_feed(spark))
