@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.plans.feeds import LAP_KEYS
+from paddock.plans.feeds import LAP_COLUMNS, LAP_KEYS
 from paddock.sources.archive import Archive
 from paddock.sources.feed_table import FeedTable
 
 
 def arrival_table(spark, path: str) -> FeedTable:
     """Every row that the lap feed ever delivered, once, laid out by race bucket."""
-    return FeedTable(spark, path, [*LAP_KEYS, "valid_from"], "received_at",
-                     [*LAP_KEYS, "valid_from", "position", "lap_ms", "received_at"],
+    return FeedTable(spark, path, [*LAP_KEYS, "received_at"], "received_at", LAP_COLUMNS,
                      bucket_by="race_id")
 
 
@@ -23,22 +22,23 @@ def merge_lap_history(feed: DataFrame, path: str, delivery_id="archive") -> Data
     Deliveries may come in any order and more than once.
     """
     table = arrival_table(feed.sparkSession, path)
-    table.merge(feed.withColumn("valid_from", F.col("received_at")), delivery_id)
-    return lap_versions(table.read())
+    table.merge(feed, delivery_id)
+    return lap_versions(table.read(together=LAP_KEYS))
 
 
 def lap_versions(arrivals: DataFrame) -> DataFrame:
     """The versions of each lap, numbered from 1; ``valid_to`` is null for the current one.
 
     An arrival that repeats the values before it opens no version. Periods follow from all arrivals
-    whenever they are read, so a late one corrects the versions around it. One shuffle serves all
-    steps, and a window holds only the arrivals of one lap.
+    whenever they are read, so a late one corrects the versions around it. If the arrivals of a lap lie
+    together, nothing is shuffled, and a window holds only the arrivals of one lap.
     """
-    order = Window.partitionBy(*LAP_KEYS).orderBy("valid_from")
+    order = Window.partitionBy(*LAP_KEYS).orderBy("received_at")
     values = F.struct("position", "lap_ms")
     opened = arrivals.withColumn("_same", values.eqNullSafe(F.lag(values).over(order))).where("not _same")
     return opened.select(*LAP_KEYS, F.row_number().over(order).alias("version"), "position", "lap_ms",
-                         "valid_from", F.lead("valid_from").over(order).alias("valid_to"))
+                         F.col("received_at").alias("valid_from"),
+                         F.lead("received_at").over(order).alias("valid_to"))
 
 
 def laps_at(versions: DataFrame, moment) -> DataFrame:

@@ -40,3 +40,9 @@ def test_any_earlier_state_can_be_read(spark, scratch):
                              LAP_COLUMNS)
         columns = [*LAP_KEYS, "position", "lap_ms"]
         assert rows_of(laps_at(versions, F.lit(moment)).select(columns)) == rows_of(then.select(columns))
+
+
+def test_versions_need_one_shuffle(spark, scratch, capsys):
+    feed = Archive.from_folder(spark, f"{data_root()}/odd").lap_feed()
+    merge_lap_history(feed, f"{scratch}/arrivals").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
