@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
-from itertools import groupby
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.lookup import SLICE, rows_named_in
 from paddock.operators.quantiles import fence_scalar
 from paddock.plans.laps import LAP_FENCES_CTE, VALID_LAPS_CTE, lap_fence_table
 from paddock.plans.pits import VALID_STOPS_CTE
@@ -39,61 +39,99 @@ def running_order(a: Archive) -> DataFrame:
         (F.col("elapsed_ms") - F.lag("elapsed_ms").over(order)).alias("gap_ahead_ms"))
 
 
-def passes_made(before: list[int], after: list[int]) -> list[int]:
-    """For each entry, how many others were ahead of it ``before`` and are behind it ``after``.
+def greater_before(values: np.ndarray) -> np.ndarray:
+    """For each of ``values``, how many of those before it are greater.
 
-    Smaller is ahead, and equal times are neither. Entries are taken in their earlier order, and the
-    later times of those ahead are kept sorted, so nobody is compared with everybody.
+    Places are halved again and again. At each step the values of a part are in ascending order, so
+    those of its first half that come after one of its second half are the greater ones.
     """
-    made, ahead = [0] * len(before), []
-    for _, level in groupby(sorted(range(len(before)), key=before.__getitem__), before.__getitem__):
-        level = list(level)
-        for n in level:
-            made[n] = len(ahead) - bisect_right(ahead, after[n])
-        for n in level:
-            insort(ahead, after[n])
-    return made
-
+    place, slots = np.argsort(values, kind="stable"), np.arange(len(values))
+    found = np.zeros(len(values), "int64")
+    for half in (1 << bit for bit in reversed(range(len(values).bit_length()))):
+        second = (place & half) > 0
+        start = slots & -2 * half
+        firsts = np.concatenate([[0], np.cumsum(~second)])
+        firsts = firsts[:-1] - firsts[start]
+        found[place[second]] += half - firsts[second]
+        parted = np.empty_like(place)
+        parted[np.where(second, slots + half - firsts, start + firsts)] = place
+        place = parted
+    return found
+
+
+def passes_made(before: Sequence[int], after: Sequence[int],
+                lap: Sequence[int] | None = None) -> list[int]:
+    """For each entry, how many others were ahead of it ``before`` and are behind it ``after``.
 
-def race_overtakes(a: Archive, laps_together: int = 16) -> DataFrame:
+    Smaller is ahead, and equal times are neither. With ``lap``, only entries of one lap are compared.
+    """
+    before, after = np.asarray(before, "int64"), np.asarray(after, "int64")
+    lap = np.zeros(len(before), "int64") if lap is None else np.asarray(lap)
+    # Numbers that rise with the lap, then with the later time, and are equal where both are.
+    later, level = np.lexsort((after, lap)), np.zeros(len(lap), "int64")
+    level[later[1:]] = np.cumsum((np.diff(lap[later]) != 0) | (np.diff(after[later]) != 0))
+    order, made = np.lexsort((after, before, lap)), np.empty(len(lap), "int64")
+    made[order] = greater_before(level[order])
+    return made.tolist()
+
+
+PASSES = ["track_passes", "track_losses", "pit_passes", "pit_losses"]
+
+
+def count_passes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Passes on each lap, from rows sorted by race and lap; a lap may go on in the next batch."""
+    def tally(rows: pd.DataFrame) -> pd.DataFrame:
+        lap = rows.groupby(["race_id", "lap"]).ngroup().to_numpy()
+        started = rows["before"].notna().to_numpy()
+        before, after = rows["before"].fillna(-1).to_numpy("int64"), rows["after"].to_numpy("int64")
+        passes = np.zeros((len(rows), 4), "int64")
+        for group, column in ((started & ~rows["pitted"].to_numpy(bool), 0), (started, 2)):
+            passes[group, column] = passes_made(before[group], after[group], lap[group])
+            # Seen from behind, being passed is passing.
+            passes[group, column + 1] = passes_made(-before[group], -after[group], lap[group])
+        passes[:, 2:] -= passes[:, :2]
+        # The first lap stands for drivers without a pass.
+        kept = passes.any(axis=1) | (rows["lap"].to_numpy() == 1)
+        return rows.loc[kept, ["race_id", "driver_id"]].assign(**dict(zip(PASSES, passes[kept].T)))
+
+    waiting = []
+    for rows in batches:
+        if not len(rows):
+            continue
+        race, lap = rows["race_id"].to_numpy(), rows["lap"].to_numpy()
+        start = len(rows) - int(((race == race[-1]) & (lap == lap[-1])).sum())
+        if waiting and (start or (waiting[-1]["race_id"].iloc[-1], waiting[-1]["lap"].iloc[-1])
+                        != (race[0], lap[0])):
+            yield tally(pd.concat([*waiting, rows[:start]], ignore_index=True))
+            waiting = []
+        elif start:
+            yield tally(rows[:start].reset_index(drop=True))
+        waiting.append(rows[start:])
+    if waiting:
+        yield tally(pd.concat(waiting, ignore_index=True))
+
+
+def race_overtakes(a: Archive) -> DataFrame:
     """How often each driver passed others and was passed, on the track and through pit stops.
 
     A driver passes another on a lap if the elapsed time was the larger one after the lap before and
     is the smaller one after it. If either of them stopped on one of those two laps, it counts as a
     pit pass. Races without any stop are left out, and drivers without a pass have zeros. Tasks get
-    ``laps_together`` laps of one race at a time, so a long race is spread over many.
+    whole laps, many at a time, so a long race is spread over as many tasks as it has laps.
     """
     driven = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     stops = valid_stops(a).select("race_id", "driver_id", "lap")
     pitted = stops.select("race_id", "driver_id", F.explode(F.array("lap", F.col("lap") + 1))
                           .alias("lap")).distinct().withColumn("pitted", F.lit(True))
-    laps = (running_order(a).join(stops.select("race_id").distinct(), "race_id", "left_semi")
-            .withColumn("before", F.lag("elapsed_ms").over(driven))
+    laps = (running_order(a).withColumn("before", F.lag("elapsed_ms").over(driven))
             .join(pitted, ["race_id", "driver_id", "lap"], "left")
             .select("race_id", "driver_id", "lap", "before", F.col("elapsed_ms").alias("after"),
-                    F.coalesce("pitted", F.lit(False)).alias("pitted"),
-                    F.floor(F.col("lap") / laps_together).alias("part")))
-
-    columns = ["track_passes", "track_losses", "pit_passes", "pit_losses"]
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        before, after = rows["before"].fillna(-1).to_numpy("int64"), rows["after"].to_numpy()
-        lap, on_track = rows["lap"].to_numpy(), ~rows["pitted"].to_numpy(bool)
-        tally = np.zeros((len(rows), 4), "int64")
-        for own in np.unique(lap[before >= 0]):
-            everyone = np.flatnonzero((lap == own) & (before >= 0))
-            for group, column in ((everyone[on_track[everyone]], 0), (everyone, 2)):
-                times = before[group], after[group]
-                tally[group, column] = passes_made(*(t.tolist() for t in times))
-                # Seen from behind, being passed is passing.
-                tally[group, column + 1] = passes_made(*((-t).tolist() for t in times))
-        tally[:, 2:] -= tally[:, :2]
-        passes = rows[["race_id", "driver_id"]].assign(**dict(zip(columns, tally.T)))
-        return passes.groupby(["race_id", "driver_id"], as_index=False).sum()
-
-    return (laps.groupBy("race_id", "part").applyInPandas(
-        count, "race_id long, driver_id long, " + ", ".join(f"{c} long" for c in columns))
-        .groupBy("race_id", "driver_id").agg(*[F.sum(c).alias(c) for c in columns]))
+                    F.coalesce("pitted", F.lit(False)).alias("pitted")))
+    laps = rows_named_in(laps, stops.select("race_id"), ["lap"]).drop(SLICE)
+    return (laps.repartition("race_id", "lap").sortWithinPartitions("race_id", "lap")
+            .mapInPandas(count_passes, "race_id long, driver_id long, "
+                         + ", ".join(f"{c} long" for c in PASSES))
+            .groupBy("race_id", "driver_id").agg(*[F.sum(c).alias(c) for c in PASSES]))
 
 
 def race_stints(a: Archive, fences: DataFrame | None = None) -> DataFrame:

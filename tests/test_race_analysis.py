@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from paddock.operators.effects import additive_effects
@@ -134,3 +135,21 @@ def test_passes_match_a_comparison_of_all_pairs():
         before, after = draw.integers(0, 30, (2, n)).tolist()
         assert progress.passes_made(before, after) == [
             sum(before[b] < before[a] and after[b] > after[a] for b in range(n)) for a in range(n)]
+
+
+def test_passes_are_counted_on_laps_that_span_batches():
+    draw = np.random.default_rng(7)
+    rows = pd.DataFrame({"race_id": np.repeat([1, 2], 60), "driver_id": np.tile(range(20), 6),
+                         "lap": np.tile(np.repeat([1, 2, 3], 20), 2), "pitted": draw.random(120) < 0.2,
+                         "before": draw.integers(0, 30, 120), "after": draw.integers(0, 30, 120)})
+    rows["before"] = rows["before"].where(rows["lap"] > 1)
+    expected = {(race, driver): [0] * 4 for race in (1, 2) for driver in range(20)}
+    for a, b in itertools.permutations(rows.itertuples(), 2):
+        if (a.race_id, a.lap) == (b.race_id, b.lap) and a.before > b.before and a.after < b.after:
+            column = 2 * (a.pitted or b.pitted)
+            expected[a.race_id, a.driver_id][column] += 1
+            expected[b.race_id, b.driver_id][column + 1] += 1
+    for size in (7, 20, 33, 120):
+        found = pd.concat(progress.count_passes(rows[n:n + size] for n in range(0, 120, size)))
+        found = found.groupby(["race_id", "driver_id"]).sum()
+        assert {key: list(row) for key, row in zip(found.index, found.to_numpy())} == expected
