@@ -65,3 +65,9 @@ def test_sizing_conf_bounds_partitions():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert huge["spark.sql.shuffle.partitions"] == "100000"
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
+
+
+def test_feed_audit_holds_no_table_of_its_keys(spark):
+    text = plan_text(jobs.lap_feed_audit(spark, f"{data_root()}/sf0.001"), "simple")
+    keys = [line for line in text.splitlines() if "Aggregate(" in line]
+    assert keys and all("lap#" not in line.split("functions=")[0] for line in keys)
