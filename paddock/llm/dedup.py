@@ -93,13 +93,8 @@ def _missed(buckets: DataFrame, roots: DataFrame, texts: DataFrame, least: float
         "key", own("lefts").alias("i"), every("rights").alias("j"), "id", "root",
         F.lit(True).alias("apart")).union(members.select(
             "key", every("lefts").alias("i"), own("rights").alias("j"), "id", "root", F.lit(False)))
-    return (dealt.join(_texts_of(members.select("id"), texts), "id")
-            .groupBy("key", "i", "j").applyInArrow(compare, "a long, b long"))
-
-
-def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts(id, text)`` that ``ids`` names."""
-    return stored(texts.join(ids.distinct(), "id", "left_semi"), "compared")
+    return (dealt.join(texts, "id").groupBy("key", "i", "j")
+            .applyInArrow(compare, "a long, b long"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -110,8 +105,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(
                 [similarity(x.as_py(), y.as_py()) >= least for x, y in both], pa.bool_()))
 
-    needed = _texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), texts)
-    side = lambda x: needed.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
+    side = lambda x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long"))
 
@@ -123,6 +117,8 @@ def _classes(numbered: DataFrame, least: float, bands: int, rows: int) -> DataFr
     # One row stands for all that repeat its text, so a common text is fetched and compared once.
     distinct = stored(keyed.dropDuplicates(["copy"]), "distinct")
     buckets = _buckets(distinct)
+    # Both comparisons read only texts that share a bucket, so the others are moved once, to leave them out.
+    texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "compared")
     # Most links are found with few pairs, everyone with the hubs; the rest is left to compare.
     pairs = stored(buckets.where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
