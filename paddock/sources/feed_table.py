@@ -15,7 +15,8 @@ earlier is replaced or removed.
 Writing a delivery costs only the delivery. Within a delivery, rows can be laid out by a hash
 bucket of one key column (``bucket_by``, the race for the timing feeds), so a reader restricted
 to some races lists and scans only their buckets. Writing and reading each move the rows once, as
-they are, and find the latest of every key by one sort.
+they are, and find the latest of every key by one sort. Every write has a folder of its own, in which
+no key repeats, so a table that one write made (a first load, or a compaction) is read as it is.
 
 Deliveries accumulate, so :meth:`FeedTable.compact` folds them: it writes the current state
 as the base of the next generation (``generation=<n>``) and then records the generation as
@@ -26,6 +27,7 @@ copies that collapse on read. Earlier generations stay on storage for an operato
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -37,6 +39,7 @@ from paddock.operators.latest import newest_rows
 from paddock.operators.lookup import SLICE, rows_named_in
 
 DELIVERY = "delivery"
+WRITE = "~write-"
 BUCKET = "bucket"
 GENERATIONS = "_generations"
 LAYOUT = "_layout"
@@ -109,7 +112,14 @@ class FeedTable:
         rows = rows.repartitionByRange(*parts, *self.keys)
         (newest_rows(rows, [*parts, *self.keys], self.order_col).write.mode("append")
          .partitionBy(*parts)
-         .parquet(f"{self._data(generation)}/{DELIVERY}={quote(delivery, safe='')}"))
+         .parquet(f"{self._data(generation)}/{DELIVERY}={quote(delivery, safe='')}"
+                  f"{WRITE}{uuid.uuid4().hex}"))
+
+    @staticmethod
+    def _written_once(rows: DataFrame) -> bool:
+        """Whether a single write made all files of a table, so that each key is there once."""
+        folders = {file.rsplit(f"/{DELIVERY}=", 1)[1].split("/")[0] for file in rows.inputFiles()}
+        return len(folders) == 1 and WRITE in folders.pop()
 
     def read(self, restrict_to: DataFrame | None = None,
              together: Sequence[str] | None = None) -> DataFrame:
@@ -120,17 +130,22 @@ class FeedTable:
         arrivals of a key (a race id is part of a lap's key). Each of its values is looked up in
         slices, so one that holds a large share of the table is spread over many tasks.
 
-        ``together`` names those of the keys by which the caller goes on grouping; rows equal in
-        them then lie in one task already.
+        ``together`` names those of the keys by which the caller goes on grouping; if rows have to
+        be moved at all, those equal in them then lie in one task already.
         """
         rows = self.spark.read.parquet(self._data())
+        resolved = self._written_once(rows)
         if restrict_to is not None:
             if self.bucket_by in restrict_to.columns:
                 # At most ``buckets`` small integers: the folders to list and scan.
                 wanted = [r[0] for r in restrict_to.select(self._bucket()).distinct().collect()]
                 rows = rows.where(F.col(BUCKET).isin(wanted))
             rows = rows_named_in(rows.select(*self.columns), restrict_to, self.keys)
+            if resolved:
+                return rows.select(*self.columns)
             return newest_rows(rows, [*self.keys, SLICE], self.order_col).select(*self.columns)
+        if resolved:
+            return rows.select(*self.columns)
         rows = rows.select(*self.columns).repartition(*(together or self.keys))
         return newest_rows(rows, self.keys, self.order_col)
 

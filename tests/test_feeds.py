@@ -65,6 +65,20 @@ def test_deliveries_write_few_files_and_buckets_stay_as_made(spark, scratch):
     assert reopened.read(race).count() == table.read().join(race, "race_id").count() > 0
 
 
+def test_a_table_of_one_write_is_read_without_moving_rows(spark, scratch):
+    feed = _feed(spark)
+    expected = _expected(feed)
+    table = lap_table(spark, f"{scratch}/laps")
+    plan = lambda: table.read()._jdf.queryExecution().executedPlan().toString()
+    table.merge(feed, "one")
+    assert "Exchange" not in plan() and rows_of(table.read()) == expected
+    # The same delivery written again, as after a failure: now every key is there twice.
+    table.merge(feed, "one")
+    assert "Exchange" in plan() and rows_of(table.read()) == expected
+    table.compact()
+    assert "Exchange" not in plan() and rows_of(table.read()) == expected
+
+
 def test_corrections_win_after_a_new_checkpoint(spark, scratch):
     from tests.edge import edge_archive
     from paddock.plans.seasons import driver_standings
