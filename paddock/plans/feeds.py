@@ -29,7 +29,7 @@ def merge_lap_feed(a: Archive, path: str, delivery_id="archive") -> DataFrame:
     """Merge the archive's lap feed, as one delivery, into the laps table at ``path``."""
     feed = a.lap_feed()
     table = lap_table(feed.sparkSession, path)
-    table.merge(feed, delivery_id)
+    table.merge(feed, delivery_id, feed.count())
     return table.read()
 
 
@@ -37,7 +37,7 @@ def merge_pit_stop_feed(a: Archive, path: str, delivery_id="archive") -> DataFra
     """Merge the archive's pit-stop feed, as one delivery, into the stops table at ``path``."""
     feed = a.pit_feed()
     table = stop_table(feed.sparkSession, path)
-    table.merge(feed, delivery_id)
+    table.merge(feed, delivery_id, feed.count())
     return table.read()
 
 

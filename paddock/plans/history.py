@@ -22,7 +22,7 @@ def merge_lap_history(feed: DataFrame, path: str, delivery_id="archive") -> Data
     Deliveries may come in any order and more than once.
     """
     table = arrival_table(feed.sparkSession, path)
-    table.merge(feed, delivery_id)
+    table.merge(feed, delivery_id, feed.count())
     return lap_versions(table.read(together=LAP_KEYS))
 
 

@@ -40,6 +40,7 @@ from paddock.operators.lookup import SLICE, rows_named_in
 
 DELIVERY = "delivery"
 WRITE = "~write-"
+ROWS_A_TASK = 1_000_000
 BUCKET = "bucket"
 GENERATIONS = "_generations"
 LAYOUT = "_layout"
@@ -99,17 +100,26 @@ class FeedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
 
-    def merge(self, delivery: DataFrame, delivery_id) -> None:
-        """Merge one delivery; applying it again adds a copy that changes nothing."""
-        self._write(delivery.select(*self.columns), str(delivery_id))
+    def _tasks(self, rows: int) -> list[int]:
+        """How many tasks so many rows need, if the session's number would give each too many to sort."""
+        tasks = -(-rows // ROWS_A_TASK)
+        return [tasks] if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else []
 
-    def _write(self, rows: DataFrame, delivery: str, generation: int | None = None) -> None:
+    def merge(self, delivery: DataFrame, delivery_id, rows: int = 0) -> None:
+        """Merge one delivery; applying it again adds a copy that changes nothing.
+
+        ``rows`` is how many it has, where that is cheap to know: a large one is dealt to more tasks.
+        """
+        self._write(delivery.select(*self.columns), str(delivery_id), rows)
+
+    def _write(self, rows: DataFrame, delivery: str, number: int,
+               generation: int | None = None) -> None:
         parts = [BUCKET] if self.bucket_by else []
         if self.bucket_by:
             rows = rows.withColumn(BUCKET, self._bucket())
         # Dealing by ranges gives each folder a few files of a good size, however its rows are spread.
         # Copies of a key come together, so a re-sent row is stored once.
-        rows = rows.repartitionByRange(*parts, *self.keys)
+        rows = rows.repartitionByRange(*self._tasks(number), *parts, *self.keys)
         (newest_rows(rows, [*parts, *self.keys], self.order_col).write.mode("append")
          .partitionBy(*parts)
          .parquet(f"{self._data(generation)}/{DELIVERY}={quote(delivery, safe='')}"
@@ -140,20 +150,22 @@ class FeedTable:
                 # At most ``buckets`` small integers: the folders to list and scan.
                 wanted = [r[0] for r in restrict_to.select(self._bucket()).distinct().collect()]
                 rows = rows.where(F.col(BUCKET).isin(wanted))
-            rows = rows_named_in(rows.select(*self.columns), restrict_to, self.keys)
+            rows = rows_named_in(rows.select(*self.columns), restrict_to, self.keys,
+                                 *self._tasks(rows.count()))
             if resolved:
                 return rows.select(*self.columns)
             return newest_rows(rows, [*self.keys, SLICE], self.order_col).select(*self.columns)
         if resolved:
             return rows.select(*self.columns)
-        rows = rows.select(*self.columns).repartition(*(together or self.keys))
+        rows = rows.select(*self.columns).repartition(*self._tasks(rows.count()),
+                                                      *(together or self.keys))
         return newest_rows(rows, self.keys, self.order_col)
 
     def compact(self) -> None:
         """Fold every delivery of the current generation into the base of the next one."""
         state = self.read()
         following = self.generation() + 1
-        self._write(state, "base", following)
+        self._write(state, "base", self.spark.read.parquet(self._data()).count(), following)
         self.spark.createDataFrame([(following,)], "generation int").write.mode("append") \
             .parquet(f"{self.path}/{GENERATIONS}")
         self._generation = following

@@ -53,7 +53,7 @@ def run_into_table(stream: DataFrame, table: FeedTable, checkpoint: str,
     ``compact_every`` batches the table's deliveries are folded into a new generation.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.merge(batch, batch_id, batch.count())
         if compact_due(batch_id, compact_every):
             table.compact()
 

@@ -57,7 +57,7 @@ def stream_lap_fences(spark: SparkSession, source: str, table_path: str, sketch_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(first + batch_id).cast("bigint").alias("_batch")
-        laps.merge(batch, batch_id)
+        laps.merge(batch, batch_id, batch.count())
         touched = laps.read(batch.select("race_id").distinct())
         sketches.merge(touched.groupBy("race_id").agg(
             F.count("lap_ms").alias("laps"),

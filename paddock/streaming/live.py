@@ -51,7 +51,7 @@ def stream_fastest_laps(spark: SparkSession, source: str, table_path: str, faste
     first = fastest.next_order()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        laps.merge(batch, batch_id)
+        laps.merge(batch, batch_id, batch.count())
         touched = batch.select("race_id").distinct()
         tied = fastest_laps(laps.read(touched)).groupBy("race_id").agg(
             F.collect_list(F.struct("driver_id", "lap", "lap_ms")).alias("laps"))

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from paddock.plans.feeds import LAP_COLUMNS, lap_table
+from paddock.sources import feed_table
 from paddock.sources.archive import Archive
 from paddock.streaming.feeds import ingest_lap_stream
 from paddock.streaming.live import fastest_laps
@@ -79,6 +80,23 @@ def test_a_table_of_one_write_is_read_without_moving_rows(spark, scratch):
     assert "Exchange" not in plan() and rows_of(table.read()) == expected
 
 
+def test_large_deliveries_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    import glob
+
+    feed = _feed(spark)
+    rows = feed.count()
+    monkeypatch.setattr(feed_table, "ROWS_A_TASK", rows // 40)
+    table = lap_table(spark, f"{scratch}/laps")
+    table.new_buckets = 1
+    for _ in range(2):
+        table.merge(feed, "one", rows)
+    # Each task leaves one file in the only bucket; the session has 8 tasks.
+    assert len(glob.glob(f"{scratch}/laps/generation=0/*/*/*.parquet")) > 2 * 20
+    assert table.read().rdd.getNumPartitions() > 40
+    assert rows_of(table.read()) == _expected(feed)
+    assert rows_of(table.read(feed.select("race_id"))) == _expected(feed)
+
+
 def test_corrections_win_after_a_new_checkpoint(spark, scratch):
     from tests.edge import edge_archive
     from paddock.plans.seasons import driver_standings
