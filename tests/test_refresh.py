@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 from paddock import jobs
 from paddock.plans import laps, refresh, seasons
 from paddock.sources.archive import Archive
@@ -33,3 +35,23 @@ def test_refresh_writes_every_analysis(spark, scratch):
     for name, expected in whole.items():
         got = spark.read.parquet(written[name][0]).select(*expected.columns)
         assert rows_of(got) == rows_of(expected), name
+
+
+def test_analyses_are_written_side_by_side(spark, scratch, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    class Waiting:
+        """A table whose writing starts only when another one's does."""
+        columns = ["id"]
+        write = property(lambda self: self)
+        mode = lambda self, _: self
+
+        def parquet(self, path):
+            both.wait()
+            spark.range(3).write.parquet(path)
+
+    monkeypatch.setattr(refresh, "analyses", lambda *_: {"one": Waiting(), "two": Waiting()})
+    archive = Archive.from_folder(spark, f"{data_root()}/sf0.001")
+    manifest = refresh.dashboard_refresh(spark, archive, f"{scratch}/out").collect()
+    assert {r.analysis: r.rows for r in manifest} == {
+        "lap_fences": 1, "pit_stop_fences": 1, "one": 3, "two": 3}
