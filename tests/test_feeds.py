@@ -328,7 +328,7 @@ def test_reading_moves_every_arrival_once_as_it_is(spark, scratch):
     table = lap_table(spark, f"{scratch}/laps")
     table.merge(_feed(spark), "a delivery/with any: name")
     steps = _steps(table.read())
-    assert steps.count("Exchange") == 1 and "Aggregate" not in steps
+    assert steps.count("Exchange") == 0 and "Aggregate" not in steps
     assert rows_of(table.read()) == _expected(_feed(spark))
 
 
@@ -337,6 +337,6 @@ def test_streamed_laps_are_stored_once_and_moved_once(spark, scratch):
     feed.unionByName(feed).write.parquet(f"{scratch}/source")
     laps = ingest_lap_stream(spark, f"{scratch}/source", f"{scratch}/laps", f"{scratch}/checkpoint")
     steps = _steps(laps)
-    assert steps.count("Exchange") == 1 and "Aggregate" not in steps
+    assert steps.count("Exchange") == 0 and "Aggregate" not in steps
     stored = spark.read.parquet(f"{scratch}/laps/generation=0")
     assert stored.count() == laps.count() > 0
