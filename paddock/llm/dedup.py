@@ -25,6 +25,22 @@ def _numbered(documents: DataFrame) -> DataFrame:
                                    F.struct("*").alias("doc")), "numbered")
 
 
+def _marked(rows: DataFrame, ids: DataFrame, chunks: int = 1024) -> DataFrame:
+    """``rows`` with ``listed``: true for every row whose id is among ``ids``, and for a few others.
+
+    Each id sets one bit in a table of ``chunks`` times 4 KB at most, which goes to every task. So rows
+    stay where they are, however many ids there are; only the few wrong marks grow with them.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(chunks * 32768)) + 1
+    chunk, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = (ids.select(chunk.alias("chunk"), bit.alias("bit")).repartition("chunk")
+            .groupBy("chunk").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    listed = F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1
+    return (rows.withColumn("chunk", chunk).join(F.broadcast(bits), "chunk", "left")
+            .select(*rows.columns, F.coalesce(listed, F.lit(False)).alias("listed")))
+
+
 def _keyed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     """``id, copy, size, keys``: each text's digest, bytes and the band keys of its signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +133,8 @@ def _classes(numbered: DataFrame, least: float, bands: int, rows: int) -> DataFr
     # One row stands for all that repeat its text, so a common text is fetched and compared once.
     distinct = stored(keyed.dropDuplicates(["copy"]), "distinct")
     buckets = _buckets(distinct)
-    # Both comparisons read only texts that share a bucket, so the others are moved once, to leave them out.
-    texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "compared")
+    # Both comparisons look up texts that share a bucket, so most others are left out before any is moved.
+    texts = stored(_marked(texts, buckets.select("id")).where("listed").drop("listed"), "compared")
     # Most links are found with few pairs, everyone with the hubs; the rest is left to compare.
     pairs = stored(buckets.where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
