@@ -172,5 +172,10 @@ def one_of_each(documents: DataFrame, least: float = 0.8, bands: int = 26,
     """
     numbered = _numbered(documents)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "id"))["id"]
-    kept = _classes(numbered, least, bands, rows).groupBy("root").agg(first.alias("id"))
-    return numbered.join(kept, "id", "left_semi").select("doc.*")
+    classes = stored(_classes(numbered, least, bands, rows), "classes")
+    kept = classes.groupBy("root").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(classes.join(kept, "root").where("id != kept").select("id"), "copies")
+    # Only rows that may be copies are moved to be told apart; the others stay where they are.
+    marked = _marked(numbered, copies)
+    return (marked.where("not listed").union(marked.where("listed").join(copies, "id", "left_anti"))
+            .select("doc.*"))
