@@ -26,13 +26,23 @@ _ENCODED = ("block long, doc_id long, held_out boolean, words binary, ids binary
             "vocabulary array<binary>, counts array<long>, turn int")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, all their first bytes first, then the second ones: small numbers compress well so."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int = 3000) -> DataFrame:
     """One row per document, and one per block with its vocabulary and training counts.
 
     ``turn`` is the round of training in which a document is learnt, and has its own folder. Every
-    round draws on four tasks or more where there are as many; with many tasks, each writes one file.
+    round draws on twelve tasks or more where there are as many, so that as many can learn from its files
+    as they are; with many tasks, each writes one file.
     """
-    spread = min(rounds, -(-4 * rounds // max(1, documents.rdd.getNumPartitions())))
+    spread = min(rounds, -(-12 * rounds // max(1, documents.rdd.getNumPartitions())))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Python workers outlive their tasks; an encoder of the task's own is freed with it.
@@ -62,7 +72,7 @@ def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int =
             empty = lambda name, n: pa.nulls(n, schema.field(name).type)
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(block, rows), batch["doc_id"], batch["held_out"],
-                 pa.array([w.tobytes() for w in words], pa.binary()), pa.array(ids, pa.binary()),
+                 pa.array([_packed(w) for w in words], pa.binary()), pa.array(ids, pa.binary()),
                  empty("vocabulary", rows), empty("counts", rows), pa.array(turns, pa.int32())],
                 schema=schema)
             yield pa.RecordBatch.from_arrays(
@@ -71,7 +81,7 @@ def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int =
                  pa.array([counts], schema.field("counts").type), pa.array(turns[:1], pa.int32())],
                 schema=schema)
 
-    return stored(documents.mapInArrow(encode, _ENCODED), "encoded", "turn")
+    return stored(documents.mapInArrow(encode, _ENCODED), "encoded", "turn", compression="zstd")
 
 
 def _id_counts(training: DataFrame) -> np.ndarray:
@@ -96,23 +106,29 @@ def _trained(training: DataFrame, classes: Classes, rounds: int,
              replica_rows: int) -> dict[str, np.ndarray]:
     """Weights after learning once from every training document, another part in each round.
 
-    In a round, every task starts from the same weights and learns from its own documents; the
-    results are averaged by the number of documents. Averaging happens in two steps, so the driver
-    receives about the square root of the number of tasks.
+    In a round, about every ``replica_rows`` documents start from the same weights, and the results are
+    averaged by the number of documents. Tasks read a round's files as they are, so no document moves,
+    and average their own results first. The rest happens in two steps, so the driver receives about
+    the square root of the number of tasks.
     """
     weights = fresh(classes)
     tasks = max(1, round(training.count() / rounds / replica_rows))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, moments, rows = {n: w.copy() for n, w in weights.items()}, {}, 0
+        total, rows = {}, 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                texts = [np.frombuffer(ids.as_py(), "<u2").astype(np.int32)
-                         for ids in batch["ids"][start:start + 200]]
-                train(own, classes, texts, moments)
-                rows += len(texts)
+            replicas = max(1, round(batch.num_rows / replica_rows))
+            for part in np.array_split(np.arange(batch.num_rows), replicas):
+                own, moments = {n: w.copy() for n, w in weights.items()}, {}
+                for start in range(0, len(part), 200):
+                    train(own, classes, [np.frombuffer(batch["ids"][n].as_py(), "<u2").astype(np.int32)
+                                         for n in part[start:start + 200].tolist()], moments)
+                for name, value in own.items():
+                    total[name] = total.get(name, 0) + value * np.float32(len(part))
+                rows += len(part)
         if rows:
-            yield pa.record_batch({"weights": [pickle.dumps(own)], "rows": [rows]})
+            mean = {name: value / np.float32(rows) for name, value in total.items()}
+            yield pa.record_batch({"weights": [pickle.dumps(mean)], "rows": [rows]})
 
     def mean(found: list[tuple[bytes, int]]) -> dict[str, np.ndarray]:
         rows, total = sum(n for _, n in found), {}
@@ -129,7 +145,7 @@ def _trained(training: DataFrame, classes: Classes, rounds: int,
 
     kind = "weights binary, rows long"
     for turn in range(rounds):
-        learnt = training.where(F.col("turn") == turn).select("ids").repartition(tasks).mapInArrow(learn, kind)
+        learnt = training.where(F.col("turn") == turn).select("ids").coalesce(tasks).mapInArrow(learn, kind)
         found = learnt.repartition(round(tasks ** 0.5)).mapInArrow(average, kind).collect()
         if found:
             weights = mean([(bytes(row["weights"]), row["rows"]) for row in found])
@@ -190,7 +206,7 @@ def score_documents(documents: DataFrame, held_out: Column, subwords: str, round
         known[counts["at"].to_numpy()] = counts["count"].to_numpy()
         logs = np.log10((known + 1) / (total + kinds + 1))
         end = np.log10((ends + 1) / (total + kinds + 1))
-        own = [np.frombuffer(w.as_py(), np.int32) for w in texts["words"]]
+        own = [_unpacked(w.as_py()) for w in texts["words"]]
         return texts.select(["doc_id", "held_out"]).append_column(
             "n_tokens", pa.array([len(w) + 1 for w in own], pa.int64())).append_column(
             "n_known", pa.array([int((known[w] > 0).sum()) + (ends > 0) for w in own], pa.int64())
