@@ -13,15 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.attention import END, Classes, Scorer, fresh, train
 from paddock.llm.tables import stored
-from paddock.llm.tokens import Numbering, WordBpe, plain
+from paddock.llm.tokens import WordBpe, numbered, plain
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ENCODED = ("block long, doc_id long, held_out boolean, words binary, ids binary, "
             "vocabulary array<binary>, counts array<long>, turn int")
 
@@ -35,6 +35,12 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
+def _words(texts: pa.Array) -> pa.Array:
+    """Each text's words between ASCII white space, with A-Z lowered; none for null."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int = 3000) -> DataFrame:
     """One row per document, and one per block with its vocabulary and training counts.
 
@@ -51,18 +57,15 @@ def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int =
         blocks = (batch.slice(at, block_rows) for batch in batches
                   for at in range(0, batch.num_rows, block_rows))
         for n, batch in enumerate(blocks):
-            number, words, ids, learnt = Numbering(), [], [], [np.empty(0, np.int32)]
-            for text, held_out in zip(batch["text"], batch["held_out"].to_pylist(), strict=True):
-                text = text.as_py() or ""
-                words.append(number.of(text.encode().translate(_LOWER).split()))
-                # A plain text's ids are put together below, from those of the block's words.
-                ids.append(None if plain(text) else encoder.encode(text))
-                if not held_out:
-                    learnt.append(words[-1])
-            known = encoder.spellings(word.decode() for word in number)
-            ids = [(known.of(own) if i is None else i).astype("<u2").tobytes()
-                   for own, i in zip(words, ids, strict=True)]
-            counts = np.bincount(np.concatenate(learnt), minlength=len(number))
+            words, vocabulary = numbered(_words(batch["text"]))
+            held_out = batch["held_out"].to_pylist()
+            learnt = [own for own, held in zip(words, held_out, strict=True) if not held]
+            counts = np.bincount(np.concatenate([np.empty(0, np.int32), *learnt]),
+                                 minlength=len(vocabulary))
+            # A plain text's ids are put together from those of the block's words.
+            known = encoder.spellings(vocabulary)
+            ids = [(known.of(own) if plain(text) else encoder.encode(text)).astype("<u2").tobytes()
+                   for own, text in zip(words, (t.as_py() or "" for t in batch["text"]), strict=True)]
             rows, block = batch.num_rows, pa.scalar(task + n, pa.int64())
             schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()),
                                 ("held_out", pa.bool_()), ("words", pa.binary()),
@@ -77,7 +80,7 @@ def _encoded(documents: DataFrame, subwords: str, rounds: int, block_rows: int =
                 schema=schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(block, 1), *(empty(c, 1) for c in schema.names[1:5]),
-                 pa.array([list(number)], schema.field("vocabulary").type),
+                 pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.binary())),
                  pa.array([counts], schema.field("counts").type), pa.array(turns[:1], pa.int32())],
                 schema=schema)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paddock.llm.tables import stored
-from paddock.llm.tokens import Numbering, Spellings, plain
+from paddock.llm.tokens import BREAK, Known, Spellings, cut_at_spaces, joined, numbered, plain
 from paddock.session import new_run_dir
 
 # For each control byte, which of the 16 bytes of four little-endian numbers are kept.
@@ -32,8 +32,10 @@ KEPT = np.array([[byte <= (control >> 2 * number & 3) for number in range(4) for
 
 # Pieces that byte-level vocabularies encode on their own, in text that is ``plain``.
 _LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
-_PIECE = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\\s0-9{_LETTERS}]+"
-                    "|\\s+(?!\\S)|\\s+")
+_PIECE = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\\s\\x000-9{_LETTERS}]+"
+                    "|\\s+(?![^\\s\\x00])|\\s+|\\x00")
+# Only where a space follows other white space does a piece reach over it.
+_WIDE_GAPS = ["  ", "\t ", "\n ", "\r "]
 
 
 def coded(ranks: np.ndarray) -> bytes:
@@ -41,8 +43,9 @@ def coded(ranks: np.ndarray) -> bytes:
     padded = np.zeros(-(-len(ranks) // 4) * 4, "<u4")
     padded[:len(ranks)] = ranks
     sizes = (padded > 0xFF).astype("u1") + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = (sizes.reshape(-1, 4) << np.array([0, 2, 4, 6], "u1")).sum(axis=1, dtype="u1")
-    return control.tobytes() + padded.view("u1").reshape(-1, 16)[KEPT[control]].tobytes()
+    four = sizes.view("<u4")  # each a byte, of which two bits are used
+    control = (four | four >> 6 | four >> 12 | four >> 18).astype("u1")
+    return control.tobytes() + padded.view("u1")[KEPT.take(control, axis=0).ravel()].tobytes()
 
 
 def decoded(record: bytes, count: int) -> np.ndarray:
@@ -57,14 +60,14 @@ def decoded(record: bytes, count: int) -> np.ndarray:
 class ByteBpe:
     """Encodes texts to the same ids as the tokenizer of a byte-level vocabulary file.
 
-    Such a tokenizer encodes each piece of a text on its own, so texts are encoded many at a time
-    and each distinct piece once.
+    Such a tokenizer encodes each piece of a text on its own, and a space starts a new piece. So texts
+    are encoded many at a time and each distinct word, with the space before it, once.
     """
 
-    def __init__(self, path: str, cached: int = 400_000):
+    def __init__(self, path: str, cached: int = 600_000):
         self.full = Tokenizer.from_file(path)
         self.model = self.full.model
-        self.piece = functools.lru_cache(cached)(self._piece)
+        self.pieces = Known(self._piece, cached)
 
     def _piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
@@ -77,11 +80,23 @@ class ByteBpe:
         return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        number = Numbering()
-        pieces = [number.of(_PIECE.findall(text)) if plain(text) else None for text in texts]
-        known = Spellings([*map(self.piece, number)])
-        return [self.encode(text) if own is None else known.of(own)
-                for text, own in zip(texts, pieces, strict=True)]
+        simple = [plain(text) for text in texts]
+        narrow = [text if own and not any(gap in text for gap in _WIDE_GAPS) else None
+                  for text, own in zip(texts, simple, strict=True)]
+        numbers, words = numbered(cut_at_spaces([text or "" for text in narrow]))
+        # A text's first word has no space before it, so the first words are listed on their own.
+        first = [(text or "").partition(" ")[0] for text in narrow]
+        known = Spellings(self.pieces.ids(_PIECE.findall(
+            BREAK.join([*first, " " + joined(words, BREAK + " ")]))))
+
+        def ids(n: int) -> np.ndarray:
+            if narrow[n] is not None:
+                own = numbers[n] + len(texts)
+                own[0] = n
+                return known.of(own)
+            return self.pieces.ids(_PIECE.findall(texts[n])) if simple[n] else self.encode(texts[n])
+
+        return [ids(n) for n in range(len(texts))]
 
 
 @functools.cache
@@ -115,7 +130,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int,
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         encoder = byte_bpe(vocabulary)
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+        for batch in (b.slice(at, 4000) for b in batches for at in range(0, b.num_rows, 4000)):
             texts = [text or "" for text in batch["text"].to_pylist()]
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(texts)):
                 yield doc_id, np.concatenate([ids, end])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from paddock.llm import token_files
+from paddock.llm import token_files, tokens
 
 # Made-up texts with odd spacing, characters beyond Latin letters and a special token's name.
 TEXTS = [None, "", " ", "one", "Two  spaces, three   spaces. ", "a\n \nb \n c\n\n  d\te's don't I'LL",
@@ -66,3 +66,12 @@ def test_no_documents_give_an_empty_index(spark, vocabulary):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     index = token_files.write_token_files(nothing, vocabulary, 2)
     assert index.count() == 0 and token_files.read_token_files(index).count() == 0
+
+
+def test_memory_does_not_grow_with_the_words_met():
+    met = []
+    known = tokens.Known(lambda piece: met.append(piece) or piece.encode(), 10)
+    for n in range(1000):
+        assert known["often"] == b"often" and known[str(n)] == str(n).encode()
+        assert len(known) + len(known.older) <= 10
+    assert met.count("often") == 1
