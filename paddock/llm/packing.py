@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paddock.llm.tokens import word_bpe
+from paddock.llm.tokens import WordBpe
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, tokens binary"
 
@@ -74,9 +74,10 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 2048,
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_bpe(vocabulary)
+        # Python workers outlive their tasks; an encoder of the task's own is freed with it.
+        encoder = WordBpe(vocabulary)
         # Long texts make large batches, so their ids are handed over in parts.
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             ids, pieces, starts, tokens = [], [], [], []
             encoded = encoder.encode_all([text or "" for text in batch["text"].to_pylist()])
             for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):

@@ -7,7 +7,6 @@ encoded once, and the texts' ids are gathered from them with numpy.
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 from itertools import pairwise
@@ -126,9 +125,3 @@ def plain(text: str) -> bool:
     """Whether the ids of ``text`` are those of its words between white space."""
     rest = text.encode().translate(None, _PLAIN_ASCII).decode()
     return "<|" not in text and _PLAIN.fullmatch(rest) is not None
-
-
-@functools.cache
-def word_bpe(path: str) -> WordBpe:
-    """One encoder per vocabulary file and Python worker."""
-    return WordBpe(path)
